@@ -1,0 +1,9 @@
+from adpulse.jobs import daily
+from adpulse.plans import network_split
+
+from .compare import assert_same, duck, sql_file
+
+
+def test_network_split_matches_sql(spark, sf001):
+    df = daily.ad_group_network_split(spark, sf001)
+    assert_same(df, duck(sf001), sql_file(network_split.__file__, "ad_group_network_split"))
