@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as _dt
 from collections.abc import Sequence
-from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,25 +21,41 @@ def days(n: int) -> _dt.timedelta:
     return _dt.timedelta(days=n)
 
 
-@dataclass
 class Run:
-    """One run: ``as_of`` is the run day; the report window is ``[start, end]``."""
-
-    spark: SparkSession
-    landed: Landed
-    as_of: _dt.date
-    start: _dt.date
-    end: _dt.date
-    _warehouse: Warehouse | None = field(default=None, repr=False)
+    """One run: ``as_of`` is the run day; the report window is ``[start, end]``.
+
+    The run day is resolved on first use (explicit value, else the day after
+    the newest landed traffic date), so jobs that do not need it never scan.
+    """
+
+    def __init__(self, spark: SparkSession, landed: Landed, as_of=None, start=None, end=None,
+                 window_days: int = WINDOW_DAYS, warehouse: Warehouse | None = None):
+        self.spark = spark
+        self.landed = landed
+        self._as_of = resolve_day(as_of) if as_of is not None else None
+        self._start = resolve_day(start) if start is not None else None
+        self._end = resolve_day(end) if end is not None else None
+        self.window_days = window_days
+        self._warehouse = warehouse
 
     @classmethod
     def open(cls, spark: SparkSession, tables_dir: str, as_of=None, start=None, end=None,
              window_days: int = WINDOW_DAYS, warehouse: Warehouse | None = None) -> Run:
-        landed = Landed(spark, tables_dir)
-        day = resolve_day(as_of, landed)
-        start = resolve_day(start) if start is not None else day - days(window_days)
-        end = resolve_day(end) if end is not None else day - days(1)
-        return cls(spark, landed, day, start, end, warehouse)
+        return cls(spark, Landed(spark, tables_dir), as_of, start, end, window_days, warehouse)
+
+    @property
+    def as_of(self) -> _dt.date:
+        if self._as_of is None:
+            self._as_of = resolve_day(None, self.landed)
+        return self._as_of
+
+    @property
+    def start(self) -> _dt.date:
+        return self._start if self._start is not None else self.as_of - days(self.window_days)
+
+    @property
+    def end(self) -> _dt.date:
+        return self._end if self._end is not None else self.as_of - days(1)
 
     @property
     def warehouse(self) -> Warehouse:

@@ -69,10 +69,8 @@ def campaign_conversion_targets(current: DataFrame, actions: DataFrame) -> DataF
     ``current`` is the latest campaign state. A NULL or empty target list gives a
     single row with a NULL action.
     """
-    targets = current.select(
-        "campaign_id",
-        conversion_id_of(F.explode_outer("target_conversions")).alias("conversion_id"),
-    )
+    targets = (current.select("campaign_id", F.explode_outer("target_conversions").alias("resource"))
+               .select("campaign_id", conversion_id_of(F.col("resource")).alias("conversion_id")))
     catalogue = F.broadcast(actions.select(
         "conversion_id", "conversion_name", "conversion_category", "conversion_source").dropDuplicates(["conversion_id"]))
     return targets.join(catalogue, "conversion_id", "left").select(

@@ -49,6 +49,13 @@ class Landed:
     def table(self, name: str, cluster_by: Sequence[str] | None = None) -> DataFrame:
         return distinct_rows(self.raw(name), cluster_by)
 
+    def stream_path(self, name: str) -> str:
+        """A path the file stream source accepts: the table's folder, or a glob for one file."""
+        path = self.path(name)
+        if os.path.isfile(path):
+            return path[:-1] + "[" + path[-1] + "]"
+        return path
+
     def exists(self, name: str) -> bool:
         return "://" in self.root or os.path.exists(self.path(name))
 
