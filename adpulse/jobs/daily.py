@@ -30,12 +30,15 @@ def fitted_curve(run: Run, store: bool = True) -> DataFrame:
     planner, so the curve is broadcast only while it is under the broadcast
     threshold and joined by sort-merge beyond it.
     """
+    if store and run.stored_curve is not None:
+        return run.stored_curve
     training = run.facts("conversion_lag_stats", run.as_of - days(conv.TRAINING_FIRST_DAYS_AGO),
                          run.as_of - days(conv.TRAINING_LAST_DAYS_AGO), cluster_by=None)
     curve = conv.conversion_lag_curve(conv.lag_histogram(training))
     if not store:
         return curve
-    return run.warehouse.write(curve, "conversion_lag_adjustments")
+    run.stored_curve = run.warehouse.write(curve, "conversion_lag_adjustments")
+    return run.stored_curve
 
 
 def lag_histogram(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:

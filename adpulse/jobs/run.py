@@ -37,6 +37,7 @@ class Run:
         self._end = resolve_day(end) if end is not None else None
         self.window_days = window_days
         self._warehouse = warehouse
+        self.stored_curve: DataFrame | None = None
 
     @classmethod
     def open(cls, spark: SparkSession, tables_dir: str, as_of=None, start=None, end=None,
