@@ -68,9 +68,19 @@ class Warehouse:
         return self.spark.read.parquet(self.path(f"_stage/{name}"))
 
 
+def by_partition(df: DataFrame, partition_by: str | None) -> DataFrame:
+    """Group rows of one partition value into few tasks before a partitioned write.
+
+    Without this every task writes a small file into every day folder. The
+    rebalance hint lets adaptive execution split a day that is too large for
+    one task and merge days that are small, so file sizes stay even.
+    """
+    return df.hint("rebalance", partition_by) if partition_by else df
+
+
 def write_report(df: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Replace a report table; partitioned reports are laid out one folder per day."""
-    writer = df.write.mode("overwrite")
+    writer = by_partition(df, partition_by).write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)
@@ -78,14 +88,14 @@ def write_report(df: DataFrame, path: str, partition_by: str | None = None) -> N
 
 def overwrite_days(df: DataFrame, path: str, partition_by: str) -> None:
     """Replace only the day partitions present in ``df``; other days stay as stored."""
-    (df.write.mode("overwrite")
+    (by_partition(df, partition_by).write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(partition_by)
        .parquet(path))
 
 
 def append_rows(df: DataFrame, path: str, partition_by: str | None = None) -> None:
-    writer = df.write.mode("append")
+    writer = by_partition(df, partition_by).write.mode("append")
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)
