@@ -35,8 +35,15 @@ COUNTED_FIELDS = {
 
 
 def ad_snapshot_rows(ad_snapshots: DataFrame) -> DataFrame:
-    """Snapshots with re-delivered copies removed (copies share ad and day)."""
-    return ad_snapshots.dropDuplicates(["ad_id", "day"])
+    """Snapshots with re-delivered copies removed.
+
+    Copies share ad and day (and so ad group). The rows are hash-partitioned on
+    (day, ad_group_id) first: that is a subset of the de-duplication key, and
+    every later per-ad-group-day grouping or distinct reuses it, so the
+    snapshots cross the network once. The day in the key spreads an ad group
+    with many ads over many tasks.
+    """
+    return ad_snapshots.repartition("day", "ad_group_id").dropDuplicates(["ad_id", "day", "ad_group_id"])
 
 
 def joined_topics(c: Column) -> Column:
@@ -144,19 +151,28 @@ def asset_display_name(catalog_prefix: str = "") -> Column:
 
 
 def approval_statuses(ads: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Distinct daily policy state of ads (asset_id -1) and of their asset entries."""
-    ad_level = ads.select(
-        "day", "ad_group_id", F.lit("Ad").alias("disapproval_level"), F.lit(-1).cast("long").alias("asset_id"),
-        "approval_status", "review_status", joined_topics(F.col("policy_topics")).alias("policy_topics"))
-    entries = ads.select("day", "ad_group_id", F.inline("assets")).select(
-        "day", "ad_group_id", labels.field_type_label("field_type").alias("disapproval_level"), "asset_id",
-        "approval_status", "review_status", joined_topics(F.col("policy_topics")).alias("policy_topics"))
-    names = catalog_rows(catalog).select("asset_id", asset_display_name().alias("asset"))
-    asset_level = entries.join(names, "asset_id", "left")
-    return (ad_level.withColumn("asset", F.lit(None).cast("string")).unionByName(asset_level)
-            .select("day", "ad_group_id", "disapproval_level", "asset_id", "asset", "approval_status",
-                    "review_status", "policy_topics", F.lit("").alias("evidences"))
-            .distinct())
+    """Distinct daily policy state of ads (asset_id -1) and of their asset entries.
+
+    Each snapshot yields one array holding its ad-level entry followed by its
+    asset entries, flattened in a single pass over the snapshots.
+    """
+    def entry(level: Column, asset_id: Column, approval: Column, review: Column, topics: Column) -> Column:
+        return F.struct(level.alias("disapproval_level"), asset_id.alias("asset_id"),
+                        approval.alias("approval_status"), review.alias("review_status"),
+                        joined_topics(topics).alias("policy_topics"))
+
+    ad_entry = entry(F.lit("Ad"), F.lit(-1).cast("long"), F.col("approval_status"), F.col("review_status"),
+                     F.col("policy_topics"))
+    asset_entries = F.transform(F.coalesce(F.col("assets"), F.array()), lambda a: entry(
+        labels.field_type_label(a["field_type"]), a["asset_id"], a["approval_status"], a["review_status"],
+        a["policy_topics"]))
+    flat = ads.select("day", "ad_group_id", F.inline(F.concat(F.array(ad_entry), asset_entries)))
+    names = catalog_rows(catalog).select("asset_id", asset_display_name().alias("_name"))
+    named = flat.join(names, "asset_id", "left")
+    return named.select(
+        "day", "ad_group_id", "disapproval_level", "asset_id",
+        F.when(F.col("disapproval_level") != "Ad", F.col("_name")).alias("asset"),
+        "approval_status", "review_status", "policy_topics", F.lit("").alias("evidences")).distinct()
 
 
 def youtube_watch_url(video_id: Column) -> Column:
