@@ -66,7 +66,9 @@ def lag_adjusted_conversions(spark: SparkSession, tables_dir: str, as_of=None, s
 
 def network_split(run: Run, aliases: Mapping[str, Sequence[str]] | None = None,
                   curve: DataFrame | None = None) -> DataFrame:
-    """The network split over the run window (not stored)."""
+    """The network split over the run window; the stored copy when the run already wrote it."""
+    if run.stored_split is not None and not aliases:
+        return run.stored_split
     curve = fitted_curve(run) if curve is None else curve
     return ns.ad_group_network_split(run.facts("ad_group_stats"), run.facts("conversion_lag_stats"),
                                      curve, run.hierarchy(), run.as_of, aliases)

@@ -147,27 +147,56 @@ def _reports(run: Run) -> dict[str, Callable[[], DataFrame]]:
     }
 
 
+# Reports whose history is restated by every run, and the day column of each.
+RESTATED = {REPORT: "date", "asset_performance": "day", "geo_performance": "date", "skan_decoder": "date"}
+
+
 def daily_reporting_run(spark: SparkSession, tables_dir: str, as_of=None, history_root: str | None = None) -> DataFrame:
     """The scheduled daily run.
 
-    Fits and stores the lag curve, stores the day's bid snapshot and the
-    rebuilt snapshots of missing days, builds and writes every report, and
-    restates the network split history. Returns one row per written table
-    with its row count and day span, computed from the stored tables.
+    1. Fits and stores the lag curve.
+    2. Repairs snapshots: stamps today's budget and bid state into the bid
+       snapshot series and appends rebuilt rows for its missing days; writes
+       the cohort snapshot series and appends copies for its interior gaps.
+    3. Builds and writes every report (shared dimensions staged once).
+    4. Restates the window in the history of each restated report.
+
+    Returns one row per written table with its row count and day span,
+    computed from the stored tables.
     """
-    from adpulse.jobs import campaigns
+    from adpulse.jobs import assets, campaigns
+    from adpulse.operators import bids, cohorts
+    from adpulse.sources import storage
     run = Run.open(spark, tables_dir, as_of, warehouse=Warehouse(spark, history_root))
-    curve = fitted_curve(run)
-    written: dict[str, tuple[DataFrame, str | None]] = {"conversion_lag_adjustments": (curve, None)}
-    backfill = campaigns.backfill_rows(run)
-    written["bid_budget_backfill"] = (run.warehouse.write(backfill, "bid_budget_backfill", "day"), "day")
-    split = run.warehouse.write(network_split(run, curve=curve), REPORT, partition_by="date")
-    _history(spark, run.warehouse.root, split).restate(split, run.start, run.end, run.start, run.as_of)
+    run.stage_dimensions = True
+    wh = run.warehouse
+    written: dict[str, tuple[DataFrame, str | None]] = {"conversion_lag_adjustments": (fitted_curve(run), None)}
+
+    today = run.current_campaigns().select(F.lit(run.as_of).alias("day"), "campaign_id", *bids.FIELDS)
+    storage.overwrite_days(today, wh.path("bid_budgets"), "day")
+    backfill = wh.cut(campaigns.backfill_rows(run), "bid_budget_backfill")
+    stored_days = spark.read.schema(today.schema).parquet(wh.path("bid_budgets")).select("day").distinct()
+    storage.append_rows(backfill.join(stored_days, "day", "left_anti"), wh.path("bid_budgets"), "day")
+    written["bid_budgets"] = (spark.read.schema(today.schema).parquet(wh.path("bid_budgets")), "day")
+
+    lags = wh.write(assets._snapshots(run), "conversion_lags", partition_by="snapshot_day")
+    restored = wh.cut(cohorts.cohort_snapshot_repair(lags, run.as_of), "restored_lags")
+    storage.append_rows(restored.join(lags.select("snapshot_day").distinct(), "snapshot_day", "left_anti"),
+                        wh.path("conversion_lags"), "snapshot_day")
+    written["conversion_lags"] = (wh.read("conversion_lags", lags.schema), "snapshot_day")
+
+    split = wh.write(network_split(run), REPORT, partition_by="date")
+    run.stored_split = split
     written[REPORT] = (split, "date")
     for name, build in _reports(run).items():
         df = build()
         day = "day" if "day" in df.columns else ("date" if "date" in df.columns else None)
-        written[name] = (run.warehouse.write(df, name, partition_by=day), day)
+        written[name] = (wh.write(df, name, partition_by=day), day)
+    for name, day in RESTATED.items():
+        stored = written[name][0]
+        ReportHistory(spark, wh.path(f"history/{name}"), stored.schema, day).restate(
+            stored, run.start, run.end, run.start, run.as_of)
+
     parts = []
     for name, (df, day) in written.items():
         aggs = [F.count(F.lit(1)).alias("rows")]

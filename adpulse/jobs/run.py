@@ -38,6 +38,11 @@ class Run:
         self.window_days = window_days
         self._warehouse = warehouse
         self.stored_curve: DataFrame | None = None
+        self.stored_split: DataFrame | None = None
+        # A run that builds many reports stages its shared dimensions once
+        # (written under the warehouse) instead of recomputing them per report.
+        self.stage_dimensions = False
+        self._staged: dict[str, DataFrame] = {}
 
     @classmethod
     def open(cls, spark: SparkSession, tables_dir: str, as_of=None, start=None, end=None,
@@ -81,19 +86,29 @@ class Run:
 
     # Shared dimensions -------------------------------------------------------------
 
+    def _dimension(self, name: str, build) -> DataFrame:
+        if name not in self._staged and self.stage_dimensions:
+            self._staged[name] = self.warehouse.cut(build(), f"dimensions/{name}")
+        return self._staged[name] if name in self._staged else build()
+
     def hierarchy(self) -> DataFrame:
-        return dims.entity_hierarchy(self.landed.raw("ad_group_mapping"))
+        return self._dimension("hierarchy", lambda: dims.entity_hierarchy(self.landed.raw("ad_group_mapping")))
 
     def current_campaigns(self) -> DataFrame:
-        return dims.latest_campaign_state(self.landed.raw("campaign_snapshots"), self.as_of)
+        return self._dimension("current_campaigns", lambda: dims.latest_campaign_state(
+            self.landed.raw("campaign_snapshots"), self.as_of))
 
     def settings(self) -> DataFrame:
-        current = self.current_campaigns()
-        targets = dims.campaign_conversion_targets(current, self.landed.raw("conversion_actions"))
-        return dims.campaign_settings(current, targets)
+        def build():
+            current = self.current_campaigns()
+            targets = dims.campaign_conversion_targets(current, self.landed.raw("conversion_actions"))
+            return dims.campaign_settings(current, targets)
+        return self._dimension("settings", build)
 
     def geo_language(self) -> DataFrame:
-        return dims.campaign_geo_language(self.current_campaigns(), self.landed.raw("geo_target_constant"))
+        return self._dimension("geo_language", lambda: dims.campaign_geo_language(
+            self.current_campaigns(), self.landed.raw("geo_target_constant")))
 
     def context(self) -> DataFrame:
-        return dims.campaign_context(self.hierarchy(), self.settings(), self.geo_language())
+        return self._dimension("context", lambda: dims.campaign_context(
+            self.hierarchy(), self.settings(), self.geo_language()))
