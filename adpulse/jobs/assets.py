@@ -186,8 +186,8 @@ def compat_asset_conversions(spark: SparkSession, tables_dir: str, as_of=None, s
 
 def _trailing(run: Run) -> DataFrame:
     lo, hi = run.as_of - days(TRAILING_DAYS), run.as_of
-    return reports.trailing_activity(run.facts("ad_group_stats", lo, hi, cluster_by=None),
-                                     run.facts("conversion_lag_stats", lo, hi, cluster_by=None))
+    return reports.trailing_activity(run.facts("ad_group_stats", lo, hi),
+                                     run.facts("conversion_lag_stats", lo, hi))
 
 
 def trailing_activity(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
@@ -203,7 +203,7 @@ def _creative_excellence(run: Run) -> DataFrame:
     trailing = _trailing(run)
     current = run.current_campaigns()
     snapshots = run.landed.raw("campaign_snapshots")
-    traffic = run.facts("ad_group_stats", run.as_of - days(TRAILING_DAYS), run.as_of, cluster_by=None)
+    traffic = run.facts("ad_group_stats", run.as_of - days(TRAILING_DAYS), run.as_of)
     stats = bids.bid_budget_stats(snapshots, bids.campaign_daily_cost(traffic, run.hierarchy()), run.as_of)
     return reports.creative_excellence(
         trailing, reports.conversion_sufficiency(trailing, run.hierarchy(), current),

@@ -196,7 +196,7 @@ def change_history_with_postbacks(spark: SparkSession, tables_dir: str, as_of=No
                                   end=None) -> DataFrame:
     """Change history with each day's SKAN postbacks; the change history table is rewritten."""
     run = Run.open(spark, tables_dir, as_of, start, end)
-    postbacks = run.facts("skan_postbacks", cluster_by=None)
+    postbacks = run.facts("skan_postbacks")
     full = ch.with_postbacks(history_frame(run), postbacks)
     stored = run.warehouse.write(full, "change_history", partition_by="date")
     return stored.select(*ch.COLUMNS, "skan_postbacks")
@@ -206,7 +206,7 @@ def compat_change_history(spark: SparkSession, tables_dir: str, as_of=None, star
     """Change history with asset changes and postbacks, context and older names."""
     run = Run.open(spark, tables_dir, as_of, start, end)
     full = ch.with_postbacks(ch.with_asset_changes(history_frame(run), _asset_changes(run)),
-                             run.facts("skan_postbacks", cluster_by=None))
+                             run.facts("skan_postbacks"))
     settings = run.settings().select("campaign_id", "campaign_sub_type", "app_id", "app_store", "bidding_strategy",
                                      "start_date", "target_conversions", "n_of_target_conversions")
     campaigns = dims.campaign_hierarchy(run.landed.raw("ad_group_mapping"))

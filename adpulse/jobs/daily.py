@@ -33,7 +33,7 @@ def fitted_curve(run: Run, store: bool = True) -> DataFrame:
     if store and run.stored_curve is not None:
         return run.stored_curve
     training = run.facts("conversion_lag_stats", run.as_of - days(conv.TRAINING_FIRST_DAYS_AGO),
-                         run.as_of - days(conv.TRAINING_LAST_DAYS_AGO), cluster_by=None)
+                         run.as_of - days(conv.TRAINING_LAST_DAYS_AGO))
     curve = conv.conversion_lag_curve(conv.lag_histogram(training))
     if not store:
         return curve
@@ -44,7 +44,7 @@ def fitted_curve(run: Run, store: bool = True) -> DataFrame:
 def lag_histogram(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     run = Run.open(spark, tables_dir, as_of)
     training = run.facts("conversion_lag_stats", run.as_of - days(conv.TRAINING_FIRST_DAYS_AGO),
-                         run.as_of - days(conv.TRAINING_LAST_DAYS_AGO), cluster_by=None)
+                         run.as_of - days(conv.TRAINING_LAST_DAYS_AGO))
     return conv.lag_histogram(training)
 
 

@@ -3,12 +3,10 @@
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpulse.operators import conversions as conv
 from adpulse.operators import dimensions as dims
 from adpulse.sources.landed import Landed, distinct_rows, resolve_day
 from adpulse.sources.storage import Warehouse
@@ -70,7 +68,7 @@ class Run:
         return self._warehouse
 
     def facts(self, name: str, start: _dt.date | None = None, end: _dt.date | None = None,
-              cluster_by: Sequence[str] | None = conv.DAY_GRAIN, column: str = "date") -> DataFrame:
+              column: str = "date") -> DataFrame:
         """A fact table limited to ``[start, end]`` (the run window by default), repeats once.
 
         The date filter reaches the Parquet scan before the de-duplicating shuffle.
@@ -79,10 +77,10 @@ class Run:
         lo = self.start if start is None else start
         hi = self.end if end is None else end
         df = df.filter(F.col(column).between(F.lit(lo), F.lit(hi)))
-        return distinct_rows(df, cluster_by)
+        return distinct_rows(df)
 
-    def table(self, name: str, cluster_by: Sequence[str] | None = None) -> DataFrame:
-        return self.landed.table(name, cluster_by)
+    def table(self, name: str) -> DataFrame:
+        return self.landed.table(name)
 
     # Shared dimensions -------------------------------------------------------------
 

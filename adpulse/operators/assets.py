@@ -37,13 +37,11 @@ COUNTED_FIELDS = {
 def ad_snapshot_rows(ad_snapshots: DataFrame) -> DataFrame:
     """Snapshots with re-delivered copies removed.
 
-    Copies share ad and day (and so ad group). The rows are hash-partitioned on
-    (day, ad_group_id) first: that is a subset of the de-duplication key, and
-    every later per-ad-group-day grouping or distinct reuses it, so the
-    snapshots cross the network once. The day in the key spreads an ad group
-    with many ads over many tasks.
+    Copies share ad and day (and so ad group). The de-duplication keeps one
+    copy per key inside each map task before shuffling, so a large group of
+    copies is collapsed before it reaches a single task.
     """
-    return ad_snapshots.repartition("day", "ad_group_id").dropDuplicates(["ad_id", "day", "ad_group_id"])
+    return ad_snapshots.dropDuplicates(["ad_id", "day", "ad_group_id"])
 
 
 def joined_topics(c: Column) -> Column:

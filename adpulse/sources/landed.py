@@ -5,20 +5,18 @@ folder. ``Landed`` reads each with its declared schema and offers the two views
 every report needs:
 
 * ``raw(name)``: the table as landed, projected and pushed down by Catalyst;
-* ``table(name, cluster_by=...)``: the table with verbatim re-deliveries removed.
-  Facts may arrive twice, and a repeat must count once. Removing repeats needs a
-  shuffle on the whole row; when the caller passes the grain it will aggregate
-  or join on next, the rows are hash-partitioned on that grain first. Every
-  exact repeat shares the grain, so the distinct runs inside those partitions
-  and the following ``groupBy``/join on the same keys reuses the partitioning
-  instead of shuffling the table a second time.
+* ``table(name)``: the table with verbatim re-deliveries removed. Facts may
+  arrive twice, and a repeat must count once. ``dropDuplicates`` removes
+  repeats inside every map task before its shuffle (partial aggregation), so
+  even a group of copies holding a large share of all rows crosses the network
+  at most once per task. The following grouped sums aggregate map-side too,
+  so their shuffle carries partial sums, not rows.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 import os
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,8 +44,8 @@ class Landed:
             reader = reader.option("header", "true")
         return reader.load(self.path(name))
 
-    def table(self, name: str, cluster_by: Sequence[str] | None = None) -> DataFrame:
-        return distinct_rows(self.raw(name), cluster_by)
+    def table(self, name: str) -> DataFrame:
+        return distinct_rows(self.raw(name))
 
     def stream_path(self, name: str) -> str:
         """A path the file stream source accepts: the table's folder, or a glob for one file."""
@@ -60,10 +58,8 @@ class Landed:
         return "://" in self.root or os.path.exists(self.path(name))
 
 
-def distinct_rows(df: DataFrame, cluster_by: Sequence[str] | None = None) -> DataFrame:
-    """Drop verbatim repeats; optionally co-partition on the next operator's keys."""
-    if cluster_by:
-        df = df.repartition(*cluster_by)
+def distinct_rows(df: DataFrame) -> DataFrame:
+    """Drop verbatim repeats (map-side first, then across tasks)."""
     return df.dropDuplicates()
 
 

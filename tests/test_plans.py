@@ -27,12 +27,16 @@ def test_no_python_or_cartesian_products(spark, sf001, job):
 
 
 def test_network_split_shuffles_each_fact_once(spark, sf001):
-    """Both facts are hash-partitioned on the report grain once; aggregates and the join reuse it."""
+    """Each fact is de-duplicated (map-side first), then partitioned on the report grain once;
+    the aggregates, the curve join and the fact join reuse that partitioning."""
     run = Run.open(spark, sf001)
     curve = daily.fitted_curve(run)
     df = ns.ad_group_network_split(run.facts("ad_group_stats"), run.facts("conversion_lag_stats"), curve,
                                    run.hierarchy(), run.as_of)
     plan = executed(df)
-    grain_exchanges = [line for line in plan.split("\n") if "Exchange hashpartitioning(date" in line]
-    assert len(grain_exchanges) == 2
+    exchanges = [line for line in plan.split("\n") if "Exchange hashpartitioning" in line]
+    grain = [line for line in exchanges if "hashpartitioning(date#" in line and "ad_group_id" in line]
+    assert len(grain) == 2
+    fact_exchanges = [line for line in exchanges if "country_id" in line or "hashpartitioning(date#" in line]
+    assert len(fact_exchanges) == 4
     assert plan.count("PushedFilters: [IsNotNull(date), GreaterThanOrEqual(date") == 2
