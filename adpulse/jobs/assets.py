@@ -112,8 +112,7 @@ def cohort_snapshot_repair(spark: SparkSession, tables_dir: str, as_of=None, loo
     run = Run.open(spark, tables_dir, as_of)
     series = run.warehouse.write(_snapshots(run), "conversion_lags", partition_by="snapshot_day")
     restored = run.warehouse.cut(cohorts.cohort_snapshot_repair(series, run.as_of, lookback), "restored_lags")
-    absent = restored.join(series.select("snapshot_day").distinct(), "snapshot_day", "left_anti")
-    storage.append_rows(absent, run.warehouse.path("conversion_lags"), "snapshot_day")
+    storage.write_snapshot(restored, run.warehouse.path("conversion_lags"), "snapshot_day", if_exists="skip")
     return restored
 
 

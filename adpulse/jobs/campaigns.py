@@ -11,6 +11,7 @@ from adpulse.jobs.daily import network_split
 from adpulse.jobs.run import Run, days
 from adpulse.operators import bids
 from adpulse.operators import dimensions as dims
+from adpulse.operators import snapshots
 from adpulse.operators.assets import ad_snapshot_rows, asset_changes as asset_change_counts
 from adpulse.plans import change_history as ch
 from adpulse.plans import compat
@@ -126,8 +127,7 @@ def bid_budget_backfill(spark: SparkSession, tables_dir: str, as_of=None) -> Dat
     """Rebuilt snapshots for missing days, appended to the bid and budget series only where absent."""
     run = Run.open(spark, tables_dir, as_of)
     rows = run.warehouse.cut(backfill_rows(run), "bid_budget_backfill")
-    series = run.warehouse.path("bid_budgets")
-    storage.append_rows(rows, series, "day")
+    storage.write_snapshot(rows, run.warehouse.path("bid_budgets"), "day", if_exists="skip")
     return rows
 
 
@@ -141,11 +141,10 @@ def day_snapshots(run: Run) -> DataFrame:
 def snapshot_current_state(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Stamp each campaign's current budget and bids with the run day; a rerun replaces the day."""
     run = Run.open(spark, tables_dir, as_of)
-    rows = run.current_campaigns().select(F.lit(run.as_of).alias("day"), "campaign_id", *bids.FIELDS)
+    rows = snapshots.snapshot_bid_budgets(run.current_campaigns(), run.as_of)
     path = run.warehouse.path("bid_budgets")
-    storage.overwrite_days(rows, path, "day")
-    stored = spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
-    return stored.filter(F.col("day") == F.lit(run.as_of))
+    storage.write_snapshot(rows, path, "day", if_exists="replace")
+    return storage.read_snapshots(spark, path, run.as_of, run.as_of, schema=rows.schema).select(*rows.columns)
 
 
 def dramatic_changes(spark: SparkSession, tables_dir: str, as_of=None, threshold: float = 0.2) -> DataFrame:

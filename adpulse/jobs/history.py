@@ -165,24 +165,22 @@ def daily_reporting_run(spark: SparkSession, tables_dir: str, as_of=None, histor
     computed from the stored tables.
     """
     from adpulse.jobs import assets, campaigns
-    from adpulse.operators import bids, cohorts
+    from adpulse.operators import cohorts, snapshots
     from adpulse.sources import storage
     run = Run.open(spark, tables_dir, as_of, warehouse=Warehouse(spark, history_root))
     run.stage_dimensions = True
     wh = run.warehouse
     written: dict[str, tuple[DataFrame, str | None]] = {"conversion_lag_adjustments": (fitted_curve(run), None)}
 
-    today = run.current_campaigns().select(F.lit(run.as_of).alias("day"), "campaign_id", *bids.FIELDS)
-    storage.overwrite_days(today, wh.path("bid_budgets"), "day")
-    backfill = wh.cut(campaigns.backfill_rows(run), "bid_budget_backfill")
-    stored_days = spark.read.schema(today.schema).parquet(wh.path("bid_budgets")).select("day").distinct()
-    storage.append_rows(backfill.join(stored_days, "day", "left_anti"), wh.path("bid_budgets"), "day")
-    written["bid_budgets"] = (spark.read.schema(today.schema).parquet(wh.path("bid_budgets")), "day")
+    today = snapshots.snapshot_bid_budgets(run.current_campaigns(), run.as_of)
+    storage.write_snapshot(today, wh.path("bid_budgets"), "day", if_exists="replace")
+    storage.write_snapshot(campaigns.backfill_rows(run), wh.path("bid_budgets"), "day", if_exists="skip",
+                           stage=wh.path("_stage/bid_budget_backfill"))
+    written["bid_budgets"] = (storage.read_snapshots(spark, wh.path("bid_budgets"), schema=today.schema), "day")
 
     lags = wh.write(assets._snapshots(run), "conversion_lags", partition_by="snapshot_day")
-    restored = wh.cut(cohorts.cohort_snapshot_repair(lags, run.as_of), "restored_lags")
-    storage.append_rows(restored.join(lags.select("snapshot_day").distinct(), "snapshot_day", "left_anti"),
-                        wh.path("conversion_lags"), "snapshot_day")
+    storage.write_snapshot(cohorts.cohort_snapshot_repair(lags, run.as_of), wh.path("conversion_lags"),
+                           "snapshot_day", if_exists="skip", stage=wh.path("_stage/restored_lags"))
     written["conversion_lags"] = (wh.read("conversion_lags", lags.schema), "snapshot_day")
 
     split = wh.write(network_split(run), REPORT, partition_by="date")

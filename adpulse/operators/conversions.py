@@ -56,6 +56,17 @@ def split_conversions(rows: DataFrame, keys: Sequence[str], measure: str = "conv
     )
 
 
+def attach_conversions(performance: DataFrame, conversions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left join of conversions, summed to the performance grain first, onto a performance fact.
+
+    A performance row without conversions keeps NULL conversion columns;
+    conversions without a performance row are dropped.
+    """
+    measures = [c for c in conversions.columns if c not in keys]
+    summed = conversions.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in measures])
+    return performance.join(summed, list(keys), "left")
+
+
 def ad_group_conversion_split(lag_rows: DataFrame) -> DataFrame:
     """Conversions and values per day, ad group, network and action, over lags and countries.
 

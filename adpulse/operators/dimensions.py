@@ -58,6 +58,12 @@ def latest_campaign_state(snapshots: DataFrame, as_of: _dt.date | None = None) -
     return one_row_per_key(snapshots, ["campaign_id"], order_by=["day"])
 
 
+def campaign_age(current: DataFrame, as_of: _dt.date) -> DataFrame:
+    """Whole days from each campaign's start date to the run day."""
+    return current.select("campaign_id", F.datediff(F.lit(as_of), F.to_date("start_date")).cast("int")
+                          .alias("days_since_start_date"))
+
+
 def conversion_id_of(resource: Column) -> Column:
     """The action id in ``customers/<account>/conversionActions/<id>``."""
     return F.get(F.split(resource, "/"), 3)

@@ -21,7 +21,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpulse import schemas
+from adpulse.sources.extracts import read_export
 
 
 class Landed:
@@ -39,10 +39,7 @@ class Landed:
         return f"{self.root}/{name}"
 
     def raw(self, name: str) -> DataFrame:
-        reader = self.spark.read.schema(schemas.TABLES[name]).format(self.fmt)
-        if self.fmt == "csv":
-            reader = reader.option("header", "true")
-        return reader.load(self.path(name))
+        return read_export(self.spark, name, self.path(name), self.fmt)
 
     def table(self, name: str) -> DataFrame:
         return distinct_rows(self.raw(name))

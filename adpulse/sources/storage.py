@@ -12,6 +12,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -99,3 +100,50 @@ def append_rows(df: DataFrame, path: str, partition_by: str | None = None) -> No
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)
+
+
+def read_snapshots(spark: SparkSession, path: str, start=None, end=None, day: str = "day",
+                   schema=None) -> DataFrame:
+    """A day-partitioned snapshot series as one table; the day filter prunes partitions."""
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    df = reader.parquet(path)
+    if start is not None:
+        df = df.filter(F.col(day) >= F.lit(start))
+    if end is not None:
+        df = df.filter(F.col(day) <= F.lit(end))
+    return df
+
+
+def write_snapshot(df: DataFrame, path: str, day: str = "day", if_exists: str = "replace",
+                   stage: str | None = None) -> None:
+    """Store dated rows in a day-partitioned series.
+
+    ``replace``: a rerun replaces the days present in ``df``.
+    ``skip``: only days the series does not hold yet are written (a backfill
+    never touches existing days). The rows are first written to ``stage`` (a
+    folder of this run) so the series is never read and written by one job.
+    """
+    spark = df.sparkSession
+    if if_exists == "replace":
+        overwrite_days(df, path, day)
+        return
+    if if_exists != "skip":
+        raise ValueError(f"if_exists must be 'replace' or 'skip', not {if_exists!r}")
+    staged = df
+    if stage is not None:
+        df.write.mode("overwrite").parquet(stage)
+        staged = spark.read.schema(df.schema).parquet(stage)
+    try:
+        held = spark.read.parquet(path).select(day).distinct()
+        held.schema
+    except Exception:
+        held = None
+    if held is not None:
+        staged = staged.join(F.broadcast(held), day, "left_anti")
+    append_rows(staged, path, day)
+
+
+def publish_view(df: DataFrame, name: str) -> DataFrame:
+    """Publish a report under a name for SQL users of this session."""
+    df.createOrReplaceTempView(name)
+    return df
