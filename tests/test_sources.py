@@ -55,3 +55,20 @@ def test_snapshot_series_replace_and_skip(spark, sf001, tmp_path):
     assert series.count() == 4
     assert series.filter(F.col("budget_amount") == 99).count() == 0
     assert storage.read_snapshots(spark, path, start=dt.date(2024, 1, 2)).count() == 2
+
+
+def test_skan_schema_falls_back_to_stored_copy_then_placeholder(spark, sf001, tmp_path):
+    from adpulse.jobs.run import Run
+    from adpulse.jobs.skan import stored_skan_schema
+    from adpulse.sources.storage import Warehouse
+    run = Run.open(spark, sf001, warehouse=Warehouse(spark, str(tmp_path / "wh")))
+    loaded = stored_skan_schema(run)
+    assert loaded.count() == Landed(spark, sf001).raw("skan_schema").count()
+    # A source missing a column is rejected in favour of the stored copy.
+    broken = str(tmp_path / "broken")
+    Landed(spark, sf001).raw("skan_schema").drop("skan_event_value_mean").write.parquet(broken)
+    assert stored_skan_schema(run, broken).count() == loaded.count()
+    empty_run = Run.open(spark, sf001, warehouse=Warehouse(spark, str(tmp_path / "none")))
+    placeholder = stored_skan_schema(empty_run, str(tmp_path / "missing")).collect()
+    assert [(r.app_id, r.skan_conversion_value, r.skan_event_value_mean, r.skan_mapped_event)
+            for r in placeholder] == [("com.example", 0, 0.1, "")]
