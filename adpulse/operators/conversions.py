@@ -101,13 +101,6 @@ def custom_conversion_columns(lag_rows: DataFrame, aliases: Mapping[str, Sequenc
     return lag_rows.groupBy(*keys).agg(*aggs)
 
 
-def training_rows(lag_rows: DataFrame, as_of: _dt.date,
-                  first_days_ago: int = TRAINING_FIRST_DAYS_AGO,
-                  last_days_ago: int = TRAINING_LAST_DAYS_AGO) -> DataFrame:
-    return in_window(lag_rows, as_of - _dt.timedelta(days=first_days_ago),
-                     as_of - _dt.timedelta(days=last_days_ago))
-
-
 def lag_histogram(training: DataFrame) -> DataFrame:
     """All-conversions per lag-bucket upper bound, per network and action.
 

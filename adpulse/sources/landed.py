@@ -51,8 +51,6 @@ class Landed:
             return path[:-1] + "[" + path[-1] + "]"
         return path
 
-    def exists(self, name: str) -> bool:
-        return "://" in self.root or os.path.exists(self.path(name))
 
 
 def distinct_rows(df: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ must be on storage every executor can reach.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -139,9 +139,4 @@ def stream_network_traffic(spark: SparkSession, traffic_path: str, conversions_p
              .foreachBatch(merge_totals(table)).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return table.read().filter(F.col("has_traffic")).select(*TRAFFIC_COLUMNS)
-
-
-def stream_sources(tables_dir: str, names: Sequence[str]) -> list[str]:
-    """Paths of landed tables to read as file streams."""
-    return [f"{tables_dir.rstrip('/')}/{n}.parquet" for n in names]
+    return table.read().filter(F.col("has_traffic")).select(*TRAFFIC_COLUMNS)
\ No newline at end of file
