@@ -89,6 +89,13 @@ def ad_group_network_split(spark: SparkSession, tables_dir: str, as_of=None, sta
     return report
 
 
+def network_split_report(spark: SparkSession, tables_dir: str, as_of=None, start=None, end=None,
+                         aliases: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
+    """The published network split: account, campaign, app and targeting context and network labels."""
+    run = Run.open(spark, tables_dir, as_of, start, end)
+    return ns.network_split_report(network_split(run, aliases), run.context())
+
+
 def compat_network_split(spark: SparkSession, tables_dir: str, as_of=None, start=None, end=None) -> DataFrame:
     """The network split with campaign context, labels and the older column names."""
     from adpulse.plans import compat
