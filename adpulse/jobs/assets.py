@@ -101,18 +101,25 @@ def _snapshots(run: Run) -> DataFrame:
     return cohorts.snapshot_conversion_lags(run.landed.raw("asset_stats"))
 
 
+def store_conversion_lags(run: Run) -> DataFrame:
+    """Write the cohort snapshot series (one partition per snapshot day) and return it as stored."""
+    rows = _snapshots(run)
+    path = run.warehouse.series_path("conversion_lags")
+    storage.write_snapshot(rows, path, "snapshot_day", if_exists="replace")
+    return storage.read_snapshots(spark=run.spark, path=path, day="snapshot_day", schema=rows.schema)
+
+
 def snapshot_conversion_lags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cohort snapshots of every load, written one partition per snapshot day."""
-    run = Run.open(spark, tables_dir)
-    return run.warehouse.write(_snapshots(run), "conversion_lags", partition_by="snapshot_day")
+    return store_conversion_lags(Run.open(spark, tables_dir))
 
 
 def cohort_snapshot_repair(spark: SparkSession, tables_dir: str, as_of=None, lookback: int = 5) -> DataFrame:
     """Restored cohort snapshot days, appended to the snapshot series only where absent."""
     run = Run.open(spark, tables_dir, as_of)
-    series = run.warehouse.write(_snapshots(run), "conversion_lags", partition_by="snapshot_day")
+    series = store_conversion_lags(run)
     restored = run.warehouse.cut(cohorts.cohort_snapshot_repair(series, run.as_of, lookback), "restored_lags")
-    storage.write_snapshot(restored, run.warehouse.path("conversion_lags"), "snapshot_day", if_exists="skip")
+    storage.write_snapshot(restored, run.warehouse.series_path("conversion_lags"), "snapshot_day", if_exists="skip")
     return restored
 
 

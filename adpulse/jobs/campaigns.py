@@ -127,7 +127,7 @@ def bid_budget_backfill(spark: SparkSession, tables_dir: str, as_of=None) -> Dat
     """Rebuilt snapshots for missing days, appended to the bid and budget series only where absent."""
     run = Run.open(spark, tables_dir, as_of)
     rows = run.warehouse.cut(backfill_rows(run), "bid_budget_backfill")
-    storage.write_snapshot(rows, run.warehouse.path("bid_budgets"), "day", if_exists="skip")
+    storage.write_snapshot(rows, run.warehouse.series_path("bid_budgets"), "day", if_exists="skip")
     return rows
 
 
@@ -142,7 +142,7 @@ def snapshot_current_state(spark: SparkSession, tables_dir: str, as_of=None) ->
     """Stamp each campaign's current budget and bids with the run day; a rerun replaces the day."""
     run = Run.open(spark, tables_dir, as_of)
     rows = snapshots.snapshot_bid_budgets(run.current_campaigns(), run.as_of)
-    path = run.warehouse.path("bid_budgets")
+    path = run.warehouse.series_path("bid_budgets")
     storage.write_snapshot(rows, path, "day", if_exists="replace")
     return storage.read_snapshots(spark, path, run.as_of, run.as_of, schema=rows.schema).select(*rows.columns)
 

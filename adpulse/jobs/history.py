@@ -32,6 +32,7 @@ def report_rows(spark: SparkSession, tables_dir: str, as_of: _dt.date, start: _d
 
 
 def _history(spark: SparkSession, root: str, report: DataFrame) -> ReportHistory:
+    """The network split history shared by all runs under ``root``."""
     return ReportHistory(spark, f"{root}/history/{REPORT}", report.schema)
 
 
@@ -173,15 +174,18 @@ def daily_reporting_run(spark: SparkSession, tables_dir: str, as_of=None, histor
     written: dict[str, tuple[DataFrame, str | None]] = {"conversion_lag_adjustments": (fitted_curve(run), None)}
 
     today = snapshots.snapshot_bid_budgets(run.current_campaigns(), run.as_of)
-    storage.write_snapshot(today, wh.path("bid_budgets"), "day", if_exists="replace")
-    storage.write_snapshot(campaigns.backfill_rows(run), wh.path("bid_budgets"), "day", if_exists="skip",
-                           stage=wh.path("_stage/bid_budget_backfill"))
-    written["bid_budgets"] = (storage.read_snapshots(spark, wh.path("bid_budgets"), schema=today.schema), "day")
-
-    lags = wh.write(assets._snapshots(run), "conversion_lags", partition_by="snapshot_day")
-    storage.write_snapshot(cohorts.cohort_snapshot_repair(lags, run.as_of), wh.path("conversion_lags"),
-                           "snapshot_day", if_exists="skip", stage=wh.path("_stage/restored_lags"))
-    written["conversion_lags"] = (wh.read("conversion_lags", lags.schema), "snapshot_day")
+    bid_series = wh.series_path("bid_budgets")
+    storage.write_snapshot(today, bid_series, "day", if_exists="replace")
+    storage.write_snapshot(wh.cut(campaigns.backfill_rows(run), "bid_budget_backfill"), bid_series, "day",
+                           if_exists="skip")
+    written["bid_budgets"] = (storage.read_snapshots(spark, bid_series, schema=today.schema), "day")
+
+    lags = assets.store_conversion_lags(run)
+    lag_series = wh.series_path("conversion_lags")
+    storage.write_snapshot(wh.cut(cohorts.cohort_snapshot_repair(lags, run.as_of), "restored_lags"), lag_series,
+                           "snapshot_day", if_exists="skip")
+    written["conversion_lags"] = (storage.read_snapshots(spark, lag_series, day="snapshot_day", schema=lags.schema),
+                                  "snapshot_day")
 
     split = wh.write(network_split(run), REPORT, partition_by="date")
     run.stored_split = split
@@ -192,7 +196,7 @@ def daily_reporting_run(spark: SparkSession, tables_dir: str, as_of=None, histor
         written[name] = (wh.write(df, name, partition_by=day), day)
     for name, day in RESTATED.items():
         stored = written[name][0]
-        ReportHistory(spark, wh.path(f"history/{name}"), stored.schema, day).restate(
+        ReportHistory(spark, wh.series_path(f"history/{name}"), stored.schema, day).restate(
             stored, run.start, run.end, run.start, run.as_of)
 
     parts = []

@@ -13,8 +13,8 @@ def stream_latest_asset_loads(spark: SparkSession, tables_dir: str, root: str |
     """Current asset table maintained from the asset-load stream (table and checkpoint under ``root``)."""
     warehouse = Warehouse(spark, root)
     source = Landed(spark, tables_dir).stream_path("asset_stats")
-    return upserts.stream_latest_asset_loads(spark, source, warehouse.path("latest_asset_rows"),
-                                             warehouse.path("_checkpoints/latest_asset_rows"))
+    return upserts.stream_latest_asset_loads(spark, source, warehouse.series_path("latest_asset_rows"),
+                                             warehouse.series_path("_checkpoints/latest_asset_rows"))
 
 
 def stream_network_traffic(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
@@ -23,5 +23,5 @@ def stream_network_traffic(spark: SparkSession, tables_dir: str, root: str | Non
     landed = Landed(spark, tables_dir)
     return upserts.stream_network_traffic(spark, landed.stream_path("ad_group_stats"),
                                           landed.stream_path("conversion_lag_stats"),
-                                          warehouse.path("network_traffic"),
-                                          warehouse.path("_checkpoints/network_traffic"))
+                                          warehouse.series_path("network_traffic"),
+                                          warehouse.series_path("_checkpoints/network_traffic"))

@@ -1,18 +1,32 @@
 """Where reports, snapshots and histories are written, and how.
 
-Outputs live under a warehouse folder. Unless the caller names one, it is a
-fresh folder inside the cluster's shared checkpoint directory
-(``spark.checkpoint.dir``), so executors on any node can read what another node
-wrote and a lost executor's work is recomputed from durable files. Every writer
-uses Spark's own write modes; nothing here deletes folders by hand.
+Two kinds of storage, and one rule: **a run never removes what an earlier run
+wrote.**
+
+* *Run tables* (reports, the fitted curve, staged intermediates) go to a fresh
+  folder of the run: ``<root>/runs/<run id>/<name>``. Replacing one inside the
+  same run is allowed; no other run writes there.
+* *Series* that live across runs (report histories, snapshot series, streamed
+  tables) are append-only. Every write carries a ``load_id`` (ordered by write
+  time, unique per writer); readers keep, per day, the rows of the newest load.
+  A rerun therefore replaces a day for every reader without deleting older
+  files.
+
+``root`` defaults to a fresh folder inside the cluster's shared checkpoint
+directory (``spark.checkpoint.dir``), so executors on any node read what another
+node wrote and a lost executor's work is recomputed from durable files.
 """
 
 from __future__ import annotations
 
+import datetime as _dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
+
+LOAD_ID = "load_id"
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -26,7 +40,7 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Point ``SparkContext.checkpoint`` at the shared folder if it is not set yet."""
+    """Point ``DataFrame.checkpoint`` at the shared folder if it is not set yet."""
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
@@ -35,16 +49,27 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return target
 
 
+def new_load_id() -> str:
+    """A write id that sorts by write time and is unique across writers."""
+    return f"{_dt.datetime.now(_dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:12]}"
+
+
 class Warehouse:
-    """A folder of output tables (reports, snapshot series, report histories)."""
+    """A root folder holding this run's tables and the series shared by all runs."""
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         if root is None:
             root = f"{shared_dir(spark)}/adpulse-warehouse/{uuid.uuid4().hex}"
         self.root = root.rstrip("/")
+        self.run_id = new_load_id()
 
     def path(self, name: str) -> str:
+        """A table of this run."""
+        return f"{self.root}/runs/{self.run_id}/{name}"
+
+    def series_path(self, name: str) -> str:
+        """A series shared by every run under this root (append-only)."""
         return f"{self.root}/{name}"
 
     def read(self, name: str, schema=None) -> DataFrame:
@@ -55,7 +80,7 @@ class Warehouse:
         return df.select(*schema.fieldNames()) if schema is not None else df
 
     def write(self, df: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
-        """Replace table ``name`` with ``df`` and return the stored copy, columns in order."""
+        """Write this run's table ``name`` and return the stored copy, columns in order."""
         write_report(df, self.path(name), partition_by)
         return self.read(name, df.schema)
 
@@ -80,21 +105,13 @@ def by_partition(df: DataFrame, partition_by: str | None) -> DataFrame:
 
 
 def write_report(df: DataFrame, path: str, partition_by: str | None = None) -> None:
-    """Replace a report table; partitioned reports are laid out one folder per day."""
+    """Write a table of the current run; partitioned reports get one folder per day."""
     writer = by_partition(df, partition_by).write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)
 
 
-def overwrite_days(df: DataFrame, path: str, partition_by: str) -> None:
-    """Replace only the day partitions present in ``df``; other days stay as stored."""
-    (by_partition(df, partition_by).write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic")
-       .partitionBy(partition_by)
-       .parquet(path))
-
-
 def append_rows(df: DataFrame, path: str, partition_by: str | None = None) -> None:
     writer = by_partition(df, partition_by).write.mode("append")
     if partition_by:
@@ -102,45 +119,65 @@ def append_rows(df: DataFrame, path: str, partition_by: str | None = None) -> No
     writer.parquet(path)
 
 
+def append_load(df: DataFrame, path: str, partition_by: str, load_id: str | None = None) -> str:
+    """Append ``df`` to a series as one new load; returns its load id."""
+    load = load_id or new_load_id()
+    append_rows(df.withColumn(LOAD_ID, F.lit(load)), path, partition_by)
+    return load
+
+
+def newest_per_day(df: DataFrame, day: str) -> DataFrame:
+    """Rows of the newest load of each day; the per-day side has one row per day."""
+    newest = df.groupBy(day).agg(F.max(LOAD_ID).alias(LOAD_ID))
+    return df.join(F.broadcast(newest), [day, LOAD_ID], "left_semi")
+
+
+def with_load_id(schema: StructType) -> StructType:
+    return StructType(list(schema.fields) + [StructField(LOAD_ID, StringType())])
+
+
 def read_snapshots(spark: SparkSession, path: str, start=None, end=None, day: str = "day",
-                   schema=None) -> DataFrame:
-    """A day-partitioned snapshot series as one table; the day filter prunes partitions."""
-    reader = spark.read.schema(schema) if schema is not None else spark.read
+                   schema: StructType | None = None) -> DataFrame:
+    """A day-partitioned series as one table, each day from its newest load.
+
+    The day filter prunes partitions before the newest load is chosen.
+    """
+    reader = spark.read.schema(with_load_id(schema)) if schema is not None else spark.read
     df = reader.parquet(path)
     if start is not None:
         df = df.filter(F.col(day) >= F.lit(start))
     if end is not None:
         df = df.filter(F.col(day) <= F.lit(end))
-    return df
+    if LOAD_ID in df.columns:
+        df = newest_per_day(df, day).drop(LOAD_ID)
+    return df.select(*schema.fieldNames()) if schema is not None else df
+
+
+def held_days(spark: SparkSession, path: str, day: str = "day") -> DataFrame | None:
+    """Distinct days a series holds, materialised (so the series can be appended to next)."""
+    try:
+        days = spark.read.parquet(path).select(day).distinct()
+        days.schema
+    except Exception:
+        return None
+    ensure_checkpoint_dir(spark)
+    return days.checkpoint(eager=True)
 
 
-def write_snapshot(df: DataFrame, path: str, day: str = "day", if_exists: str = "replace",
-                   stage: str | None = None) -> None:
+def write_snapshot(df: DataFrame, path: str, day: str = "day", if_exists: str = "replace") -> None:
     """Store dated rows in a day-partitioned series.
 
-    ``replace``: a rerun replaces the days present in ``df``.
-    ``skip``: only days the series does not hold yet are written (a backfill
-    never touches existing days). The rows are first written to ``stage`` (a
-    folder of this run) so the series is never read and written by one job.
+    ``replace``: the rows become the newest load of their days, so a rerun
+    replaces them for every reader. ``skip``: only days the series does not
+    hold yet are written (a backfill never touches existing days).
     """
-    spark = df.sparkSession
-    if if_exists == "replace":
-        overwrite_days(df, path, day)
-        return
-    if if_exists != "skip":
+    if if_exists not in ("replace", "skip"):
         raise ValueError(f"if_exists must be 'replace' or 'skip', not {if_exists!r}")
-    staged = df
-    if stage is not None:
-        df.write.mode("overwrite").parquet(stage)
-        staged = spark.read.schema(df.schema).parquet(stage)
-    try:
-        held = spark.read.parquet(path).select(day).distinct()
-        held.schema
-    except Exception:
-        held = None
-    if held is not None:
-        staged = staged.join(F.broadcast(held), day, "left_anti")
-    append_rows(staged, path, day)
+    if if_exists == "skip":
+        held = held_days(df.sparkSession, path, day)
+        if held is not None:
+            df = df.join(F.broadcast(held), day, "left_anti")
+    append_load(df, path, day)
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:

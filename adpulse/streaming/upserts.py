@@ -1,13 +1,14 @@
 """Keep day-partitioned tables current while extract rows arrive as streams.
 
-Both streams end in ``foreachBatch`` merges into a table partitioned by day:
-each micro-batch rewrites only the days it touches. The new contents of those
-days are first written to a staging folder named after the batch id, then
-swapped in with a dynamic partition overwrite, so
-
-* a batch replayed after a restart (same id, same rows) produces the same
-  table: the merge is idempotent;
-* no path is overwritten while it is being read;
+Both streams end in ``foreachBatch`` merges into an append-only table
+partitioned by day: each micro-batch computes the new contents of the days it
+touches, materialises them with a reliable checkpoint, and appends them as the
+newest load of those days (readers keep each day's newest load). So
+
+* a batch replayed after a restart (same rows) appends the same contents again
+  as the newest load: the merge is idempotent for every reader;
+* nothing is overwritten or removed, and no path is written while a job of the
+  same batch still reads it;
 * the work of a batch is proportional to the days it touches, not to the table.
 
 Offsets and operator state live in the query's checkpoint location, which
@@ -27,7 +28,7 @@ from adpulse.sources import storage
 
 
 class DayTable:
-    """A Parquet table partitioned by ``day_column`` that batches merge into."""
+    """An append-only Parquet table partitioned by ``day_column``; each day reads from its newest load."""
 
     def __init__(self, spark: SparkSession, path: str, schema, day_column: str):
         self.spark = spark
@@ -37,16 +38,15 @@ class DayTable:
 
     def read(self) -> DataFrame:
         try:
-            return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.fieldNames())
+            return storage.read_snapshots(self.spark, self.path, day=self.day, schema=self.schema)
         except Exception:
             return self.spark.createDataFrame([], self.schema)
 
-    def replace_days(self, rows: DataFrame, batch_id: int) -> None:
-        """Replace the days present in ``rows`` by exactly ``rows``."""
-        stage = f"{self.path}__stage/batch={batch_id}"
-        rows.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(stage)
-        staged = self.spark.read.schema(self.schema).parquet(stage)
-        storage.overwrite_days(staged, self.path, self.day)
+    def replace_days(self, rows: DataFrame) -> None:
+        """Make ``rows`` the contents of the days they cover."""
+        storage.ensure_checkpoint_dir(self.spark)
+        materialised = rows.select(*self.schema.fieldNames()).checkpoint(eager=True)
+        storage.append_load(materialised, self.path, self.day)
 
 
 def _touched(batch: DataFrame, table: DataFrame, day: str) -> DataFrame:
@@ -60,7 +60,7 @@ def merge_latest_loads(table: DayTable) -> Callable[[DataFrame, int], None]:
         combined = _touched(batch, table.read(), "date").unionByName(batch.select(*table.schema.fieldNames()))
         newest = combined.groupBy("date").agg(F.max("loaded_on").alias("loaded_on"))
         rows = combined.join(F.broadcast(newest), ["date", "loaded_on"], "left_semi").dropDuplicates()
-        table.replace_days(rows, batch_id)
+        table.replace_days(rows)
     return merge
 
 
@@ -112,7 +112,7 @@ def merge_totals(table: DayTable) -> Callable[[DataFrame, int], None]:
     def merge(batch: DataFrame, batch_id: int) -> None:
         updated = batch.select(*table.schema.fieldNames())
         kept = _touched(updated, table.read(), "date").join(updated.select(*TRAFFIC_KEYS), TRAFFIC_KEYS, "left_anti")
-        table.replace_days(kept.unionByName(updated), batch_id)
+        table.replace_days(kept.unionByName(updated))
     return merge
 
 

@@ -85,3 +85,15 @@ def test_daily_run_writes_every_report(spark, sf, tmp_path):
     assert summary["bid_budgets"].rows > 0 and summary["conversion_lags"].rows > 0
     stored = history.stored_history(spark, str(tmp_path))
     assert stored.groupBy("date", "ad_group_id", "network").count().filter("count > 1").count() == 0
+
+
+def test_daily_run_twice_keeps_each_day_once(spark, sf, tmp_path):
+    from adpulse.sources import storage
+    root = str(tmp_path / "root")
+    history.daily_reporting_run(spark, sf, history_root=root)
+    summary = {r.table: r for r in history.daily_reporting_run(spark, sf, history_root=root).collect()}
+    stored = history.stored_history(spark, root)
+    assert stored.groupBy("date", "ad_group_id", "network").count().filter("count > 1").count() == 0
+    bids = storage.read_snapshots(spark, root + "/bid_budgets")
+    assert bids.groupBy("campaign_id", "day").count().filter("count > 1").count() == 0
+    assert bids.count() == summary["bid_budgets"].rows

@@ -50,7 +50,7 @@ def test_snapshot_series_replace_and_skip(spark, sf001, tmp_path):
     assert storage.read_snapshots(spark, path).count() == 2
     rebuilt = snapshots.snapshot_bid_budgets(current.withColumn("budget_amount", F.lit(99).cast("long")), day)
     backfill = rebuilt.unionByName(snapshots.snapshot_bid_budgets(current, dt.date(2024, 1, 1)))
-    storage.write_snapshot(backfill, path, if_exists="skip", stage=str(tmp_path / "stage"))
+    storage.write_snapshot(backfill, path, if_exists="skip")
     series = storage.read_snapshots(spark, path)
     assert series.count() == 4
     assert series.filter(F.col("budget_amount") == 99).count() == 0

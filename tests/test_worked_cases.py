@@ -241,3 +241,13 @@ def test_missed_run_restarts_from_first_live_day(spark, tmp_path):
     row = incremental.recover_missed_runs(stored, may(20)).first()
     assert (row.stale_loaded_on, row.new_start) == (may(18), may(16))
     assert incremental.recover_missed_runs(stored, may(19)).first().new_start is None
+
+
+def test_rebuild_voids_earlier_loads(spark, tmp_path):
+    history = incremental.ReportHistory(spark, str(tmp_path / "h"), report(spark, may(1), may(1)).schema)
+    history.rebuild(report(spark, may(10), may(17)), may(10), may(15), may(18))
+    history.restate(report(spark, may(16), may(18)), may(16), may(18), may(16), may(19))
+    rebuilt = history.rebuild(report(spark, may(12), may(18)), may(12), may(14), may(19)).collect()
+    assert sorted(r.date.day for r in rebuilt) == list(range(12, 19))
+    assert {r.loaded_on for r in rebuilt} == {may(19)}
+    assert sorted(r.date.day for r in rebuilt if r.is_final) == [12, 13, 14]
