@@ -171,7 +171,8 @@ def compat_assets(spark: SparkSession, tables_dir: str, as_of=None, start=None,
     return compat.compat_assets(_asset_report(run), sizes)
 
 
-def _conversion_split(run: Run) -> DataFrame:
+def _conversion_split(run: Run) -> tuple[DataFrame, DataFrame]:
+    """Current asset loads over the window, and their conversion split."""
     stats = cohorts.current_asset_stats(
         run.landed.raw("asset_stats").filter(F.col("date").between(F.lit(run.start), F.lit(run.end))))
     return stats, reports.asset_conversion_split(stats, run.landed.raw("asset_catalog"))

@@ -138,6 +138,7 @@ def _reports(run: Run) -> dict[str, Callable[[], DataFrame]]:
     return {
         "change_history": lambda: campaigns.history_frame(run),
         "asset_performance": lambda: assets._asset_report(run),
+        "asset_conversion_split": lambda: assets._conversion_split(run)[1],
         "performance_grouping": lambda: asset_ops.performance_grouping(
             asset_ops.flatten_ad_assets(assets._ads(run))),
         "approval_statuses": lambda: asset_ops.approval_statuses(assets._ads(run), run.landed.raw("asset_catalog")),
@@ -149,7 +150,8 @@ def _reports(run: Run) -> dict[str, Callable[[], DataFrame]]:
 
 
 # Reports whose history is restated by every run, and the day column of each.
-RESTATED = {REPORT: "date", "asset_performance": "day", "geo_performance": "date", "skan_decoder": "date"}
+RESTATED = {REPORT: "date", "asset_performance": "day", "asset_conversion_split": "day", "geo_performance": "date",
+            "skan_decoder": "date"}
 
 
 def daily_reporting_run(spark: SparkSession, tables_dir: str, as_of=None, history_root: str | None = None) -> DataFrame:
