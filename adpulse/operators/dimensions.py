@@ -146,8 +146,8 @@ def app_campaign_accounts(mapping: DataFrame, snapshots: DataFrame) -> DataFrame
 def campaign_context(hierarchy: DataFrame, settings: DataFrame, geo_language: DataFrame) -> DataFrame:
     """Per-ad-group context columns: hierarchy, app settings and targeting."""
     return (hierarchy
-            .join(settings.select("campaign_id", "app_id", "app_store", "bidding_strategy", "target_conversions"),
-                  "campaign_id", "left")
+            .join(settings.select("campaign_id", "campaign_sub_type", "app_id", "app_store", "bidding_strategy",
+                                  "target_conversions"), "campaign_id", "left")
             .join(geo_language, "campaign_id", "left"))
 
 
@@ -156,6 +156,8 @@ CONTEXT_COLUMNS = [
     "ad_group_name", "ad_group_status", "app_id", "app_store", "bidding_strategy", "target_conversions",
     "geos", "languages", "firebase_bidding_status",
 ]
+# Context of the published reports: the above plus the campaign's sub type.
+REPORT_CONTEXT_COLUMNS = CONTEXT_COLUMNS[:6] + ["campaign_sub_type"] + CONTEXT_COLUMNS[6:]
 
 
 def enrich_campaign_context(fact: DataFrame, context: DataFrame) -> DataFrame:
@@ -167,7 +169,7 @@ def enrich_campaign_context(fact: DataFrame, context: DataFrame) -> DataFrame:
     """
     ctx = context.select(
         "ad_group_id", "account_id", "account_name", "currency", "campaign_id", "campaign_name",
-        "campaign_status", "ad_group_name", "ad_group_status", "app_id", "app_store",
+        "campaign_status", "campaign_sub_type", "ad_group_name", "ad_group_status", "app_id", "app_store",
         "bidding_strategy", "target_conversions", "geos", "languages",
     )
     drop = [c for c in ctx.columns if c != "ad_group_id" and c in fact.columns]
