@@ -150,7 +150,8 @@ def primary_conversions(spark: SparkSession, tables_dir: str, as_of=None) -> Dat
 def _asset_report(run: Run) -> DataFrame:
     stats = cohorts.current_asset_stats(
         run.landed.raw("asset_stats").filter(F.col("date").between(F.lit(run.start), F.lit(run.end))))
-    split = network_split(run)
+    # Used twice below (adjustment ratios and campaign cost): staged once.
+    split = network_split(run) if run.stored_split is not None else run.warehouse.cut(network_split(run), "split")
     columns = cohorts.asset_cohort_columns(_snapshots(run), run.as_of)
     perf = ch.campaign_daily_performance(split)
     return reports.asset_performance(stats, split, columns, ops.flatten_ad_assets(_ads(run)),
