@@ -57,6 +57,20 @@ def lag_adjustment_calendar(spark: SparkSession, tables_dir: str, as_of=None) ->
     return conv.lag_adjustment_calendar(fitted_curve(run), run.as_of)
 
 
+def lag_adjustment_backtest(spark: SparkSession, tables_dir: str, as_of=None, holdout_days: int = 30,
+                            horizon_days: int = 14) -> DataFrame:
+    """How well the lag adjustment would have estimated recent days, checked against what they came to.
+
+    Replays the run of ``holdout_days`` before the run day: the curve is fitted
+    as of that day and the ``horizon_days`` before it are estimated from the
+    conversions known then; by now those days have matured.
+    """
+    run = Run.open(spark, tables_dir, as_of)
+    past = Run.open(spark, tables_dir, run.as_of - days(holdout_days), warehouse=run.warehouse)
+    rows = run.facts("conversion_lag_stats", past.as_of - days(horizon_days), past.as_of - days(1))
+    return conv.lag_adjustment_backtest(rows, fitted_curve(past, store=False), past.as_of)
+
+
 def lag_adjusted_conversions(spark: SparkSession, tables_dir: str, as_of=None, start=None, end=None) -> DataFrame:
     run = Run.open(spark, tables_dir, as_of, start, end)
     adjusted = conv.lag_adjusted_conversions(run.facts("conversion_lag_stats"), fitted_curve(run), run.as_of)

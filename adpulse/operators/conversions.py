@@ -188,3 +188,27 @@ def lag_adjusted_conversions(lag_rows: DataFrame, curve: DataFrame, as_of: _dt.d
         F.sum(F.when(is_inapp(), F.col("conversions")).otherwise(zero)).alias("inapps"),
         F.sum(F.when(is_inapp(), F.col("conversions_adjusted")).otherwise(zero)).alias("inapps_adjusted"),
     )
+
+
+def lag_adjustment_backtest(lag_rows: DataFrame, curve: DataFrame, backtest_day: _dt.date,
+                            keys: Sequence[str] = ("date", "network")) -> DataFrame:
+    """Held-out check of the lag adjustment.
+
+    ``lag_rows`` cover days before ``backtest_day`` that have matured since.
+    The estimate uses only conversions already known on ``backtest_day`` (rows
+    whose lag bucket ends by then) and the curve fitted as of that day; the
+    actual value is what the days came to. Both are summed per ``keys``.
+    """
+    bound = labels.lag_bucket_bound("conversion_lag")
+    known = lag_rows.filter(bound <= F.datediff(F.lit(backtest_day), F.col("date")))
+    estimated = lag_adjusted_rows(known, curve, backtest_day).groupBy(*keys).agg(
+        F.sum("conversions").alias("observed"), F.sum("conversions_adjusted").alias("estimate"))
+    actual = lag_rows.groupBy(*keys).agg(F.sum("conversions").alias("actual"))
+    zero = F.lit(0.0)
+    out = actual.join(estimated, list(keys), "left").select(
+        *keys, F.coalesce("observed", zero).alias("observed"), F.coalesce("estimate", zero).alias("estimate"),
+        "actual")
+    return out.withColumns({
+        "observed_error": F.col("observed") - F.col("actual"),
+        "estimate_error": F.col("estimate") - F.col("actual"),
+    })

@@ -70,3 +70,12 @@ def test_flags_take_more_than_one_value(spark, sf001):
     history = campaigns.change_history(spark, sf001)
     for flag in ("is_budget_limited", "is_budget_underspend", "budget_changes"):
         assert history.select(flag).distinct().count() == 2, flag
+
+
+def test_lag_adjustment_beats_raw_counts_on_held_out_days(spark, sf001):
+    backtest = daily.lag_adjustment_backtest(spark, sf001)
+    errors = backtest.agg(F.sum(F.abs("observed_error")).alias("raw"), F.sum(F.abs("estimate_error")).alias("est"),
+                          F.sum("actual").alias("actual")).first()
+    assert errors.actual > 0
+    assert errors.est < 0.75 * errors.raw
+    assert backtest.filter(F.col("observed") > F.col("actual") + 1e-9).count() == 0
