@@ -251,3 +251,19 @@ def test_rebuild_voids_earlier_loads(spark, tmp_path):
     assert sorted(r.date.day for r in rebuilt) == list(range(12, 19))
     assert {r.loaded_on for r in rebuilt} == {may(19)}
     assert sorted(r.date.day for r in rebuilt if r.is_final) == [12, 13, 14]
+
+
+def test_cohort_metrics_carry_forward_separately(spark):
+    as_of = D(2024, 1, 10)
+    day = as_of - dt.timedelta(days=4)
+    rows = [(as_of, day, 1, 1, 2, "HEADLINE", "SEARCH", 2.0, None, 0, 0.0),
+            (as_of, day, 2, 1, 2, "HEADLINE", "SEARCH", None, 3.0, 0, 0.0),
+            (as_of, day, 3, 1, 2, "HEADLINE", "SEARCH", 5.0, None, 0, 0.0)]
+    snaps = spark.createDataFrame(rows, "snapshot_day date, day_of_interaction date, lag int, ad_group_id long, "
+                                  "asset_id long, field_type string, network string, installs double, "
+                                  "inapps double, view_through_conversions long, conversions_value double")
+    got = cohorts.asset_cohorts(snaps, as_of).first()
+    assert got.lags == [2, 3, 4]
+    assert got.installs == [2.0, 5.0, 5.0] and got.inapps == [3.0, 3.0, 3.0]
+    cols = cohorts.asset_cohort_columns(snaps, as_of, (0, 1, 2)).first()
+    assert (cols.installs_0_day, cols.installs_1_day, cols.inapps_2_day) == (None, 2.0, 3.0)
