@@ -16,6 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from adpulse.llm.text import prefix_hashes, slices, span_hashes, text_bytes
 
@@ -40,6 +41,7 @@ def _grams(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def _fit(table: pa.Table) -> pa.Table:
     """Weights by n-gram hash from rows (text, label); the hash 0 holds the intercept."""
     labels = table["label"].to_numpy().astype(float)
+    # The rows come in no fixed order, but sums over them do not depend on it beyond rounding.
     counts = np.zeros((2, 1 << 22), np.float32)
     for batch in slices(iter(table.to_batches())):
         grams, rows = _grams(batch["text"])
@@ -79,21 +81,23 @@ def _fit(table: pa.Table) -> pa.Table:
     return pa.table({"gram": np.append(names[kept], np.uint64(0)).view(np.int64), "weight": np.append(weight[kept], bias)})
 
 
-def train(examples: DataFrame, rows: int = TRAINING_ROWS) -> DataFrame:
-    """Fit the classifier on rows (text, label 0 or 1, key); returns its table (gram, weight).
+def train(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> DataFrame:
+    """Fit the classifier on documents (doc_id, text) with labels (doc_id, label 0 or 1); returns its table (gram, weight).
 
-    About `rows` examples at most are used, chosen by a hash of `key`: the same
-    ones on every run. Rows without a label don't count.
+    About `rows` labels at most are used, chosen by a hash of doc_id: the same
+    ones on every run. They are few enough to send to every task, so no text is
+    shuffled but theirs. Missing labels don't count; a document labelled twice
+    counts twice.
     """
-    examples = examples.where("label is not null")
-    share = rows / max(rows, examples.count())
-    chosen = examples.where(F.pmod(F.xxhash64("key"), F.lit(1 << 20)) < int(share * (1 << 20)))
-    return (chosen.select("text", F.col("label").cast("int").alias("label"))
+    labels = labels.where("label is not null")
+    share = rows / max(rows, labels.count())
+    chosen = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20)))
+    return (documents.join(F.broadcast(chosen), "doc_id").select("text", F.col("label").cast("int").alias("label"))
             .groupBy().applyInArrow(_fit, "gram long, weight double"))
 
 
-def score(documents: DataFrame, model: DataFrame) -> DataFrame:
-    """Add `score`, the estimated probability that the text is toxic (null and empty texts: the base rate).
+def score(documents: DataFrame, model: DataFrame, column: str = "score") -> DataFrame:
+    """Add `column`, the estimated probability that the text is toxic (null and empty texts: the base rate).
 
     Without a single labelled example nothing counts as toxic.
     The model table goes to every task; its size is bounded by the training rows.
@@ -114,7 +118,7 @@ def score(documents: DataFrame, model: DataFrame) -> DataFrame:
             same = names[at] == grams if len(names) else np.zeros(0, bool)
             row, column = np.divmod(np.unique(rows[same] * max(1, len(names)) + at[same]), max(1, len(names)))
             margin = bias + np.bincount(row, weights=weights[column], minlength=batch.num_rows)
-            yield batch.append_column("score", pa.array(1 / (1 + np.exp(-np.clip(margin, -30, 30)))))
+            yield batch.append_column(column, pa.array(1 / (1 + np.exp(-np.clip(margin, -30, 30)))))
 
-    schema = documents.drop("score").schema.add("score", "double")
-    return documents.drop("score").mapInArrow(scored, schema)
+    documents = documents.drop(column)
+    return documents.mapInArrow(scored, StructType([*documents.schema, StructField(column, DoubleType())]))
