@@ -9,7 +9,7 @@ added as identifiers even though no fixed form covers them, and may support
 further patterns in the next turn.
 
 All of it is DataFrame expressions. The texts are read once; the graph holds
-only tokens with a digit or an @.
+only tokens with six digits or an @.
 """
 
 from __future__ import annotations
@@ -46,8 +46,9 @@ def _running_totals(lengths: Column) -> Column:
     blocks = F.transform(F.sequence(F.lit(0), F.floor(F.size(lengths) / _BLOCK).cast("int")),
                          lambda b: F.slice(lengths, b * _BLOCK + 1, _BLOCK))
     before = totals(F.transform(blocks, lambda b: F.aggregate(b, F.lit(0), lambda a, n: a + n)))
-    return F.flatten(F.transform(
-        blocks, lambda b, i: F.transform(F.slice(totals(b), 1, F.size(b)), lambda n: n + before[i])))
+    # Pairing blocks with the sums before them works those out once, not for every element.
+    return F.flatten(F.zip_with(blocks, F.slice(before, 1, F.size(blocks)), lambda b, earlier: F.transform(
+        F.slice(totals(b), 1, F.size(b)), lambda n: n + earlier)))
 
 
 def _matches(table: DataFrame, kind: str, pattern: str) -> DataFrame:
@@ -95,31 +96,39 @@ def _nothing() -> Column:
 
 def _spans(number: int, kind: str) -> Column:
     """The valid matches of one kind as spans."""
-    valid = F.filter(f"_{kind}", lambda m: _valid(kind, m["match"]))
-    return F.coalesce(F.transform(valid, lambda m: F.struct(
+    return F.coalesce(F.transform(f"_{kind}", lambda m: F.struct(
         m["start"].alias("start"), F.lit(number).alias("kind"), m["end"].alias("end"))), _nothing())
 
 
+def _introduced(name: str, kind: Column) -> Column:
+    """Matches with their pattern, the two words before; those without one are left out."""
+    tokens = F.transform(name, lambda m: F.struct(
+        m["start"].alias("start"), F.rtrim(m["match"], F.lit(".,;:!?)\"'")).alias("token"),
+        F.lower(F.regexp_extract(F.substring(m["before"], -80, 80),
+                                 r"([^\x20\x09-\x0D]+[\x20\x09-\x0D]+[^\x20\x09-\x0D]+)[\x20\x09-\x0D]+$", 1)).alias("pattern"),
+        kind.cast("int").alias("kind")))
+    return F.coalesce(F.filter(tokens, lambda t: t["pattern"] != ""),
+                      F.array().cast("array<struct<start:int,token:string,pattern:string,kind:int>>"))
+
+
 def locate(texts: DataFrame) -> DataFrame:
     """Replace `text` by `base`, the spans of fixed form, and `tokens`, what may be an identifier.
 
     Spans are (start, kind, end) in code points with the end exclusive, ordered
-    by start and then in the order of KINDS. A null text has none.
+    by start and then in the order of KINDS. A null text has none. `tokens` are
+    (start, token, pattern, kind), the kind null for what has no fixed form.
     """
     table = texts.withColumn("text", F.coalesce("text", F.lit("")))
     for kind, pattern in FORMS.items():
         table = _matches(table, kind, pattern)
+        table = table.withColumn(f"_{kind}", F.filter(f"_{kind}", lambda m: _valid(kind, m["match"])))
     table = _matches(table, "token", _TOKEN)
-    base = F.array_sort(F.concat(*[_spans(number, kind) for number, kind in enumerate(FORMS)]))
-    table = table.withColumn("base", base)
-    tokens = F.transform("_token", lambda m: F.struct(
-        m["start"].alias("start"),
-        F.rtrim(m["match"], F.lit(".,;:!?)\"'")).alias("token"),
-        F.lower(F.regexp_extract(F.substring(m["before"], -80, 80),
-                                 r"([^\x20\x09-\x0D]+[\x20\x09-\x0D]+[^\x20\x09-\x0D]+)[\x20\x09-\x0D]+$", 1)).alias("pattern"),
-        F.get(F.filter("base", lambda s: (s["start"] < m["end"]) & (s["end"] > m["start"])), 0)["kind"].alias("kind")))
-    known = F.filter(tokens, lambda t: (t["pattern"] != "") & (t["token"] != ""))
-    return table.withColumn("tokens", known).drop("text", "_token", *[f"_{kind}" for kind in FORMS])
+    table = table.withColumn("_token", F.filter("_token", lambda m: m["match"].contains("@") | (F.length(_digits(m["match"])) >= 6)))
+    seeds = [_introduced(f"_{kind}", F.lit(number)) for number, kind in enumerate(FORMS)]
+    return table.withColumns({
+        "base": F.array_sort(F.concat(*[_spans(number, kind) for number, kind in enumerate(FORMS)])),
+        "tokens": F.concat(*seeds, _introduced("_token", F.lit(None))),
+    }).drop("text", "_token", *[f"_{kind}" for kind in FORMS])
 
 
 def discover(tokens: DataFrame, turns: int = 3, support: int = 3, confidence: float = 0.8) -> DataFrame:
@@ -127,11 +136,9 @@ def discover(tokens: DataFrame, turns: int = 3, support: int = 3, confidence: fl
 
     A pattern counts once `support` different identifiers of one kind follow it.
     Its score is their share among all its different tokens, one more added; a
-    token's is one minus the product of its patterns' doubts. Tokens of fewer
-    than six digits and without an @ are never taken.
+    token's is one minus the product of its patterns' doubts.
     """
     edges = stored(tokens.groupBy("pattern", F.lower("token").alias("token")).agg(F.max("kind").alias("seed")), "pattern-graph")
-    kinds = edges.sparkSession.range(len(KINDS)).select(F.col("id").cast("int").alias("kind"))
     known = edges.where("seed is not null").select("token", F.col("seed").alias("kind")).distinct()
     found = None
     for _ in range(turns):
@@ -139,8 +146,7 @@ def discover(tokens: DataFrame, turns: int = 3, support: int = 3, confidence: fl
         patterns = (edges.join(known, "token").groupBy("pattern", "kind").agg(F.count("*").alias("good"))
                     .where(F.col("good") >= support).join(sizes, "pattern")
                     .select("pattern", "kind", (F.col("good") / (F.col("size") + 1)).alias("score")))
-        taken = (edges.where("seed is null").where("token like '%@%' or length(regexp_replace(token, '[^0-9]', '')) >= 6")
-                 .join(patterns, "pattern").groupBy("token", "kind")
+        taken = (edges.where("seed is null").join(patterns, "pattern").groupBy("token", "kind")
                  .agg((1 - F.exp(F.sum(F.log1p(-F.col("score"))))).alias("score"))
                  .where(F.col("score") >= confidence)
                  .groupBy("token").agg(F.max_by("kind", F.struct("score", "kind")).alias("kind")))
@@ -167,9 +173,9 @@ def personal_data(documents: DataFrame, **settings) -> DataFrame:
              .join(learnt.select(F.col("token").alias("lowered"), F.col("kind").alias("learnt")), "lowered")
              .groupBy("row_key").agg(F.collect_set(F.struct(
                  "start", F.col("learnt").alias("kind"), (F.col("start") + F.length("token")).alias("end"))).alias("added")))
+    fresh = F.filter("added", lambda a: ~F.exists("base", lambda s: (s["start"] < a["end"]) & (s["end"] > a["start"])))
     return located.join(added, "row_key", "left").select(
-        "doc_id", "row_key", "base",
-        F.array_sort(F.concat("base", F.coalesce("added", _nothing()))).alias("spans"))
+        "doc_id", "row_key", "base", F.array_sort(F.concat("base", F.coalesce(fresh, _nothing()))).alias("spans"))
 
 
 def written(spans: Column) -> Column:

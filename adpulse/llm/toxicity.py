@@ -116,8 +116,8 @@ def score(documents: DataFrame, model: DataFrame, column: str = "score") -> Data
             grams, rows = grams[hits], rows[hits]
             at = np.minimum(np.searchsorted(names, grams), max(0, len(names) - 1))
             same = names[at] == grams if len(names) else np.zeros(0, bool)
-            row, column = np.divmod(np.unique(rows[same] * max(1, len(names)) + at[same]), max(1, len(names)))
-            margin = bias + np.bincount(row, weights=weights[column], minlength=batch.num_rows)
+            row, gram = np.divmod(np.unique(rows[same] * max(1, len(names)) + at[same]), max(1, len(names)))
+            margin = bias + np.bincount(row, weights=weights[gram], minlength=batch.num_rows)
             yield batch.append_column(column, pa.array(1 / (1 + np.exp(-np.clip(margin, -30, 30)))))
 
     documents = documents.drop(column)
