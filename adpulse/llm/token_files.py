@@ -107,7 +107,9 @@ def write_tokens(documents: DataFrame, tokenizer: str, end_id: int, folder: str
         waiting, end = _Rows(length), np.array([end_id], "<u2").tobytes()
         for batch in slices(batches):
             cache = worker_cache("tokens")
-            texts = [text.encode().lower().split() for text in batch["text"].to_pylist()]
+            # The tokenizer ignores case, except that of its special tokens, which begin with <|.
+            texts = [(text if "<|" in text else text.lower() if text.isascii() else text).encode().split()
+                     for text in batch["text"].to_pylist()]
             fresh = list({word for words in texts for word in words if word not in cache})
             for word, found in zip(fresh, encoder.encode_batch_fast([w.decode() for w in fresh], add_special_tokens=False)):
                 cache[word] = np.array(found.ids, "<u2").tobytes()
