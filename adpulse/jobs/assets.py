@@ -18,6 +18,7 @@ from adpulse.plans import assets as reports
 from adpulse.plans import change_history as ch
 from adpulse.plans import compat
 from adpulse.sources import storage
+from adpulse.sources.storage import Warehouse
 
 TRAILING_DAYS = 7
 
@@ -52,10 +53,10 @@ def canonical_asset_size(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.canonical_asset_size(_placed(Run.open(spark, tables_dir)))
 
 
-def asset_description(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every asset placement (ad group, asset, field type) described, with its current status."""
-    run = Run.open(spark, tables_dir)
-    placements = ops.placement_status(ops.flatten_ad_assets(_ads(run)))
+def asset_description(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Every asset placement (ad group, asset, field type) described, with its status on the run day."""
+    run = Run.open(spark, tables_dir, as_of)
+    placements = ops.placement_status(ops.flatten_ad_assets(_ads(run).filter(F.col("day") <= F.lit(run.as_of))))
     return ops.describe_assets(placements, run.landed.raw("asset_catalog"))
 
 
@@ -102,10 +103,16 @@ def _snapshots(run: Run) -> DataFrame:
 
 
 def store_conversion_lags(run: Run) -> DataFrame:
-    """Write the cohort snapshot series (one partition per snapshot day) and return it as stored."""
+    """Write the cohort snapshot series (one partition per snapshot day) and return it as stored.
+
+    Days within the repair range are written anew, as a late load may take the
+    place of a restored copy; older days only when the series lacks them.
+    """
     rows = _snapshots(run)
     path = run.warehouse.series_path("conversion_lags")
-    storage.write_snapshot(rows, path, "snapshot_day", if_exists="replace")
+    recent = F.col("snapshot_day") >= F.lit(run.as_of - days(cohorts.REPAIR_DAYS))
+    storage.write_snapshot(rows.filter(~recent), path, "snapshot_day", if_exists="skip")
+    storage.write_snapshot(rows.filter(recent), path, "snapshot_day", if_exists="replace")
     return storage.read_snapshots(spark=run.spark, path=path, day="snapshot_day", schema=rows.schema)
 
 
@@ -114,9 +121,10 @@ def snapshot_conversion_lags(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store_conversion_lags(Run.open(spark, tables_dir))
 
 
-def cohort_snapshot_repair(spark: SparkSession, tables_dir: str, as_of=None, lookback: int = 5) -> DataFrame:
+def cohort_snapshot_repair(spark: SparkSession, tables_dir: str, as_of=None, lookback: int = cohorts.REPAIR_DAYS,
+                           history_root: str | None = None) -> DataFrame:
     """Restored cohort snapshot days, appended to the snapshot series only where absent."""
-    run = Run.open(spark, tables_dir, as_of)
+    run = Run.open(spark, tables_dir, as_of, warehouse=Warehouse(spark, history_root))
     series = store_conversion_lags(run)
     restored = run.warehouse.cut(cohorts.cohort_snapshot_repair(series, run.as_of, lookback), "restored_lags")
     storage.write_snapshot(restored, run.warehouse.series_path("conversion_lags"), "snapshot_day", if_exists="skip")
@@ -147,21 +155,23 @@ def primary_conversions(spark: SparkSession, tables_dir: str, as_of=None) -> Dat
                                        run.current_campaigns())
 
 
-def _asset_report(run: Run) -> DataFrame:
+def _asset_report(run: Run, cohort_days: Sequence[int] = cohorts.DEFAULT_COHORT_DAYS) -> DataFrame:
     stats = cohorts.current_asset_stats(
         run.landed.raw("asset_stats").filter(F.col("date").between(F.lit(run.start), F.lit(run.end))))
     # Used twice below (adjustment ratios and campaign cost): staged once.
     split = network_split(run) if run.stored_split is not None else run.warehouse.cut(network_split(run), "split")
-    columns = cohorts.asset_cohort_columns(_snapshots(run), run.as_of)
+    columns = cohorts.asset_cohort_columns(_snapshots(run), run.as_of, cohort_days)
+    ads = _ads(run).filter(F.col("day") <= F.lit(run.as_of))
     perf = ch.campaign_daily_performance(split)
-    return reports.asset_performance(stats, split, columns, ops.flatten_ad_assets(_ads(run)),
+    return reports.asset_performance(stats, split, columns, ops.flatten_ad_assets(ads),
                                      run.landed.raw("asset_catalog"), run.context(), run.current_campaigns(), perf)
 
 
-def asset_performance(spark: SparkSession, tables_dir: str, as_of=None, start=None, end=None) -> DataFrame:
+def asset_performance(spark: SparkSession, tables_dir: str, as_of=None, start=None, end=None,
+                      cohort_days: Sequence[int] = cohorts.DEFAULT_COHORT_DAYS) -> DataFrame:
     """Asset performance report over the run window, written partitioned by day."""
     run = Run.open(spark, tables_dir, as_of, start, end)
-    return run.warehouse.write(_asset_report(run), "asset_performance", partition_by="day")
+    return run.warehouse.write(_asset_report(run, cohort_days), "asset_performance", partition_by="day")
 
 
 def compat_assets(spark: SparkSession, tables_dir: str, as_of=None, start=None, end=None) -> DataFrame:

@@ -7,15 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adpulse.functions import labels
-from adpulse.jobs.daily import network_split
+from adpulse.jobs.daily import fitted_curve, network_split
 from adpulse.jobs.run import Run, days
 from adpulse.operators import bids
+from adpulse.operators import conversions as conv
 from adpulse.operators import dimensions as dims
 from adpulse.operators import snapshots
 from adpulse.operators.assets import ad_snapshot_rows, asset_changes as asset_change_counts
 from adpulse.plans import change_history as ch
 from adpulse.plans import compat
 from adpulse.sources import storage
+from adpulse.sources.storage import Warehouse
 
 # Days before the run day examined for missing bid and budget snapshots.
 BACKFILL_DAYS = 28
@@ -123,24 +125,32 @@ def backfill_rows(run: Run) -> DataFrame:
         "campaign_id", "day", *bids.FIELDS)
 
 
-def bid_budget_backfill(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
-    """Rebuilt snapshots for missing days, appended to the bid and budget series only where absent."""
-    run = Run.open(spark, tables_dir, as_of)
-    rows = run.warehouse.cut(backfill_rows(run), "bid_budget_backfill")
-    storage.write_snapshot(rows, run.warehouse.series_path("bid_budgets"), "day", if_exists="skip")
+def restore_missing_days(run: Run) -> DataFrame:
+    """Append rebuilt rows for days that neither the landed snapshots nor the stored series hold; returns them."""
+    series = run.warehouse.series_path("bid_budgets")
+    rows = storage.absent_days(backfill_rows(run), series, "day")
+    rows = run.warehouse.cut(rows, "bid_budget_backfill")
+    storage.append_load(rows, series, "day")
     return rows
 
 
+def bid_budget_backfill(spark: SparkSession, tables_dir: str, as_of=None, history_root: str | None = None) -> DataFrame:
+    """Rebuilt snapshots for missing days, appended to the bid and budget series only where absent.
+
+    With a lasting ``history_root`` a second run adds and returns nothing.
+    """
+    return restore_missing_days(Run.open(spark, tables_dir, as_of, warehouse=Warehouse(spark, history_root)))
+
+
 def day_snapshots(run: Run) -> DataFrame:
-    """One bid and budget row per campaign and day: landed snapshots plus restored missing days."""
+    """One landed bid and budget row per campaign and snapshot day."""
     landed = run.landed.raw("campaign_snapshots").select("campaign_id", "day", *bids.FIELDS)
-    landed = landed.dropDuplicates(["campaign_id", "day"])
-    return landed.unionByName(backfill_rows(run))
+    return landed.dropDuplicates(["campaign_id", "day"])
 
 
-def snapshot_current_state(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+def snapshot_current_state(spark: SparkSession, tables_dir: str, as_of=None, history_root: str | None = None) -> DataFrame:
     """Stamp each campaign's current budget and bids with the run day; a rerun replaces the day."""
-    run = Run.open(spark, tables_dir, as_of)
+    run = Run.open(spark, tables_dir, as_of, warehouse=Warehouse(spark, history_root))
     rows = snapshots.snapshot_bid_budgets(run.current_campaigns(), run.as_of)
     path = run.warehouse.series_path("bid_budgets")
     storage.write_snapshot(rows, path, "day", if_exists="replace")
@@ -167,14 +177,21 @@ def campaign_daily_performance(spark: SparkSession, tables_dir: str, as_of=None,
 
 
 def history_frame(run: Run) -> DataFrame:
-    """The full change history (contract columns plus adjusted and split conversions)."""
-    perf = ch.campaign_daily_performance(network_split(run))
-    return ch.change_history(perf, day_snapshots(run), run.current_campaigns(), run.as_of)
+    """The full change history: `ch.COLUMNS`, value, and adjusted and split conversions."""
+    conversions = conv.lag_adjusted_conversions(run.facts("conversion_lag_stats"), fitted_curve(run), run.as_of)
+    days = ch.campaign_days(run.facts("ad_group_stats"), conversions, run.hierarchy())
+    return ch.change_history(days, day_snapshots(run), run.current_campaigns(), run.as_of)
 
 
-def change_history(spark: SparkSession, tables_dir: str, as_of=None, start=None, end=None) -> DataFrame:
-    """Change history, written as a report table (restored snapshot days included)."""
-    run = Run.open(spark, tables_dir, as_of, start, end)
+def change_history(spark: SparkSession, tables_dir: str, as_of=None, start=None, end=None,
+                   history_root: str | None = None) -> DataFrame:
+    """Change history, written as a report table.
+
+    Missing days of the bid and budget series are restored first. The report
+    itself shows only budgets and bids that were seen on the day.
+    """
+    run = Run.open(spark, tables_dir, as_of, start, end, warehouse=Warehouse(spark, history_root))
+    restore_missing_days(run)
     stored = run.warehouse.write(history_frame(run), "change_history", partition_by="date")
     return stored.select(*ch.COLUMNS)
 
@@ -183,6 +200,11 @@ def _asset_changes(run: Run) -> DataFrame:
     return asset_change_counts(ad_snapshot_rows(run.landed.raw("ad_snapshots")), run.hierarchy())
 
 
+def extended_history(run: Run) -> DataFrame:
+    """Change history with asset changes and postbacks."""
+    return ch.with_postbacks(ch.with_asset_changes(history_frame(run), _asset_changes(run)), run.facts("skan_postbacks"))
+
+
 def change_history_with_assets(spark: SparkSession, tables_dir: str, as_of=None, start=None, end=None) -> DataFrame:
     """Change history with each day's asset changes; the change history table is rewritten."""
     run = Run.open(spark, tables_dir, as_of, start, end)
@@ -204,14 +226,12 @@ def change_history_with_postbacks(spark: SparkSession, tables_dir: str, as_of=No
 def compat_change_history(spark: SparkSession, tables_dir: str, as_of=None, start=None, end=None) -> DataFrame:
     """Change history with asset changes and postbacks, context and older names."""
     run = Run.open(spark, tables_dir, as_of, start, end)
-    full = ch.with_postbacks(ch.with_asset_changes(history_frame(run), _asset_changes(run)),
-                             run.facts("skan_postbacks"))
     settings = run.settings().select("campaign_id", "campaign_sub_type", "app_id", "app_store", "bidding_strategy",
                                      "start_date", "target_conversions", "n_of_target_conversions")
     campaigns = dims.campaign_hierarchy(run.landed.raw("ad_group_mapping"))
     ctx = (campaigns.join(settings, "campaign_id", "left")
            .join(run.geo_language(), "campaign_id", "left"))
-    rows = (full.join(ctx, "campaign_id", "left")
+    rows = (extended_history(run).join(ctx, "campaign_id", "left")
             .withColumn("geos", F.coalesce("geos", F.lit("All")))
             .withColumn("languages", F.coalesce("languages", F.lit("All"))))
     return compat.compat_change_history(rows)

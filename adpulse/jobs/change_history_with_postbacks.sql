@@ -6,52 +6,6 @@ latest_day AS (
 latest AS (
   SELECT DISTINCT s.* FROM campaign_snapshots s JOIN latest_day USING (campaign_id, day)
 ),
-log AS (SELECT DISTINCT * FROM bid_changes),
-long AS (
-  SELECT campaign_id, change_date_time, 'budget_amount' AS field, old_budget_amount::DOUBLE AS o, new_budget_amount::DOUBLE AS n FROM log
-  UNION ALL SELECT campaign_id, change_date_time, 'target_cpa', old_target_cpa::DOUBLE, new_target_cpa::DOUBLE FROM log
-  UNION ALL SELECT campaign_id, change_date_time, 'target_roas', old_target_roas, new_target_roas FROM log
-),
-events AS (
-  SELECT campaign_id, field, change_date_time::DATE AS day,
-    arg_min(o, (change_date_time, o)) AS old_value, arg_max(n, (change_date_time, n)) AS new_value
-  FROM long WHERE o > 0 AND n > 0 GROUP BY 1, 2, 3
-),
-missing AS (
-  SELECT (as_of - d::INTEGER)::DATE AS day FROM params, range(1, 29) r(d)
-  EXCEPT SELECT day FROM campaign_snapshots WHERE day IS NOT NULL
-),
-h AS (SELECT DISTINCT ad_group_id, campaign_id, campaign_status FROM ad_group_mapping),
-active AS (
-  SELECT DISTINCT h.campaign_id FROM ad_group_stats s JOIN h USING (ad_group_id), params
-  WHERE s.date BETWEEN as_of - 28 AND as_of - 1 AND s.impressions > 0 AND h.campaign_id IS NOT NULL
-),
-newest_day AS (SELECT max(day) AS day FROM campaign_snapshots, params WHERE day <= as_of),
-wanted AS (
-  SELECT campaign_id FROM campaign_snapshots JOIN newest_day USING (day)
-  UNION SELECT campaign_id FROM active
-),
-spine AS (
-  SELECT c.campaign_id, f.field, (p.as_of - d::INTEGER)::DATE AS day
-  FROM wanted c, params p, range(1, 29) r(d),
-       (VALUES ('budget_amount'), ('target_cpa'), ('target_roas')) f(field)
-),
-vals AS (
-  SELECT s.campaign_id, s.field, s.day,
-    (SELECT arg_max(e.new_value, e.day) FROM events e
-      WHERE e.campaign_id = s.campaign_id AND e.field = s.field AND e.day <= s.day) AS before,
-    (SELECT arg_min(e.old_value, e.day) FROM events e
-      WHERE e.campaign_id = s.campaign_id AND e.field = s.field AND e.day > s.day) AS after
-  FROM spine s
-),
-restored AS (
-  SELECT v.campaign_id, v.day,
-    round(max(CASE WHEN field = 'budget_amount' THEN coalesce(before, after, l.budget_amount) END))::BIGINT AS budget_amount,
-    round(max(CASE WHEN field = 'target_cpa' THEN coalesce(before, after, l.target_cpa) END))::BIGINT AS target_cpa,
-    max(CASE WHEN field = 'target_roas' THEN coalesce(before, after, l.target_roas) END) AS target_roas
-  FROM vals v LEFT JOIN latest l USING (campaign_id) GROUP BY 1, 2
-),
-backfill AS (SELECT * FROM restored WHERE day IN (SELECT day FROM missing)),
 win AS (
   SELECT as_of, as_of - 90 AS w_start, as_of - 1 AS w_end FROM params
 ),
@@ -61,94 +15,25 @@ traffic AS (
 lag_rows AS (
   SELECT DISTINCT * FROM conversion_lag_stats, win WHERE date BETWEEN w_start AND w_end
 ),
-training AS (
-  SELECT DISTINCT c.* FROM conversion_lag_stats c, params
-  WHERE c.date BETWEEN params.as_of - 180 AND params.as_of - 30
-),
-bounds(conversion_lag, bound) AS (
-  VALUES ('LESS_THAN_ONE_DAY', 1), ('ONE_TO_TWO_DAYS', 2), ('TWO_TO_THREE_DAYS', 3),
-         ('THREE_TO_FOUR_DAYS', 4), ('FOUR_TO_FIVE_DAYS', 5), ('FIVE_TO_SIX_DAYS', 6),
-         ('SIX_TO_SEVEN_DAYS', 7), ('SEVEN_TO_EIGHT_DAYS', 8), ('EIGHT_TO_NINE_DAYS', 9),
-         ('NINE_TO_TEN_DAYS', 10), ('TEN_TO_ELEVEN_DAYS', 11), ('ELEVEN_TO_TWELVE_DAYS', 12),
-         ('TWELVE_TO_THIRTEEN_DAYS', 13), ('THIRTEEN_TO_FOURTEEN_DAYS', 14),
-         ('FOURTEEN_TO_TWENTY_ONE_DAYS', 21), ('TWENTY_ONE_TO_THIRTY_DAYS', 30),
-         ('THIRTY_TO_FORTY_FIVE_DAYS', 45), ('FORTY_FIVE_TO_SIXTY_DAYS', 60),
-         ('SIXTY_TO_NINETY_DAYS', 90)
-),
-hist AS (
-  SELECT t.network, t.conversion_id, b.bound, sum(t.all_conversions) AS c
-  FROM training t JOIN bounds b USING (conversion_lag)
-  GROUP BY ALL
-),
-steps AS (
-  SELECT network, conversion_id, bound, c,
-         coalesce(lag(bound) OVER w, 0) AS prev_bound,
-         sum(c) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) - c AS prev_total,
-         sum(c) OVER (PARTITION BY network, conversion_id) AS total
-  FROM hist
-  WINDOW w AS (PARTITION BY network, conversion_id ORDER BY bound)
-),
-curve AS (
-  SELECT network, conversion_id, d AS lag_day,
-         (prev_total + c * (d - prev_bound) / (bound - prev_bound)) / total AS share
-  FROM steps, range(prev_bound + 1, bound + 1) AS r(d)
-  WHERE total <> 0
-),
-per_action AS (
-  SELECT date, ad_group_id, network, conversion_id, conversion_category,
-         sum(conversions) AS conversions
-  FROM lag_rows GROUP BY ALL
-),
-adjusted AS (
-  SELECT p.*,
-         CASE WHEN cv.share IS NULL OR cv.share = 0 THEN p.conversions
-              ELSE round(p.conversions / cv.share) END AS adj
-  FROM per_action p, params
-  LEFT JOIN curve cv
-    ON cv.network = p.network AND cv.conversion_id = p.conversion_id
-   AND cv.lag_day = params.as_of - p.date
+hier AS (
+  SELECT ad_group_id, min(campaign_id) AS campaign_id FROM ad_group_mapping GROUP BY ALL
 ),
 conv AS (
-  SELECT date, ad_group_id, network,
-         sum(conversions) AS conversions,
+  SELECT campaign_id, date,
+         sum(conversions) AS total_conversions,
          sum(CASE WHEN conversion_category = 'DOWNLOAD' THEN conversions ELSE 0 END) AS installs,
-         sum(CASE WHEN conversion_category = 'DOWNLOAD' THEN adj ELSE 0 END) AS installs_adjusted,
-         sum(CASE WHEN conversion_category <> 'DOWNLOAD' THEN conversions ELSE 0 END) AS inapps,
-         sum(CASE WHEN conversion_category <> 'DOWNLOAD' THEN adj ELSE 0 END) AS inapps_adjusted
-  FROM adjusted GROUP BY ALL
-),
-tr AS (
-  SELECT date, ad_group_id, network,
-         sum(coalesce(clicks, 0))::BIGINT AS clicks,
-         sum(coalesce(impressions, 0))::BIGINT AS impressions,
-         sum(coalesce(cost, 0))::BIGINT AS cost,
-         sum(coalesce(view_through_conversions, 0))::BIGINT AS view_through_conversions,
-         sum(coalesce(video_views, 0))::BIGINT AS video_views,
-         sum(coalesce(conversions_value, 0)) AS conversions_value
-  FROM traffic GROUP BY ALL
-),
-hier AS (
-  SELECT ad_group_id, min(campaign_id) AS campaign_id, min(account_id) AS account_id
-  FROM ad_group_mapping GROUP BY ALL
-),
-split AS (
-  SELECT tr.date, tr.ad_group_id, tr.network, h.campaign_id, h.account_id,
-       tr.clicks, tr.impressions, tr.cost,
-       conv.conversions, conv.installs, conv.installs_adjusted, conv.inapps, conv.inapps_adjusted,
-       tr.view_through_conversions, tr.video_views, tr.conversions_value
-FROM tr
-LEFT JOIN conv USING (date, ad_group_id, network)
-LEFT JOIN hier h USING (ad_group_id)
+         sum(CASE WHEN conversion_category <> 'DOWNLOAD' THEN conversions ELSE 0 END) AS inapps
+  FROM lag_rows JOIN hier USING (ad_group_id) WHERE campaign_id IS NOT NULL GROUP BY ALL
 ),
 perf AS (
-  SELECT campaign_id, date, sum(clicks) AS clicks, sum(impressions) AS impressions, sum(cost) AS cost,
-    sum(installs) AS installs, sum(installs_adjusted) AS installs_adjusted, sum(inapps) AS inapps,
-    sum(inapps_adjusted) AS inapps_adjusted, sum(conversions) AS total_conversions
-  FROM split WHERE campaign_id IS NOT NULL GROUP BY 1, 2
+  SELECT t.*, conv.total_conversions, conv.installs, conv.inapps
+  FROM (SELECT campaign_id, date, sum(coalesce(clicks, 0))::BIGINT AS clicks,
+               sum(coalesce(impressions, 0))::BIGINT AS impressions, sum(coalesce(cost, 0))::BIGINT AS cost
+        FROM traffic JOIN hier USING (ad_group_id) WHERE campaign_id IS NOT NULL GROUP BY ALL) t
+  LEFT JOIN conv USING (campaign_id, date)
 ),
 day_state AS (
   SELECT DISTINCT campaign_id, day, budget_amount, target_cpa, target_roas FROM campaign_snapshots
-  UNION ALL SELECT campaign_id, day, budget_amount, target_cpa, target_roas FROM backfill
 ),
 joined AS (
   SELECT p.*, d.budget_amount AS budget, d.target_cpa, d.target_roas,

@@ -21,6 +21,7 @@ from adpulse.operators import dimensions as dims
 from adpulse.operators.incremental import ReportHistory
 from adpulse.plans import network_split as ns
 from adpulse.sources.landed import Landed
+from adpulse.sources.storage import Warehouse
 
 
 def fitted_curve(run: Run, store: bool = True) -> DataFrame:
@@ -88,19 +89,24 @@ def network_split(run: Run, aliases: Mapping[str, Sequence[str]] | None = None,
                                      curve, run.hierarchy(), run.as_of, aliases)
 
 
+def restated(run: Run, report: DataFrame, name: str) -> DataFrame:
+    """Restate the run window in the report's history under the warehouse root; returns the window as stored."""
+    history = ReportHistory(run.spark, run.warehouse.series_path(f"history/{name}"), report.schema)
+    stored = history.restate(report, run.start, run.end, run.start, run.as_of)
+    return stored.filter(F.col("date").between(F.lit(run.start), F.lit(run.end))).select(*report.columns)
+
+
 def ad_group_network_split(spark: SparkSession, tables_dir: str, as_of=None, start=None, end=None,
-                           aliases: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
+                           aliases: Mapping[str, Sequence[str]] | None = None,
+                           history_root: str | None = None) -> DataFrame:
     """Flagship daily report, with the steps of a daily run.
 
-    Fits and stores the lag curve, builds the report over the window, writes it
-    partitioned by day and restates the window in the report's history.
-    Returns the stored report.
+    Fits and stores the lag curve, builds the report over the window and
+    restates the window in the report's history, which lasts when
+    ``history_root`` is given. Returns the window as stored.
     """
-    run = Run.open(spark, tables_dir, as_of, start, end)
-    report = run.warehouse.write(network_split(run, aliases), "ad_group_network_split", partition_by="date")
-    history = ReportHistory(spark, run.warehouse.path("history/ad_group_network_split"), report.schema)
-    history.restate(report, run.start, run.end, run.start, run.as_of)
-    return report
+    run = Run.open(spark, tables_dir, as_of, start, end, warehouse=Warehouse(spark, history_root))
+    return restated(run, network_split(run, aliases), "ad_group_network_split")
 
 
 def network_split_report(spark: SparkSession, tables_dir: str, as_of=None, start=None, end=None,
@@ -152,26 +158,28 @@ def conversion_lag_performance(spark: SparkSession, tables_dir: str, as_of=None,
         F.sum(F.when(conv.is_inapp(), F.col("all_conversions")).otherwise(zero)).alias("all_inapps"),
         F.sum("all_conversions_value").alias("all_conversions_value"),
     )
-    actions = F.broadcast(run.landed.raw("conversion_actions").select(
+    actions = run.landed.raw("conversion_actions").select(
         "conversion_id", "conversion_name", "conversion_status", "counting_type",
-        "click_through_lookback_days").dropDuplicates(["conversion_id"]))
+        "click_through_lookback_days").dropDuplicates(["conversion_id"])
     return sums.join(actions, "conversion_id", "left").select(
         *keys, "conversion_name", "conversion_status", "counting_type", "click_through_lookback_days",
         "all_conversions", "all_installs", "all_inapps", "all_conversions_value")
 
 
-def geo_performance(spark: SparkSession, tables_dir: str, as_of=None, start=None, end=None) -> DataFrame:
+def geo_performance(spark: SparkSession, tables_dir: str, as_of=None, start=None, end=None,
+                    history_root: str | None = None) -> DataFrame:
     """Daily traffic, cost, installs and in-apps per ad group, network and country.
 
     Country ids are resolved through the fixed geo lookup (broadcast) before
     grouping, so both facts meet on the same (day, ad group, network, country)
-    grain; conversions at a grain without traffic are dropped.
+    grain; conversions at a grain without traffic are dropped. The window is
+    restated in the report's history.
     """
     from adpulse.plans import geo
-    run = Run.open(spark, tables_dir, as_of, start, end)
+    run = Run.open(spark, tables_dir, as_of, start, end, warehouse=Warehouse(spark, history_root))
     report = geo.geo_performance(run.facts("ad_group_stats"), run.facts("conversion_lag_stats"),
                                  run.landed.raw("geo_target_constant"))
-    return run.warehouse.write(report, "geo_performance", partition_by="date")
+    return restated(run, report, "geo_performance")
 
 
 def compat_geo_performance(spark: SparkSession, tables_dir: str, as_of=None, start=None, end=None) -> DataFrame:

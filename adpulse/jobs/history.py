@@ -136,7 +136,7 @@ def _reports(run: Run) -> dict[str, Callable[[], DataFrame]]:
     from adpulse.operators import assets as asset_ops
     from adpulse.plans import geo
     return {
-        "change_history": lambda: campaigns.history_frame(run),
+        "change_history": lambda: campaigns.extended_history(run),
         "asset_performance": lambda: assets._asset_report(run),
         "asset_conversion_split": lambda: assets._conversion_split(run)[1],
         "performance_grouping": lambda: asset_ops.performance_grouping(

@@ -213,14 +213,12 @@ def placement_status(flat: DataFrame) -> DataFrame:
 
     ``ENABLED`` when an enabled entry exists on that day, otherwise ``DELETED``.
     """
-    latest_day = flat.groupBy("ad_group_id").agg(F.max("day").alias("day"))
-    on_latest = flat.join(latest_day, ["ad_group_id", "day"], "left_semi")
-    status = on_latest.groupBy("ad_group_id", "asset_id", "field_type").agg(
-        F.max("enabled").alias("_enabled"), F.max("performance_label").alias("performance_label"))
-    every = flat.select("ad_group_id", "asset_id", "field_type").distinct()
-    return every.join(status, ["ad_group_id", "asset_id", "field_type"], "left").select(
-        "ad_group_id", "asset_id", "field_type", "performance_label",
-        F.when(F.coalesce("_enabled", F.lit(False)), "ENABLED").otherwise("DELETED").alias("asset_status"))
+    last = flat.groupBy("ad_group_id", "asset_id", "field_type").agg(
+        F.max(F.struct("day", "enabled")).alias("_state"), F.max(F.struct("day", "performance_label")).alias("_label"))
+    current = F.col("_state.day") == F.max("_state.day").over(Window.partitionBy("ad_group_id"))
+    return last.withColumn("_current", current).select(
+        "ad_group_id", "asset_id", "field_type", F.when(F.col("_current"), F.col("_label.performance_label")).alias("performance_label"),
+        F.when(F.col("_current") & F.col("_state.enabled"), "ENABLED").otherwise("DELETED").alias("asset_status"))
 
 
 def disapproval_share(statuses: DataFrame, hierarchy: DataFrame) -> DataFrame:

@@ -162,13 +162,10 @@ def lag_adjusted_rows(lag_rows: DataFrame, curve: DataFrame, as_of: _dt.date,
     summing. The curve is joined on equal keys; Spark broadcasts it when its
     stored size is under the broadcast threshold.
 
-    The rows are hash-partitioned on ``keys`` first: the per-action sum, the
-    curve join and the later sum per ``keys`` (and a join on ``keys``) all
-    reuse that one partitioning. Rows of one action and day are spread over
-    every task before it, so a map-side partial sum per action would save
-    little. With the day in ``keys`` a hot ad group still spreads over tasks.
+    Tasks sum their own rows before the shuffle, so a hot ad group arrives as one
+    row per task, day and action and not as all its rows.
     """
-    per_action = lag_rows.repartition(*keys).groupBy(*keys, "conversion_id", "conversion_category").agg(
+    per_action = lag_rows.groupBy(*keys, "conversion_id", "conversion_category").agg(
         F.sum("conversions").alias("conversions"))
     dated = per_action.withColumn("lag_day", F.datediff(F.lit(as_of), F.col("date")))
     shares = curve.select("network", "conversion_id", "lag_day", "lag_adjustment")

@@ -77,8 +77,8 @@ def campaign_conversion_targets(current: DataFrame, actions: DataFrame) -> DataF
     """
     targets = (current.select("campaign_id", F.explode_outer("target_conversions").alias("resource"))
                .select("campaign_id", conversion_id_of(F.col("resource")).alias("conversion_id")))
-    catalogue = F.broadcast(actions.select(
-        "conversion_id", "conversion_name", "conversion_category", "conversion_source").dropDuplicates(["conversion_id"]))
+    catalogue = actions.select(
+        "conversion_id", "conversion_name", "conversion_category", "conversion_source").dropDuplicates(["conversion_id"])
     return targets.join(catalogue, "conversion_id", "left").select(
         "campaign_id", "conversion_id", "conversion_name", "conversion_category", "conversion_source",
     ).distinct()

@@ -71,4 +71,5 @@ def skan_inapp_metrics(decoded: DataFrame, history: DataFrame, events: Sequence[
         ratio(c("value_low"), c("cost")).alias("roas_low"),
         ratio(c("value_mean"), c("cost")).alias("roas_mean"),
         ratio(c("value_high"), c("cost")).alias("roas_high"),
-        F.try_divide(cpa, F.when(c("target_cpa") != 0, c("target_cpa"))).alias("bid_utilisation"))
+        # The campaign's own cost per in-app action against its target, not that of the decoded events.
+        ratio(ratio(c("cost"), c("inapps")), c("target_cpa")).alias("bid_utilisation"))

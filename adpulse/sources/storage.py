@@ -22,6 +22,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -153,15 +154,26 @@ def read_snapshots(spark: SparkSession, path: str, start=None, end=None, day: st
     return df.select(*schema.fieldNames()) if schema is not None else df
 
 
-def held_days(spark: SparkSession, path: str, day: str = "day") -> DataFrame | None:
-    """Distinct days a series holds, materialised (so the series can be appended to next)."""
+def read_if_present(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame | None:
+    """The Parquet table at ``path``; None when there is no such path. Any other failure is raised."""
     try:
-        days = spark.read.parquet(path).select(day).distinct()
-        days.schema
-    except Exception:
+        return (spark.read if schema is None else spark.read.schema(schema)).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
-    ensure_checkpoint_dir(spark)
-    return days.checkpoint(eager=True)
+
+
+def absent_days(df: DataFrame, path: str, day: str = "day") -> DataFrame:
+    """Rows of days that the series at ``path`` does not hold yet.
+
+    The held days are materialised, so the series can be appended to next.
+    """
+    series = read_if_present(df.sparkSession, path, f"{LOAD_ID} string, {day} date")
+    if series is None:
+        return df
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.join(F.broadcast(series.select(day).distinct().checkpoint(eager=True)), day, "left_anti").select(df.columns)
 
 
 def write_snapshot(df: DataFrame, path: str, day: str = "day", if_exists: str = "replace") -> None:
@@ -174,9 +186,7 @@ def write_snapshot(df: DataFrame, path: str, day: str = "day", if_exists: str =
     if if_exists not in ("replace", "skip"):
         raise ValueError(f"if_exists must be 'replace' or 'skip', not {if_exists!r}")
     if if_exists == "skip":
-        held = held_days(df.sparkSession, path, day)
-        if held is not None:
-            df = df.join(F.broadcast(held), day, "left_anti")
+        df = absent_days(df, path, day)
     append_load(df, path, day)
 
 

@@ -37,10 +37,9 @@ class DayTable:
         self.day = day_column
 
     def read(self) -> DataFrame:
-        try:
-            return storage.read_snapshots(self.spark, self.path, day=self.day, schema=self.schema)
-        except Exception:
+        if storage.read_if_present(self.spark, self.path, self.schema) is None:
             return self.spark.createDataFrame([], self.schema)
+        return storage.read_snapshots(self.spark, self.path, day=self.day, schema=self.schema)
 
     def replace_days(self, rows: DataFrame) -> None:
         """Make ``rows`` the contents of the days they cover."""

@@ -26,9 +26,9 @@ def test_no_python_or_cartesian_products(spark, sf001, job):
     assert not [k for k in FORBIDDEN if k in plan]
 
 
-def test_network_split_shuffles_each_fact_once(spark, sf001):
-    """Each fact is de-duplicated (map-side first), then partitioned on the report grain once;
-    the aggregates, the curve join and the fact join reuse that partitioning."""
+def test_network_split_sums_before_it_shuffles(spark, sf001):
+    """Each fact is de-duplicated, and then only sums per task cross the network: conversions
+    once by action and once by report grain, traffic once by report grain."""
     run = Run.open(spark, sf001)
     curve = daily.fitted_curve(run)
     df = ns.ad_group_network_split(run.facts("ad_group_stats"), run.facts("conversion_lag_stats"), curve,
@@ -36,7 +36,8 @@ def test_network_split_shuffles_each_fact_once(spark, sf001):
     plan = executed(df)
     exchanges = [line for line in plan.split("\n") if "Exchange hashpartitioning" in line]
     grain = [line for line in exchanges if "hashpartitioning(date#" in line and "ad_group_id" in line]
-    assert len(grain) == 2
+    assert len(grain) == 3
     fact_exchanges = [line for line in exchanges if "country_id" in line or "hashpartitioning(date#" in line]
-    assert len(fact_exchanges) == 4
+    assert len(fact_exchanges) == 5
+    assert plan.count("partial_sum(conversions#") == 2 and "partial_sum(coalesce(clicks" in plan
     assert plan.count("PushedFilters: [IsNotNull(date), GreaterThanOrEqual(date") == 2
