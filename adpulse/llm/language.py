@@ -39,7 +39,8 @@ def dictionaries(examples: DataFrame, size: int = DICTIONARY_BYTES) -> DataFrame
         F.count("*").alias("rows"), F.sum(F.octet_length("text")).alias("bytes"))
     share = F.greatest(F.lit(2.0 * size) / F.col("bytes"), F.lit(20.0) / F.col("rows"))
     place = F.pmod(F.xxhash64("key"), F.lit(1 << 30)) / (1 << 30)
-    chosen = examples.join(totals, F.col("lang") == F.col("of")).where(place < share)
+    # One row for each language; joined before the shuffle, so that only the chosen texts are shuffled.
+    chosen = examples.join(F.broadcast(totals), F.col("lang") == F.col("of")).where(place < share)
 
     def joined(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([("place", "ascending"), ("text", "ascending")])
