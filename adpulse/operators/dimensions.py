@@ -1,11 +1,10 @@
 """Current-state dimensions: hierarchy, campaign settings, targeting, context join.
 
 Dimensions are small next to the facts but are not bounded by a constant, so
-they are reduced to one row per key with hash aggregates (map-side partial
-aggregation, no sort) and joined with plain joins: Spark broadcasts them when
-their measured size is under ``spark.sql.autoBroadcastJoinThreshold`` and falls
-back to a sort-merge join otherwise. Only the fixed lookups (geo constants,
-conversion actions) carry an explicit broadcast hint.
+they are reduced to one row per key with partial aggregation in each task and
+joined with plain joins: Spark broadcasts them when their measured size is under
+``spark.sql.autoBroadcastJoinThreshold`` and falls back to a sort-merge join
+otherwise. Only the fixed geo constants carry an explicit broadcast hint.
 """
 
 from __future__ import annotations
