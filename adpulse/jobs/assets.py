@@ -38,7 +38,7 @@ def asset_counts(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
 
 def asset_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = Run.open(spark, tables_dir)
-    return ops.asset_changes(_ads(run), run.hierarchy())
+    return ops.asset_changes(run.landed.raw("ad_snapshots"), run.hierarchy())
 
 
 def _placed(run: Run) -> DataFrame:
@@ -89,8 +89,7 @@ def compat_policy_topics(spark: SparkSession, tables_dir: str, as_of=None) -> Da
 
 def disapproval_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = Run.open(spark, tables_dir)
-    statuses = ops.approval_statuses(_ads(run), run.landed.raw("asset_catalog"))
-    return ops.disapproval_share(statuses, run.hierarchy())
+    return ops.disapproval_share(_ads(run), run.hierarchy())
 
 
 def current_asset_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -199,7 +198,7 @@ def compat_asset_conversions(spark: SparkSession, tables_dir: str, as_of=None, s
     stats, split = _conversion_split(run)
     costs = stats.select(F.col("date").alias("day"), "ad_group_id", "asset_id", "field_type",
                          labels.network_label("network").alias("network"), "cost")
-    return compat.compat_asset_conversions(costs, split)
+    return compat.compat_asset_conversions(costs, split, run.context())
 
 
 def _trailing(run: Run) -> DataFrame:

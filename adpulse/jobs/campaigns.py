@@ -13,7 +13,7 @@ from adpulse.operators import bids
 from adpulse.operators import conversions as conv
 from adpulse.operators import dimensions as dims
 from adpulse.operators import snapshots
-from adpulse.operators.assets import ad_snapshot_rows, asset_changes as asset_change_counts
+from adpulse.operators.assets import asset_changes as asset_change_counts
 from adpulse.plans import change_history as ch
 from adpulse.plans import compat
 from adpulse.sources import storage
@@ -197,7 +197,7 @@ def change_history(spark: SparkSession, tables_dir: str, as_of=None, start=None,
 
 
 def _asset_changes(run: Run) -> DataFrame:
-    return asset_change_counts(ad_snapshot_rows(run.landed.raw("ad_snapshots")), run.hierarchy())
+    return asset_change_counts(run.landed.raw("ad_snapshots"), run.hierarchy(), run.start, run.end)
 
 
 def extended_history(run: Run) -> DataFrame:

@@ -71,24 +71,49 @@ def _of_field_type(field_type: str):
     return lambda entry: entry["field_type"] == field_type
 
 
-def asset_changes(ads: DataFrame, hierarchy: DataFrame) -> DataFrame:
+def asset_changes(ads: DataFrame, hierarchy: DataFrame, start: _dt.date | None = None,
+                  end: _dt.date | None = None) -> DataFrame:
     """Assets added plus removed since each ad group's previous snapshot day.
 
-    The ad group's lists of all its ads are combined per day first, then
-    compared with the previous snapshot day in four creative groups and summed
-    to campaign and day.
+    An asset counts as often as the ad group's ads hold it on the one day and
+    none of them does on the other. Each day's holdings are carried to the ad
+    group's next snapshot day, so days are compared by sums per asset and no
+    list of an ad group's assets is built. With a window, only its days and each
+    ad group's last day before it are compared. ``ads`` may hold exact copies.
     """
-    slots = ads.select("ad_group_id", "day", F.explode_outer("assets").alias("a"))
-    collected = slots.groupBy("ad_group_id", "day").agg(*[
-        F.collect_list(F.when(F.col("a.field_type").isin(fts), F.col("a.asset_id").cast("string"))).alias(g)
-        for g, fts in CHANGE_GROUPS.items()])
-    w = Window.partitionBy("ad_group_id").orderBy("day")
-    diffs = collected.select("ad_group_id", "day", *[
-        scalars.list_diff_count(F.col(g), F.lag(g).over(w)).alias(f"{g}_changes") for g in CHANGE_GROUPS])
-    return (diffs.join(hierarchy.select("ad_group_id", "campaign_id"), "ad_group_id")
+    if end is not None:
+        ads = ads.filter(F.col("day") <= F.lit(end))
+    every_day = Window.partitionBy("ad_group_id").orderBy("day")
+    days = ads.select("ad_group_id", "day").distinct().select(
+        "ad_group_id", "day", F.lead("day").over(every_day).alias("_next"),
+        F.lag("day").over(every_day).isNotNull().alias("_compared"))
+    inside = F.lit(True) if start is None else F.col("day") >= F.lit(start)
+    needed = days if start is None else days.filter(inside | (F.col("_next") >= F.lit(start)))
+    field_type, groups = F.col("field_type"), F.lit(None).cast("string")
+    for group, field_types in CHANGE_GROUPS.items():
+        groups = F.when(field_type.isin(field_types), group).otherwise(groups)
+    held = (ad_snapshot_rows(ads).select("ad_group_id", "day", F.inline("assets"))
+            .select("ad_group_id", "day", groups.alias("_group"), "asset_id")
+            .filter(F.col("_group").isNotNull() & F.col("asset_id").isNotNull())
+            .groupBy("ad_group_id", "day", "_group", "asset_id").agg(F.count(F.lit(1)).alias("_n"))
+            .join(needed, ["ad_group_id", "day"]))
+    none = F.lit(0).cast("long")
+    sides = F.array(
+        F.struct(F.when(F.col("_compared"), F.col("day")).alias("day"), F.col("_n").alias("_now"), none.alias("_before")),
+        F.struct(F.col("_next").alias("day"), none.alias("_now"), F.col("_n").alias("_before")))
+    per_asset = (held.select("ad_group_id", "_group", "asset_id", F.inline(sides)).filter(F.col("day").isNotNull())
+                 .groupBy("ad_group_id", "day", "_group", "asset_id")
+                 .agg(F.sum("_now").alias("_now"), F.sum("_before").alias("_before"))
+                 .filter((F.col("_now") == 0) | (F.col("_before") == 0))
+                 .select("ad_group_id", "day", "_group", (F.col("_now") + F.col("_before")).alias("_changes")))
+    # Days without any change still give a row.
+    quiet = days.select("ad_group_id", "day", F.lit(None).cast("string").alias("_group"), none.alias("_changes"))
+    changes = per_asset.unionByName(quiet).filter(inside)
+    return (changes.join(hierarchy.select("ad_group_id", "campaign_id"), "ad_group_id")
             .filter(F.col("campaign_id").isNotNull())
             .groupBy("campaign_id", "day")
-            .agg(*[F.sum(f"{g}_changes").cast("long").alias(f"{g}_changes") for g in CHANGE_GROUPS]))
+            .agg(*[F.sum(F.when(F.col("_group") == g, F.col("_changes")).otherwise(none)).alias(f"{g}_changes")
+                   for g in CHANGE_GROUPS]))
 
 
 def catalog_rows(catalog: DataFrame) -> DataFrame:
@@ -221,14 +246,23 @@ def placement_status(flat: DataFrame) -> DataFrame:
         F.when(F.col("_current") & F.col("_state.enabled"), "ENABLED").otherwise("DELETED").alias("asset_status"))
 
 
-def disapproval_share(statuses: DataFrame, hierarchy: DataFrame) -> DataFrame:
-    """Each account's share of all disapproved ads and assets, per day."""
-    disapproved = statuses.filter(F.col("approval_status") == "DISAPPROVED")
+def disapproval_share(ads: DataFrame, hierarchy: DataFrame) -> DataFrame:
+    """Each account's share of all disapproved ads and assets, per day.
+
+    An ad counts once a day, and so does an asset in one role of an ad group.
+    """
+    no_ad, no_asset = F.lit(None).cast("long"), F.lit(None).cast("long")
+    ad = F.struct(F.col("ad_id").cast("long").alias("_ad"), no_asset.alias("_asset"),
+                  F.lit(None).cast("string").alias("_role"), F.col("approval_status").alias("_status"))
+    placed = F.transform(F.coalesce(F.col("assets"), F.array()), lambda a: F.struct(
+        no_ad.alias("_ad"), a["asset_id"].cast("long").alias("_asset"), a["field_type"].alias("_role"),
+        a["approval_status"].alias("_status")))
+    disapproved = (ads.select("day", "ad_group_id", F.inline(F.concat(F.array(ad), placed)))
+                   .filter(F.col("_status") == "DISAPPROVED").distinct())
     per_account = (disapproved.join(hierarchy.select("ad_group_id", "account_id"), "ad_group_id", "left")
                    .groupBy("day", "account_id").agg(
                        F.count(F.lit(1)).alias("disapprovals"),
-                       F.sum(F.when(F.col("asset_id") == -1, 1).otherwise(0)).cast("long").alias("disapproved_ads"),
-                       F.sum(F.when(F.col("asset_id") != -1, 1).otherwise(0)).cast("long").alias("disapproved_assets")))
+                       F.count("_ad").alias("disapproved_ads"), F.count("_asset").alias("disapproved_assets")))
     per_day = Window.partitionBy("day")
     return per_account.select("day", "account_id", "disapprovals", "disapproved_ads", "disapproved_assets",
                               (F.col("disapprovals") / F.sum("disapprovals").over(per_day)).alias("share"))

@@ -37,10 +37,6 @@ def is_inapp(category: str = "conversion_category") -> Column:
     return F.col(category).isNotNull() & (F.col(category) != "DOWNLOAD")
 
 
-def in_window(df: DataFrame, start: _dt.date, end: _dt.date, column: str = "date") -> DataFrame:
-    return df.filter(F.col(column).between(F.lit(start), F.lit(end)))
-
-
 def split_conversions(rows: DataFrame, keys: Sequence[str], measure: str = "conversions",
                       prefix: str = "") -> DataFrame:
     """Total, install and in-app sums of ``measure`` per ``keys``.

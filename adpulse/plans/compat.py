@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adpulse.functions import labels, scalars
+from adpulse.operators.dimensions import enrich_campaign_context
 
 # Columns that the older views expose as empty strings or constants.
 EMPTY_HASHES = ["cannibalization_hash_strict", "cannibalization_hash_medium", "cannibalization_hash_flex",
@@ -145,8 +146,8 @@ def fold_category(c: Column) -> Column:
     return F.coalesce(labels.lookup(c, FOLDED_CATEGORIES), F.lit("Other"))
 
 
-def compat_asset_conversions(asset_costs: DataFrame, split: DataFrame) -> DataFrame:
-    """Conversions per asset and folded category beside the asset's cost.
+def compat_asset_conversions(asset_costs: DataFrame, split: DataFrame, context: DataFrame) -> DataFrame:
+    """Conversions per asset and folded category beside the asset's cost, with campaign context.
 
     Inner join of the asset's daily cost with its conversion rows; ``MIN``
     collapses repeated rows per key.
@@ -155,11 +156,14 @@ def compat_asset_conversions(asset_costs: DataFrame, split: DataFrame) -> DataFr
     cost = asset_costs.groupBy(*keys).agg(F.sum("cost").alias("cost"))
     rows = split.withColumn("conversion_category", fold_category(F.col("conversion_category")))
     joined = cost.join(rows, keys)
-    return joined.groupBy(*keys, "asset", "asset_type", "conversion_category").agg(
+    summed = joined.groupBy(*keys, "asset", "asset_type", "conversion_category").agg(
         F.min("cost").alias("cost"), F.sum("all_conversions").alias("all_conversions"),
         F.sum("conversions_value").alias("conversions_value"),
-        F.sum("view_through_conversions").alias("view_through_conversions")).select(
-        F.col("day").alias("Day"), F.col("ad_group_id").cast("string").alias("AdGroupId"),
+        F.sum("view_through_conversions").alias("view_through_conversions"))
+    named = enrich_campaign_context(summed, context)
+    return named.select(
+        F.col("day").alias("Day"), *_campaign_columns(named), F.col("ad_group_name").alias("AdGroupName"),
+        F.col("ad_group_id").cast("string").alias("AdGroupId"),
         F.col("asset_id").alias("FeedDataOriginal"), F.col("asset").alias("FeedData"),
         labels.field_type_label("field_type").alias("AssetType"), "network", "conversion_category",
         "cost", "all_conversions", "conversions_value", "view_through_conversions")

@@ -188,9 +188,3 @@ def write_snapshot(df: DataFrame, path: str, day: str = "day", if_exists: str =
     if if_exists == "skip":
         df = absent_days(df, path, day)
     append_load(df, path, day)
-
-
-def publish_view(df: DataFrame, name: str) -> DataFrame:
-    """Publish a report under a name for SQL users of this session."""
-    df.createOrReplaceTempView(name)
-    return df

@@ -65,6 +65,7 @@ def test_asset_views(spark, sf):
     conv = assets.compat_asset_conversions(spark, sf)
     split = assets.asset_conversion_split(spark, sf)
     assert abs(total(conv, "all_conversions") - total(split, "all_conversions")) < 1e-6
+    assert conv.filter("CampaignName is not null and AccountName is not null").count() > 0
     assert set(r[0] for r in conv.select("conversion_category").distinct().collect()) <= {
         "Download", "Purchase", "Page View", "Other"}
 
