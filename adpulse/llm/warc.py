@@ -20,6 +20,7 @@ from adpulse.llm.folders import new_folder, stored
 MARK = "WARC/1.0\r\n"
 GAP = "\r\n\r\n"
 LEAST_REVISIT = 1000
+_FIELDS = "page_id long, type string, refers_to long, digest string, payload_bytes long"
 
 
 def write_archive(pages: DataFrame, folder: str | None = None, compression: str = "gzip") -> str:
@@ -90,7 +91,7 @@ def _chain(table: pa.Table) -> pa.Table:
     bounds = np.append(on, count if len(on) else [])
     parts = pa.ListArray.from_arrays(pa.array((bounds - bounds[:1]).astype(np.int32)) if len(on) else pa.array([0], pa.int32()),
                                      table["number"].combine_chunks()[int(on[0]) if len(on) else count :])
-    return table.take(pa.array(on)).append_column("parts", parts).select(["file", "number", "parts", "head", "sha1"])
+    return table.take(pa.array(on)).append_column("parts", parts).drop_columns(["block", "length", "record"])
 
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,12 +106,21 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     fragments = (_fragments(spark, folder).withColumn("head", head)
                  .withColumn("head_length", F.octet_length("head") + len(GAP))
                  .withColumn("size", F.when(size != "", size.cast("int"))))
+
+    def field(name: str, pattern: str) -> Column:
+        found = F.regexp_extract("head", rf"(?i)(?:^|\r\n){name}: *{pattern}", 1)
+        return F.when(F.col("size").isNotNull(), F.nullif(found, F.lit("")))
+
     notes = stored(fragments.select(
         "file", "block", "number", F.octet_length("value").cast("long").alias("length"),
         (F.col("head_length") + F.col("size")).cast("long").alias("record"),
-        F.when(F.col("size").isNotNull(), F.substring("head", 1, 4000)).alias("head"), F.sha1(body).alias("sha1")), "candidates")
+        field("WARC-Record-ID", "<urn:page:(-?[0-9]+)>").try_cast("long").alias("page_id"),
+        field("WARC-Type", "([a-z]+)").alias("type"),
+        field("WARC-Refers-To", "<urn:page:(-?[0-9]+)>").try_cast("long").alias("refers_to"),
+        field("WARC-Payload-Digest", "sha1:([0-9a-f]+)").alias("digest"),
+        field("WARC-Payload-Length", "([0-9]+)").try_cast("long").alias("payload_bytes"), F.sha1(body).alias("sha1")), "candidates")
     records = stored(notes.groupBy("file").applyInArrow(
-        _chain, "file string, number long, parts array<long>, head string, sha1 string"), "records")
+        _chain, f"file string, number long, {_FIELDS}, sha1 string, parts array<long>"), "records")
     whole, broken = records.where("size(parts) = 1"), records.where("size(parts) > 1")
     if not broken.isEmpty():
         wanted = broken.select("file", F.explode("parts").alias("number"), F.col("number").alias("first"))
@@ -124,13 +134,5 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
                   .select("file", F.col("first").alias("number"), F.sha1(body).alias("sha1")))
         whole = whole.union(broken.drop("sha1").join(joined, ["file", "number"]).select(whole.columns))
 
-    def field(name: str, pattern: str) -> Column:
-        return F.nullif(F.regexp_extract("head", rf"(?i)(?:^|\r\n){name}: *{pattern}", 1), F.lit(""))
-
-    return whole.select(
-        field("WARC-Record-ID", "<urn:page:(-?[0-9]+)>").cast("long").alias("page_id"),
-        field("WARC-Type", "([a-z]+)").alias("type"),
-        field("WARC-Refers-To", "<urn:page:(-?[0-9]+)>").cast("long").alias("refers_to"),
-        field("WARC-Payload-Digest", "sha1:([0-9a-f]+)").alias("digest"),
-        field("WARC-Payload-Length", "([0-9]+)").cast("long").alias("payload_bytes"), "sha1").withColumn(
-        "intact", (F.col("type") == "revisit") | (F.col("sha1") == F.col("digest"))).drop("sha1")
+    return whole.select("page_id", "type", "refers_to", "digest", "payload_bytes", (
+        (F.col("type") == "revisit") | (F.col("sha1") == F.col("digest"))).alias("intact"))

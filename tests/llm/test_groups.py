@@ -97,3 +97,13 @@ def test_archives_read_back(spark):
     assert sorted((r.page_id, r.payload_bytes, r.digest, r.type, r.refers_to) for r in found) == sorted(expected)
     assert all(r.intact for r in found)
     assert warc.read_archive(spark, warc.write_archive(table.where("false"))).count() == 0
+
+
+def test_archives_keep_headers_behind_long_addresses(spark):
+    html = prose(1, 400)
+    pages = [(1, f"http://site/{'a' * 9_000}", html), (2, f"http://site/{'b' * 3_900}", html), (3, "http://site/3", "short")]
+    found = warc.read_archive(spark, warc.write_archive(spark.createDataFrame(pages, "page_id long, url string, html string")))
+    digest, short = hashlib.sha1(html.encode()).hexdigest(), hashlib.sha1(b"short").hexdigest()
+    assert sorted(map(tuple, found.select("page_id", "type", "refers_to", "digest", "payload_bytes", "intact").collect())) == [
+        (1, "revisit", 2, digest, len(html), True), (2, "response", None, digest, len(html), True),
+        (3, "response", None, short, 5, True)]
