@@ -3,10 +3,10 @@
 E-mail and IP addresses, payment cards and phone numbers of a known form are
 the seeds. The words before a seed are a lexical pattern. Patterns and the
 tokens they introduce make a graph, which is scored in turns: a pattern is as
-good as the share of its tokens known to be identifiers of one kind, a token as
-good as the patterns that introduce it. Tokens that good patterns introduce are
-added as identifiers even though no fixed form covers them, and may support
-further patterns in the next turn.
+good as the identifiers of one kind it introduces outweigh the ordinary numbers,
+a token as good as the patterns that introduce it. Tokens that good patterns
+introduce are added as identifiers even though no fixed form covers them, and may
+support further patterns in the next turn, until a turn adds none.
 
 All of it is DataFrame expressions. The texts are read once; the graph holds
 only tokens with six digits or an @.
@@ -33,6 +33,10 @@ FORMS = {
 _SIGNS = {"email": "@", "ip": "[0-9]", "card": "[0-9]", "phone": "\\+", "token": "[0-9@]"}
 _PART = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
 _TOKEN = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9@]*+[0-9@][^\x20\x09-\x0D]*+"
+# Dates, times, amounts and web addresses, which identify nobody.
+_ORDINARY = (r"^[(\"']*(?:[0-9]{4}([-/.])[0-9]{1,2}\1[0-9]{1,2}(?:t[0-9:.+-]+z?)?|[0-9]{1,2}([-/.])[0-9]{1,2}\2[0-9]{4}"
+             r"|[0-9]{1,2}:[0-9]{2}:[0-9]{2}|[$€£]?[0-9]{1,3}(?:,[0-9]{3})+(?:\.[0-9]+)?[%€]?|[$€£][0-9.]+"
+             r"|[0-9]+[.,][0-9]{1,2}[%€]?|(?:https?://|www\.).*)$")
 _BLOCK = 256
 
 
@@ -131,32 +135,34 @@ def locate(texts: DataFrame) -> DataFrame:
     }).drop("text", "_token", *[f"_{kind}" for kind in FORMS])
 
 
-def discover(tokens: DataFrame, turns: int = 3, support: int = 3, confidence: float = 0.8) -> DataFrame:
+def discover(tokens: DataFrame, support: int = 3, confidence: float = 0.8) -> DataFrame:
     """Identifiers (token, kind) that good patterns introduce, from rows (token, pattern, kind or null).
 
     A pattern counts once `support` different identifiers of one kind follow it.
-    Its score is their share among all its different tokens, one more added; a
-    token's is one minus the product of its patterns' doubts.
+    Its score is their share among them and the ordinary numbers that follow it,
+    one more added; tokens not known as either do not matter. A token's score is
+    one minus the product of its patterns' doubts. Turns end when one adds nothing.
     """
-    edges = stored(tokens.groupBy("pattern", F.lower("token").alias("token")).agg(F.max("kind").alias("seed")), "pattern-graph")
-    known = edges.where("seed is not null").select("token", F.col("seed").alias("kind")).distinct()
-    found = None
-    for _ in range(turns):
-        sizes = edges.groupBy("pattern").agg(F.count("*").alias("size"))
-        patterns = (edges.join(known, "token").groupBy("pattern", "kind").agg(F.count("*").alias("good"))
-                    .where(F.col("good") >= support).join(sizes, "pattern")
-                    .select("pattern", "kind", (F.col("good") / (F.col("size") + 1)).alias("score")))
-        taken = (edges.where("seed is null").join(patterns, "pattern").groupBy("token", "kind")
+    edges = stored(tokens.groupBy("pattern", F.lower("token").alias("token")).agg(F.max("kind").alias("seed"))
+                   .withColumn("ordinary", F.col("seed").isNull() & F.col("token").rlike(_ORDINARY)), "pattern-graph")
+    seeds = edges.where("seed is not null").select("token", F.col("seed").alias("kind")).distinct()
+    ordinary = edges.where("ordinary").groupBy("pattern").agg(F.count("*").alias("bad"))
+    open_edges = edges.where("seed is null and not ordinary")
+    found, count = seeds.where("false"), 0
+    while True:
+        patterns = (edges.join(seeds.union(found).distinct(), "token").groupBy("pattern", "kind").agg(F.count("*").alias("good"))
+                    .where(F.col("good") >= support).join(ordinary, "pattern", "left")
+                    .select("pattern", "kind", (F.col("good") / (F.col("good") + F.coalesce("bad", F.lit(0)) + 1)).alias("score")))
+        # Only e-mail addresses have an @.
+        taken = (open_edges.join(found, "token", "left_anti").join(patterns, "pattern")
+                 .where(F.col("token").contains("@") == (F.col("kind") == KINDS.index("email"))).groupBy("token", "kind")
                  .agg((1 - F.exp(F.sum(F.log1p(-F.col("score"))))).alias("score"))
                  .where(F.col("score") >= confidence)
                  .groupBy("token").agg(F.max_by("kind", F.struct("score", "kind")).alias("kind")))
-        taken = stored(taken, "identifiers")
-        count = taken.count()
-        if found is not None and count == found[1] or not count:
-            return taken
-        found = taken, count
-        known = edges.where("seed is not null").select("token", F.col("seed").alias("kind")).union(taken).distinct()
-    return found[0]
+        found, before = stored(found.union(taken), "identifiers"), count
+        count = found.count()
+        if count == before:
+            return found
 
 
 def personal_data(documents: DataFrame, **settings) -> DataFrame:

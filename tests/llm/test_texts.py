@@ -44,6 +44,31 @@ def test_identifiers_learnt_from_their_context(spark):
     assert redacted[3].endswith("office under <phone> soon")
 
 
+def _marked(spark, texts):
+    """What is marked in each text as kind and place; the numbers in these texts are made up for the test."""
+    found = personal_data.personal_data(documents(spark, _with_id(texts)))
+    spans = dict(map(tuple, found.select("doc_id", personal_data.written(F.col("spans"))).collect()))
+    return [spans[i] for i in range(len(texts))]
+
+
+KNOWN = [f"{prose(i, 5)} reach our office under +1 (555) 010-{1000 + i} soon" for i in range(12)]
+
+
+def test_identifiers_of_which_a_third_are_unseen(spark):
+    unseen = [f"the office under 555-0199-{i}" for i in range(10, 16)]
+    dates = [f"see the office under 2024-01-{i}" for i in range(10, 12)]
+    assert _marked(spark, KNOWN + unseen + dates)[12:] == ["phone:17:28"] * 6 + [""] * 2
+    # Where dates are as frequent as identifiers, a context says nothing.
+    dates = [f"see the office under 2024-01-{i}" for i in range(10, 22)]
+    assert _marked(spark, KNOWN + unseen + dates)[12:] == [""] * 18
+
+
+def test_identifiers_learnt_over_many_turns(spark):
+    places = ["office under", "desk at", "hall by", "shop on", "barn near", "mill past"]
+    chain = [f"the {place} 555-01{turn + step}-{i}" for turn, place in enumerate(places) for step in (0, 1) for i in range(10, 14)]
+    assert all(_marked(spark, KNOWN + chain))
+
+
 def test_quality_measures_and_policies(spark):
     line = prose(3, 12)
     rows = _with_id([prose(1, 60), "\n".join([line] * 9), "# | $ " * 30, prose(2, 60).upper(), prose(4, 19), *ODD_TEXTS])
