@@ -56,7 +56,10 @@ def _running_totals(lengths: Column) -> Column:
 
 
 def _matches(table: DataFrame, kind: str, pattern: str) -> DataFrame:
-    """Add `_kind`: an array of (start, end, match, text before it) for each match of a pattern in `text`."""
+    """Add `_kind`: an array of (start, end, match, text before it) for each match of a pattern in `text`.
+
+    The text before reaches back over two earlier matches, each of which may be a word.
+    """
     name, found, gaps, starts = f"_{kind}", f"_{kind}_found", f"_{kind}_gaps", f"_{kind}_starts"
     table = table.withColumn(found, F.when(
         F.col("text").rlike(_SIGNS[kind]), F.regexp_extract_all("text", F.lit(pattern), F.lit(0))))
@@ -64,10 +67,15 @@ def _matches(table: DataFrame, kind: str, pattern: str) -> DataFrame:
     table = table.withColumn(gaps, F.when(some, F.split("text", pattern, -1)))
     table = table.withColumn(starts, F.when(some, _running_totals(F.zip_with(
         F.slice(gaps, 1, F.size(found)), found, lambda gap, match: F.length(gap) + F.length(match)))))
+
+    def ending(texts: str, i: Column) -> Column:
+        return F.substring(F.get(F.col(texts), i), -80, 80)
+
     spans = F.transform(F.col(found), lambda match, i: F.struct(
         (F.col(starts)[i] + F.length(F.col(gaps)[i])).alias("start"),
         (F.col(starts)[i] + F.length(F.col(gaps)[i]) + F.length(match)).alias("end"),
-        match.alias("match"), F.col(gaps)[i].alias("before")))
+        match.alias("match"), F.concat_ws(
+            "", ending(gaps, i - 2), ending(found, i - 2), ending(gaps, i - 1), ending(found, i - 1), ending(gaps, i)).alias("before")))
     return table.withColumn(name, F.when(some, spans)).drop(found, gaps, starts)
 
 
@@ -105,14 +113,20 @@ def _spans(number: int, kind: str) -> Column:
 
 
 def _introduced(name: str, kind: Column) -> Column:
-    """Matches with their pattern, the two words before; those without one are left out."""
+    """Matches with their pattern, the two words before, where # stands for any with a digit or @.
+
+    The pattern is empty where there are no two words, or none but such.
+    """
+    def pattern(before: Column) -> Column:
+        words = F.regexp_extract(F.substring(before, -80, 80),
+                                 r"([^\x20\x09-\x0D]+[\x20\x09-\x0D]+[^\x20\x09-\x0D]+)[\x20\x09-\x0D]+$", 1)
+        plain = F.regexp_replace(F.lower(words), r"[^\x20\x09-\x0D0-9@]*+[0-9@][^\x20\x09-\x0D]*+", "#")
+        return F.when(plain.rlike(r"^#[\x20\x09-\x0D]+#$"), "").otherwise(plain)
+
     tokens = F.transform(name, lambda m: F.struct(
         m["start"].alias("start"), F.rtrim(m["match"], F.lit(".,;:!?)\"'")).alias("token"),
-        F.lower(F.regexp_extract(F.substring(m["before"], -80, 80),
-                                 r"([^\x20\x09-\x0D]+[\x20\x09-\x0D]+[^\x20\x09-\x0D]+)[\x20\x09-\x0D]+$", 1)).alias("pattern"),
-        kind.cast("int").alias("kind")))
-    return F.coalesce(F.filter(tokens, lambda t: t["pattern"] != ""),
-                      F.array().cast("array<struct<start:int,token:string,pattern:string,kind:int>>"))
+        pattern(m["before"]).alias("pattern"), kind.cast("int").alias("kind")))
+    return F.coalesce(tokens, F.array().cast("array<struct<start:int,token:string,pattern:string,kind:int>>"))
 
 
 def locate(texts: DataFrame) -> DataFrame:
@@ -120,7 +134,8 @@ def locate(texts: DataFrame) -> DataFrame:
 
     Spans are (start, kind, end) in code points with the end exclusive, ordered
     by start and then in the order of KINDS. A null text has none. `tokens` are
-    (start, token, pattern, kind), the kind null for what has no fixed form.
+    (start, token, pattern, kind), the kind null for what has no fixed form. Those
+    without a pattern can still be identifiers that other places tell.
     """
     table = texts.withColumn("text", F.coalesce("text", F.lit("")))
     for kind, pattern in FORMS.items():
@@ -143,7 +158,7 @@ def discover(tokens: DataFrame, support: int = 3, confidence: float = 0.8) -> Da
     one more added; tokens not known as either do not matter. A token's score is
     one minus the product of its patterns' doubts. Turns end when one adds nothing.
     """
-    edges = stored(tokens.groupBy("pattern", F.lower("token").alias("token")).agg(F.max("kind").alias("seed"))
+    edges = stored(tokens.where("pattern != ''").groupBy("pattern", F.lower("token").alias("token")).agg(F.max("kind").alias("seed"))
                    .withColumn("ordinary", F.col("seed").isNull() & F.col("token").rlike(_ORDINARY)), "pattern-graph")
     seeds = edges.where("seed is not null").select("token", F.col("seed").alias("kind")).distinct()
     ordinary = edges.where("ordinary").groupBy("pattern").agg(F.count("*").alias("bad"))

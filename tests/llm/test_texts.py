@@ -63,6 +63,16 @@ def test_identifiers_of_which_a_third_are_unseen(spark):
     assert _marked(spark, KNOWN + unseen + dates)[12:] == [""] * 18
 
 
+def test_identifiers_behind_others_and_at_the_start(spark):
+    texts = ["the office under 555-0199-77 soon", "the office under 555-0199-78 soon",
+             "the office under 555-0199-77 or 555-0199-78", "room 12 phone 555-0199-77", "555-0199-77", "phone 555-0199-78"]
+    assert _marked(spark, KNOWN + texts)[12:] == [
+        "phone:17:28", "phone:17:28", "phone:17:28,phone:32:43", "phone:14:25", "phone:0:11", "phone:6:17"]
+    # A number before another is part of its context, whichever it is.
+    pairs = [f"lines +1 (555) 010-{i} or +1 (555) 011-{i}" for i in range(1000, 1008)]
+    assert _marked(spark, [*pairs, "rooms 12 or 555-0199-79"])[8] == "phone:12:23"
+
+
 def test_identifiers_learnt_over_many_turns(spark):
     places = ["office under", "desk at", "hall by", "shop on", "barn near", "mill past"]
     chain = [f"the {place} 555-01{turn + step}-{i}" for turn, place in enumerate(places) for step in (0, 1) for i in range(10, 14)]
