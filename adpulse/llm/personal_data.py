@@ -9,7 +9,8 @@ introduce are added as identifiers even though no fixed form covers them, and ma
 support further patterns in the next turn, until a turn adds none.
 
 All of it is DataFrame expressions. The texts are read once; the graph holds
-only tokens with six digits or an @.
+only tokens with six digits or an @; groups of digits next to each other also
+count as one token, as numbers are often written so.
 """
 
 from __future__ import annotations
@@ -30,9 +31,13 @@ FORMS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 # What a text must hold for a search to be worth while.
-_SIGNS = {"email": "@", "ip": "[0-9]", "card": "[0-9]", "phone": "\\+", "token": "[0-9@]"}
+_SIGNS = {"email": "@", "ip": "[0-9]", "card": "[0-9]", "phone": "\\+", "token": "[0-9@]",
+          "group": r"[0-9).] [-/(+0-9]"}
 _PART = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
 _TOKEN = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9@]*+[0-9@][^\x20\x09-\x0D]*+"
+_DIGITS = (r"(?![0-9]{4}-[0-9]{2}-[0-9]{2}(?![0-9-]))(?:\([0-9]++\)|\+?[0-9])[0-9()/.-]*+"
+           r"(?![^\x20\x09-\x0D,;:!?\"'])")
+_GROUP = rf"(?<![^\x20\x09-\x0D(\"'\[]){_DIGITS}(?:\x20(?:[-/]\x20)?{_DIGITS})++"
 # Dates, times, amounts and web addresses, which identify nobody.
 _ORDINARY = (r"^[(\"']*(?:[0-9]{4}([-/.])[0-9]{1,2}\1[0-9]{1,2}(?:t[0-9:.+-]+z?)?|[0-9]{1,2}([-/.])[0-9]{1,2}\2[0-9]{4}"
              r"|[0-9]{1,2}:[0-9]{2}:[0-9]{2}|[$€£]?[0-9]{1,3}(?:,[0-9]{3})+(?:\.[0-9]+)?[%€]?|[$€£][0-9.]+"
@@ -141,13 +146,15 @@ def locate(texts: DataFrame) -> DataFrame:
     for kind, pattern in FORMS.items():
         table = _matches(table, kind, pattern)
         table = table.withColumn(f"_{kind}", F.filter(f"_{kind}", lambda m: _valid(kind, m["match"])))
-    table = _matches(table, "token", _TOKEN)
-    table = table.withColumn("_token", F.filter("_token", lambda m: m["match"].contains("@") | (F.length(_digits(m["match"])) >= 6)))
+    for kind, pattern in (("token", _TOKEN), ("group", _GROUP)):
+        table = _matches(table, kind, pattern)
+        table = table.withColumn(f"_{kind}", F.filter(
+            f"_{kind}", lambda m: m["match"].contains("@") | (F.length(_digits(m["match"])) >= 6)))
     seeds = [_introduced(f"_{kind}", F.lit(number)) for number, kind in enumerate(FORMS)]
     return table.withColumns({
         "base": F.array_sort(F.concat(*[_spans(number, kind) for number, kind in enumerate(FORMS)])),
-        "tokens": F.concat(*seeds, _introduced("_token", F.lit(None))),
-    }).drop("text", "_token", *[f"_{kind}" for kind in FORMS])
+        "tokens": F.concat(*seeds, _introduced("_token", F.lit(None)), _introduced("_group", F.lit(None))),
+    }).drop("text", "_token", "_group", *[f"_{kind}" for kind in FORMS])
 
 
 def discover(tokens: DataFrame, support: int = 3, confidence: float = 0.8) -> DataFrame:
@@ -195,8 +202,15 @@ def personal_data(documents: DataFrame, **settings) -> DataFrame:
              .groupBy("row_key").agg(F.collect_set(F.struct(
                  "start", F.col("learnt").alias("kind"), (F.col("start") + F.length("token")).alias("end"))).alias("added")))
     fresh = F.filter("added", lambda a: ~F.exists("base", lambda s: (s["start"] < a["end"]) & (s["end"] > a["start"])))
-    return located.join(added, "row_key", "left").select(
-        "doc_id", "row_key", "base", F.array_sort(F.concat("base", F.coalesce(fresh, _nothing()))).alias("spans"))
+
+    def wider(a: Column, b: Column) -> Column:
+        longer = b["end"] - b["start"] > a["end"] - a["start"]
+        return (b["start"] < a["end"]) & (b["end"] > a["start"]) & longer
+
+    # A number may be found both whole and by one of its groups.
+    whole = F.filter("fresh", lambda a: ~F.exists("fresh", lambda b: wider(a, b)))
+    return located.join(added, "row_key", "left").withColumn("fresh", fresh).select(
+        "doc_id", "row_key", "base", F.array_sort(F.concat("base", F.coalesce(whole, _nothing()))).alias("spans"))
 
 
 def written(spans: Column) -> Column:

@@ -73,6 +73,12 @@ def test_identifiers_behind_others_and_at_the_start(spark):
     assert _marked(spark, [*pairs, "rooms 12 or 555-0199-79"])[8] == "phone:12:23"
 
 
+def test_identifiers_written_in_groups(spark):
+    texts = ["the office under 030 1234 5678, please", "the office under (030) 1234-5679", "the office under 030 / 1234 5670.",
+             "phone (030 1234 5678)", "they sold 030 1234 9999"]
+    assert _marked(spark, KNOWN + texts)[12:] == ["phone:17:30", "phone:17:32", "phone:17:32", "phone:7:20", ""]
+
+
 def test_identifiers_learnt_over_many_turns(spark):
     places = ["office under", "desk at", "hall by", "shop on", "barn near", "mill past"]
     chain = [f"the {place} 555-01{turn + step}-{i}" for turn, place in enumerate(places) for step in (0, 1) for i in range(10, 14)]
