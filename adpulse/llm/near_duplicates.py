@@ -224,6 +224,11 @@ def _candidates(sets: DataFrame) -> DataFrame:
     return link_groups(members, 43, read)
 
 
+def row_key() -> F.Column:
+    """A hash of doc_id and text, equal for repeated rows only."""
+    return F.xxhash64(F.col("doc_id").cast("long"), F.xxhash64("text"))
+
+
 def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80, limit: int = GROUP_LIMIT) -> DataFrame:
     """Per row of (doc_id, text): `n_shingles`, `component_id` and `kept`.
 
@@ -233,18 +238,33 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80, limi
     `kept` marks it. Null texts and texts without words have no shingles and stay
     alone. Repeated rows are copies of each other.
     """
+    return grouped(documents, size, percent, limit).select("doc_id", "n_shingles", "component_id").withColumn(
+        "kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
+def grouped(documents: DataFrame, size: int = 5, percent: int = 80, limit: int = GROUP_LIMIT) -> DataFrame:
+    """Per row `doc_id`, `n_shingles`, `component_id`, its `row_key` and `first_key`, that of one row for each group.
+
+    Unlike doc_ids, which can repeat or be null, the keys tell rows of different texts apart.
+    """
     rows = stored(describe(documents, size), "shingle-sets")
     sets = stored(rows.where("n_shingles > 0").groupBy("key").agg(
-        F.min(F.struct("doc_id", "text_key", "n_shingles", "signature")).alias("one")).select("key", "one.*"), "distinct-sets")
+        F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key", "n_shingles", "signature")).alias("one"))
+        .select("key", "one.*"), "distinct-sets")
     loose = components(_candidates(sets.select("key", "signature")))
     chosen = sets.join(loose, "key").select(
-        "key", F.col("component").alias("group"), F.col("n_shingles").alias("weight"), "doc_id", "text_key")
+        "key", F.col("component").alias("group"), F.col("n_shingles").alias("weight"),
+        F.col("doc_id").alias("own"), F.col("text_key").alias("own_text"))
     texts = documents.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), F.col("text").alias("payload"))
-    members = texts.join(chosen, ["doc_id", "text_key"]).select("group", "key", "weight", "payload")
+    members = texts.join(chosen, F.col("doc_id").eqNullSafe(F.col("own")) & (F.col("text_key") == F.col("own_text"))).select("group", "key", "weight", "payload")
     links = components(link_groups(members, percent, lambda column: shingles(column, size), limit))
-    ids = (sets.select("key", "doc_id").join(links, "key").groupBy("component").agg(F.min("doc_id").alias("component_id")))
-    named = (sets.select("key", F.col("doc_id").alias("own")).join(links, "key", "left").join(ids, "component", "left")
-             .select("key", F.coalesce("component_id", "own").alias("component_id")))
-    alone = rows.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
-    return (rows.where("n_shingles > 0").join(named, "key").select("doc_id", "n_shingles", "component_id").union(alone)
-            .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
+    own = sets.select("key", F.col("doc_id").alias("own"), F.xxhash64("doc_id", "text_key").alias("own_key"),
+                      F.struct("unnamed", "doc_id", "text_key").alias("order"))
+    ids = own.join(links, "key").groupBy("component").agg(
+        F.min("own").alias("component_id"), F.min_by("own_key", "order").alias("first_key"))
+    named = (own.join(links, "key", "left").join(ids, "component", "left")
+             .select("key", F.coalesce("component_id", "own").alias("component_id"), F.coalesce("first_key", "own_key").alias("first_key")))
+    rows = rows.withColumn("row_key", F.xxhash64("doc_id", "text_key"))
+    columns = ["doc_id", "n_shingles", "component_id", "row_key", "first_key"]
+    alone = rows.where("n_shingles = 0").withColumns({"component_id": F.col("doc_id"), "first_key": F.col("row_key")})
+    return rows.where("n_shingles > 0").join(named, "key").select(columns).union(alone.select(columns))

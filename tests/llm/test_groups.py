@@ -41,7 +41,12 @@ def test_near_duplicates_equal_all_pairs(spark, copies, size, percent, limit):
 def test_near_duplicates_of_repeated_rows_and_none(spark):
     twice = [(1, "a b c d e f"), (1, "a b c d e f"), (2, "A b c d e f"), (None, "a b c d e f"), (3, None)]
     found = near_duplicates.near_duplicates(documents(spark, twice)).where("doc_id is not null")
-    assert sorted((r.doc_id, r.component_id) for r in found.collect())[-1] == (3, 3)
+    assert sorted((r.doc_id, r.component_id, r.kept) for r in found.collect()) == [
+        (1, 1, True), (1, 1, True), (2, 1, False), (3, 3, True)]
+    # A copy without an id does not cut its set off from texts that are only alike.
+    near = [(None, prose(1, 90)), (5, prose(1, 90)), (4, _altered(prose(1, 90), [40])), (None, _altered(prose(1, 90), [60]))]
+    found = near_duplicates.near_duplicates(documents(spark, near)).collect()
+    assert sorted((r.doc_id or 0, r.component_id, r.kept) for r in found) == [(0, 4, False), (0, 4, False), (4, 4, True), (5, 4, False)]
     assert near_duplicates.near_duplicates(documents(spark, twice).where("false")).count() == 0
 
 
