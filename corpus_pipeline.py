@@ -2,7 +2,8 @@
 
 `STAGES` names them in order. A stage is a function of (spark, docs, tables_dir)
 that returns documents with the same columns, only the last returns token ids.
-Null texts count as empty and stay. Rows that share a doc_id stay or go together.
+Null texts count as empty and stay. Rows that share a doc_id but not their text
+are documents of their own; of rows that share both, one stays.
 """
 
 from __future__ import annotations
@@ -23,10 +24,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document, that with the smallest doc_id, of each group that shares four fifths of its five-word shingles."""
-    groups = near_duplicates.near_duplicates(docs.select("doc_id", "text"), size=5, percent=80)
-    dropped = groups.where("not kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """Keep one document, that with the smallest doc_id, of each group that shares four fifths of its five-word shingles.
+
+    Of rows that repeat both doc_id and text one stays, also where the text is empty.
+    """
+    groups = near_duplicates.grouped(docs.select("doc_id", "text"), size=5, percent=80)
+    # Most rows are neither dropped nor repeated; only texts of repeated ones are shuffled to choose one.
+    marks = stored(groups.groupBy(F.col("row_key").alias("_row_key")).agg(
+        F.count("*").alias("_copies"), F.min(F.col("row_key") == F.col("first_key")).alias("_first"))
+        .where("not _first or _copies > 1").drop("_copies"), "marked-rows")
+    marked = docs.withColumn("_row_key", near_duplicates.row_key()).join(marks, "_row_key", "left")
+    repeated = marked.where("_first").dropDuplicates(["_row_key"])
+    return marked.where("_first is null").union(repeated).select(docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -57,6 +57,14 @@ def test_language_on_held_out_rows(spark):
     assert language.identify(documents(spark, late), samples.where("false")).where("lang_pred != 'und'").count() == 0
 
 
+def test_pipeline_keeps_one_row_of_each_group(spark):
+    rows = [(1, prose(1, 40)), (1, prose(1, 40)), (2, prose(1, 40)), (2, prose(2, 40)), (3, prose(3, 40)), (3, prose(3, 40).upper()),
+            (None, prose(1, 40)), (None, prose(4, 40)), (5, None), (5, None), (6, "")]
+    kept = corpus_pipeline.drop_near_duplicates(spark, documents(spark, rows), "").collect()
+    assert sorted((r.doc_id or 0, (r.text or "").lower()) for r in kept) == [
+        (0, prose(4, 40)), (1, prose(1, 40)), (2, prose(2, 40)), (3, prose(3, 40)), (5, ""), (6, "")]
+
+
 def test_pipeline_stages_take_effect(spark, tmp_path):
     rows = [(i, text, "aa", f"s{i % 2}") for i, text, _ in _labelled(200)]
     rows += [(500, prose(1, 40), "aa", "s1"), (501, f"{prose(77, 60)} mail.me@example.com", None, None), (502, None, "aa", "s0"),
