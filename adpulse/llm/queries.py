@@ -1,7 +1,7 @@
 """The corpus operators over a folder of tables: functions of (spark, tables_dir).
 
-Tables are `documents` (doc_id, text, lang, source), `labels` (doc_id, toxic) and
-`pages` (page_id, url, html), as Parquet. Tokenizer files lie in the folder that
+Tables are `documents` (doc_id, text, lang, source), `labels` (doc_id, toxic),
+`pages` (page_id, url, html) and `embeddings` (vec_id, embedding), as Parquet. Tokenizer files lie in the folder that
 the environment variable TOKENIZER_DIR names.
 """
 
@@ -12,8 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpulse.llm import (fingerprints, language, mixing, near_duplicates, personal_data, pieces, quality, token_files,
-                         toxicity, warc)
+from adpulse.llm import (clustering, exact_duplicates, fingerprints, language, mixing, near_duplicates, personal_data, pieces,
+                         quality, source_divergence, token_files, toxicity, warc)
 
 END_ID = 2
 
@@ -101,3 +101,19 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents = _table(spark, tables_dir, "documents")
     samples = language.dictionaries(documents.where(~held_out()).select("text", "lang", F.col("doc_id").alias("key")))
     return language.identify(documents, samples).select("doc_id", held_out().alias("held_out"), "lang_pred", "score", "certain")
+
+
+def exact_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents of equal text, A-Z in any case, and which one of them stays."""
+    rows = exact_duplicates.exact_duplicates(_table(spark, tables_dir, "documents"))
+    return rows.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def source_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language lie apart, and the terms that set each one apart."""
+    return source_divergence.source_divergence(_table(spark, tables_dir, "documents"))
+
+
+def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clusters of the embeddings around 40 centroids."""
+    return clustering.cluster(_table(spark, tables_dir, "embeddings"))

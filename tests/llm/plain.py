@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import re
 from collections import Counter
 
@@ -98,3 +99,71 @@ def edited(texts: list[str]) -> list[str]:
     following = [*texts[1:], *texts[:1]]
     return [hashlib.sha256((t[: len(t) - len(t) // 3] + after[: len(t) // 3]).encode()).hexdigest()
             for t, after in zip(texts, following)]
+
+
+def ascii_lower(text: str | None) -> str:
+    return re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
+
+
+def equal_texts(rows: list[tuple[int, str | None]]) -> set[tuple]:
+    """(doc_id, keep_id, group_size, kept, digest) of documents with unique ids."""
+    groups: dict[str, list[int]] = {}
+    for doc_id, text in rows:
+        groups.setdefault(ascii_lower(text), []).append(doc_id)
+    return {(i, max(ids), len(ids), i == max(ids), hashlib.sha256(text.encode()).hexdigest())
+            for text, ids in groups.items() for i in ids}
+
+
+def source_differences(rows: list[tuple], least: int, top: int) -> set[tuple]:
+    """(lang, source, part, item, value, rank) from rows (text, lang, source), term by term and pair by pair."""
+    form = re.compile("[^\x00-\x40\x5B-\x60\x7B-\x7F]+")
+    holders: dict[str, Counter] = {}
+    counts: dict[str, dict[str, Counter]] = {}
+    for text, lang, source in rows:
+        found = form.findall(ascii_lower(text))
+        holders.setdefault(lang or "", Counter()).update(set(found))
+        counts.setdefault(lang or "", {}).setdefault(source or "", Counter()).update(found)
+    result = set()
+    for lang, sources in counts.items():
+        kept = [term for term, n in holders[lang].items() if n >= least]
+
+        def shares(count: Counter) -> dict[str, int]:
+            size = sum(count[term] for term in kept)
+            return {term: 1 + 10**9 * (count[term] + 2) // (size + 2 * len(kept)) for term in kept}
+
+        def ranked(part: str, source: str, values: dict[str, int], limit: int | None) -> None:
+            order = sorted(values.items(), key=lambda pair: (-pair[1], pair[0].encode()))
+            result.update((lang, source, part, item, value, rank) for rank, (item, value) in enumerate(order[:limit], 1))
+
+        whole = shares(sum(sources.values(), Counter()))
+        own = {source: shares(count) for source, count in sources.items()}
+        for source, p in own.items():
+            ranked("pair", source, {other: sum((p[t] - q[t]) ** 2 // (p[t] + q[t]) for t in kept)
+                                    for other, q in own.items() if other != source}, None)
+            ranked("term", source, {t: (p[t] - whole[t]) ** 2 // (p[t] + whole[t]) for t in kept
+                                    if sources[source][t] and p[t] > whole[t]}, top)
+    return result
+
+
+def clusters(rows: list[tuple[int, list[float] | None]], count: int, rounds: int, components: int) -> set[tuple]:
+    """(vec_id, cluster, distance, cluster_inertia, inertia, centroid digest) in whole numbers, one vector at a time."""
+    vectors = {i: [math.floor(256 * x) for x in v] for i, v in rows
+               if v is not None and len(v) == components and all(x is not None and math.isfinite(x) for x in v)}
+    centroids = [vectors[i] for i in sorted(vectors, key=lambda i: hashlib.sha256(f"2:{i}".encode()).hexdigest())[:count]]
+
+    def nearest(vector: list[int]) -> tuple[int, int]:
+        return min((sum((a - b) ** 2 for a, b in zip(vector, c)), number) for number, c in enumerate(centroids))
+
+    for _ in range(rounds):
+        members: dict[int, list] = {}
+        for vector in vectors.values():
+            members.setdefault(nearest(vector)[1], []).append(vector)
+        for number, held in members.items():
+            centroids[number] = [sum(column) // len(held) for column in zip(*held)]
+    found = {i: nearest(vector) for i, vector in vectors.items()}
+    inertia = Counter()
+    for distance, number in found.values():
+        inertia[number] += distance
+    return {(i, number, distance, inertia[number], sum(inertia.values()),
+             hashlib.sha256(",".join(map(str, centroids[number])).encode()).hexdigest())
+            for i, (distance, number) in found.items()}
