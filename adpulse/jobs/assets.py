@@ -3,19 +3,17 @@ asset reports."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpulse.functions import labels
-from adpulse.jobs.daily import network_split
+from adpulse.jobs.daily import fitted_curve
 from adpulse.jobs.run import Run, days
 from adpulse.operators import assets as ops
 from adpulse.operators import bids
 from adpulse.operators import cohorts
 from adpulse.plans import assets as reports
-from adpulse.plans import change_history as ch
 from adpulse.plans import compat
 from adpulse.sources import storage
 from adpulse.sources.storage import Warehouse
@@ -154,23 +152,35 @@ def primary_conversions(spark: SparkSession, tables_dir: str, as_of=None) -> Dat
                                        run.current_campaigns())
 
 
-def _asset_report(run: Run, cohort_days: Sequence[int] = cohorts.DEFAULT_COHORT_DAYS) -> DataFrame:
-    stats = cohorts.current_asset_stats(
-        run.landed.raw("asset_stats").filter(F.col("date").between(F.lit(run.start), F.lit(run.end))))
-    # Used twice below (adjustment ratios and campaign cost): staged once.
-    split = network_split(run) if run.stored_split is not None else run.warehouse.cut(network_split(run), "split")
-    columns = cohorts.asset_cohort_columns(_snapshots(run), run.as_of, cohort_days)
+def _window_loads(run: Run) -> DataFrame:
+    """Asset loads of the days in the run window, restated ones included."""
+    return run.landed.raw("asset_stats").filter(F.col("date").between(F.lit(run.start), F.lit(run.end)))
+
+
+def _by_action(run: Run) -> DataFrame:
+    return reports.action_conversions(run.facts("asset_conversion_stats"), run.landed.raw("conversion_actions"))
+
+
+def _asset_report(run: Run, cohort_days: Sequence[int] = cohorts.DEFAULT_COHORT_DAYS,
+                  aliases: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
+    loads = _window_loads(run)
+    columns = cohorts.asset_cohort_columns(cohorts.snapshot_conversion_lags(loads), run.as_of, cohort_days)
     ads = _ads(run).filter(F.col("day") <= F.lit(run.as_of))
-    perf = ch.campaign_daily_performance(split)
-    return reports.asset_performance(stats, split, columns, ops.flatten_ad_assets(ads),
-                                     run.landed.raw("asset_catalog"), run.context(), run.current_campaigns(), perf)
+    cost = bids.campaign_daily_cost(run.facts("ad_group_stats"), run.hierarchy())
+    return reports.asset_performance(
+        cohorts.current_asset_stats(loads), _by_action(run), fitted_curve(run), run.as_of, columns, ops.flatten_ad_assets(ads),
+        run.landed.raw("asset_catalog"), run.context(), run.current_campaigns(), cost, aliases)
 
 
 def asset_performance(spark: SparkSession, tables_dir: str, as_of=None, start=None, end=None,
-                      cohort_days: Sequence[int] = cohorts.DEFAULT_COHORT_DAYS) -> DataFrame:
-    """Asset performance report over the run window, written partitioned by day."""
+                      cohort_days: Sequence[int] = cohorts.DEFAULT_COHORT_DAYS,
+                      aliases: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
+    """Asset performance report over the run window, written partitioned by day.
+
+    ``aliases`` name custom columns: alias -> conversion action names summed under it.
+    """
     run = Run.open(spark, tables_dir, as_of, start, end)
-    return run.warehouse.write(_asset_report(run, cohort_days), "asset_performance", partition_by="day")
+    return run.warehouse.write(_asset_report(run, cohort_days, aliases), "asset_performance", partition_by="day")
 
 
 def compat_assets(spark: SparkSession, tables_dir: str, as_of=None, start=None, end=None) -> DataFrame:
@@ -181,24 +191,21 @@ def compat_assets(spark: SparkSession, tables_dir: str, as_of=None, start=None,
     return compat.compat_assets(_asset_report(run), sizes)
 
 
-def _conversion_split(run: Run) -> tuple[DataFrame, DataFrame]:
-    """Current asset loads over the window, and their conversion split."""
-    stats = cohorts.current_asset_stats(
-        run.landed.raw("asset_stats").filter(F.col("date").between(F.lit(run.start), F.lit(run.end))))
-    return stats, reports.asset_conversion_split(stats, run.landed.raw("asset_catalog"))
+def _conversion_split(run: Run) -> DataFrame:
+    ads = _ads(run).filter(F.col("day") <= F.lit(run.as_of))
+    return reports.asset_conversion_split(_by_action(run), ops.flatten_ad_assets(ads), run.landed.raw("asset_catalog"),
+                                          run.context())
 
 
 def asset_conversion_split(spark: SparkSession, tables_dir: str, as_of=None, start=None, end=None) -> DataFrame:
-    run = Run.open(spark, tables_dir, as_of, start, end)
-    return _conversion_split(run)[1]
+    """Conversions and values of each asset by conversion action over the run window."""
+    return _conversion_split(Run.open(spark, tables_dir, as_of, start, end))
 
 
 def compat_asset_conversions(spark: SparkSession, tables_dir: str, as_of=None, start=None, end=None) -> DataFrame:
     run = Run.open(spark, tables_dir, as_of, start, end)
-    stats, split = _conversion_split(run)
-    costs = stats.select(F.col("date").alias("day"), "ad_group_id", "asset_id", "field_type",
-                         labels.network_label("network").alias("network"), "cost")
-    return compat.compat_asset_conversions(costs, split, run.context())
+    rows = reports.conversions_beside_costs(cohorts.current_asset_stats(_window_loads(run)), _by_action(run))
+    return compat.compat_asset_conversions(rows, run.landed.raw("asset_catalog"), run.context())
 
 
 def _trailing(run: Run) -> DataFrame:

@@ -125,10 +125,17 @@ def backfill_rows(run: Run) -> DataFrame:
         "campaign_id", "day", *bids.FIELDS)
 
 
+def restored_bids(run: Run) -> DataFrame:
+    """`backfill_rows`, worked out once per run."""
+    if run.stored_backfill is None:
+        run.stored_backfill = run.warehouse.cut(backfill_rows(run), "restored_bids")
+    return run.stored_backfill
+
+
 def restore_missing_days(run: Run) -> DataFrame:
     """Append rebuilt rows for days that neither the landed snapshots nor the stored series hold; returns them."""
     series = run.warehouse.series_path("bid_budgets")
-    rows = storage.absent_days(backfill_rows(run), series, "day")
+    rows = storage.absent_days(restored_bids(run), series, "day")
     rows = run.warehouse.cut(rows, "bid_budget_backfill")
     storage.append_load(rows, series, "day")
     return rows
@@ -143,9 +150,9 @@ def bid_budget_backfill(spark: SparkSession, tables_dir: str, as_of=None, histor
 
 
 def day_snapshots(run: Run) -> DataFrame:
-    """One landed bid and budget row per campaign and snapshot day."""
+    """One bid and budget row per campaign and day: the landed snapshot, or the rebuilt row of a missing day."""
     landed = run.landed.raw("campaign_snapshots").select("campaign_id", "day", *bids.FIELDS)
-    return landed.dropDuplicates(["campaign_id", "day"])
+    return landed.dropDuplicates(["campaign_id", "day"]).unionByName(restored_bids(run))
 
 
 def snapshot_current_state(spark: SparkSession, tables_dir: str, as_of=None, history_root: str | None = None) -> DataFrame:
@@ -187,8 +194,7 @@ def change_history(spark: SparkSession, tables_dir: str, as_of=None, start=None,
                    history_root: str | None = None) -> DataFrame:
     """Change history, written as a report table.
 
-    Missing days of the bid and budget series are restored first. The report
-    itself shows only budgets and bids that were seen on the day.
+    Missing days of the bid and budget series are restored first, and shown.
     """
     run = Run.open(spark, tables_dir, as_of, start, end, warehouse=Warehouse(spark, history_root))
     restore_missing_days(run)
@@ -223,15 +229,24 @@ def change_history_with_postbacks(spark: SparkSession, tables_dir: str, as_of=No
     return stored.select(*ch.COLUMNS, "skan_postbacks")
 
 
+def campaign_context(run: Run) -> DataFrame:
+    """One row per campaign: account with link id, settings and targeting (`All` where it has none)."""
+    campaigns = dims.with_account_links(dims.campaign_hierarchy(run.landed.raw("ad_group_mapping")),
+                                        run.landed.raw("account_links"))
+    settings = run.settings().select("campaign_id", "campaign_sub_type", "app_id", "app_store", "bidding_strategy",
+                                     "start_date", "target_conversions", "n_of_target_conversions")
+    return (campaigns.join(settings, "campaign_id", "left").join(run.geo_language(), "campaign_id", "left")
+            .fillna("All", ["geos", "languages"]))
+
+
+def change_history_report(spark: SparkSession, tables_dir: str, as_of=None, start=None, end=None) -> DataFrame:
+    """The published change history: all of it in currency units, with campaign context; replaces the published table."""
+    run = Run.open(spark, tables_dir, as_of, start, end)
+    report = ch.change_history_report(extended_history(run), campaign_context(run))
+    return run.warehouse.write(report, "change_history_report", partition_by="day")
+
+
 def compat_change_history(spark: SparkSession, tables_dir: str, as_of=None, start=None, end=None) -> DataFrame:
     """Change history with asset changes and postbacks, context and older names."""
     run = Run.open(spark, tables_dir, as_of, start, end)
-    settings = run.settings().select("campaign_id", "campaign_sub_type", "app_id", "app_store", "bidding_strategy",
-                                     "start_date", "target_conversions", "n_of_target_conversions")
-    campaigns = dims.campaign_hierarchy(run.landed.raw("ad_group_mapping"))
-    ctx = (campaigns.join(settings, "campaign_id", "left")
-           .join(run.geo_language(), "campaign_id", "left"))
-    rows = (extended_history(run).join(ctx, "campaign_id", "left")
-            .withColumn("geos", F.coalesce("geos", F.lit("All")))
-            .withColumn("languages", F.coalesce("languages", F.lit("All"))))
-    return compat.compat_change_history(rows)
+    return compat.compat_change_history(extended_history(run).join(campaign_context(run), "campaign_id", "left"))

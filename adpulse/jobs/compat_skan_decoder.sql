@@ -27,10 +27,37 @@ decoder AS (
     sum(CASE WHEN skan_conversion_value = 0 THEN skan_postbacks ELSE 0 END) AS sum_zero_values,
     sum(CASE WHEN skan_conversion_value <> 0 THEN skan_postbacks ELSE 0 END) AS skan_values_wo_null_zero,
     sum(CASE WHEN bidding_strategy = 'OPTIMIZE_INSTALLS_TARGET_INSTALL_COST' THEN skan_postbacks ELSE 0 END) AS tcpi_skan_postbacks,
+    sum(CASE WHEN bidding_strategy = 'OPTIMIZE_INSTALLS_TARGET_INSTALL_COST'
+              AND skan_conversion_value IS NULL THEN skan_postbacks ELSE 0 END) AS tcpi_sum_null_values,
+    sum(CASE WHEN bidding_strategy = 'OPTIMIZE_INSTALLS_TARGET_INSTALL_COST'
+              AND skan_conversion_value = 0 THEN skan_postbacks ELSE 0 END) AS tcpi_sum_zero_values,
+    sum(CASE WHEN bidding_strategy = 'OPTIMIZE_INSTALLS_TARGET_INSTALL_COST'
+              AND skan_conversion_value <> 0 THEN skan_postbacks ELSE 0 END) AS tcpi_skan_values_wo_null_zero,
     sum(CASE WHEN bidding_strategy = 'OPTIMIZE_IN_APP_CONVERSIONS_TARGET_INSTALL_COST' THEN skan_postbacks ELSE 0 END) AS tcpi_advanced_skan_postbacks,
+    sum(CASE WHEN bidding_strategy = 'OPTIMIZE_IN_APP_CONVERSIONS_TARGET_INSTALL_COST'
+              AND skan_conversion_value IS NULL THEN skan_postbacks ELSE 0 END) AS tcpi_advanced_sum_null_values,
+    sum(CASE WHEN bidding_strategy = 'OPTIMIZE_IN_APP_CONVERSIONS_TARGET_INSTALL_COST'
+              AND skan_conversion_value = 0 THEN skan_postbacks ELSE 0 END) AS tcpi_advanced_sum_zero_values,
+    sum(CASE WHEN bidding_strategy = 'OPTIMIZE_IN_APP_CONVERSIONS_TARGET_INSTALL_COST'
+              AND skan_conversion_value <> 0 THEN skan_postbacks ELSE 0 END) AS tcpi_advanced_skan_values_wo_null_zero,
     sum(CASE WHEN bidding_strategy IN ('OPTIMIZE_IN_APP_CONVERSIONS_TARGET_CONVERSION_COST',
                                         'OPTIMIZE_INSTALLS_WITHOUT_TARGET_INSTALL_COST') THEN skan_postbacks ELSE 0 END) AS tcpa_skan_postbacks,
-    sum(CASE WHEN bidding_strategy = 'OPTIMIZE_RETURN_ON_ADVERTISING_SPEND' THEN skan_postbacks ELSE 0 END) AS troas_skan_postbacks
+    sum(CASE WHEN bidding_strategy IN ('OPTIMIZE_IN_APP_CONVERSIONS_TARGET_CONVERSION_COST',
+                                        'OPTIMIZE_INSTALLS_WITHOUT_TARGET_INSTALL_COST')
+              AND skan_conversion_value IS NULL THEN skan_postbacks ELSE 0 END) AS tcpa_sum_null_values,
+    sum(CASE WHEN bidding_strategy IN ('OPTIMIZE_IN_APP_CONVERSIONS_TARGET_CONVERSION_COST',
+                                        'OPTIMIZE_INSTALLS_WITHOUT_TARGET_INSTALL_COST')
+              AND skan_conversion_value = 0 THEN skan_postbacks ELSE 0 END) AS tcpa_sum_zero_values,
+    sum(CASE WHEN bidding_strategy IN ('OPTIMIZE_IN_APP_CONVERSIONS_TARGET_CONVERSION_COST',
+                                        'OPTIMIZE_INSTALLS_WITHOUT_TARGET_INSTALL_COST')
+              AND skan_conversion_value <> 0 THEN skan_postbacks ELSE 0 END) AS tcpa_skan_values_wo_null_zero,
+    sum(CASE WHEN bidding_strategy = 'OPTIMIZE_RETURN_ON_ADVERTISING_SPEND' THEN skan_postbacks ELSE 0 END) AS troas_skan_postbacks,
+    sum(CASE WHEN bidding_strategy = 'OPTIMIZE_RETURN_ON_ADVERTISING_SPEND'
+              AND skan_conversion_value IS NULL THEN skan_postbacks ELSE 0 END) AS troas_sum_null_values,
+    sum(CASE WHEN bidding_strategy = 'OPTIMIZE_RETURN_ON_ADVERTISING_SPEND'
+              AND skan_conversion_value = 0 THEN skan_postbacks ELSE 0 END) AS troas_sum_zero_values,
+    sum(CASE WHEN bidding_strategy = 'OPTIMIZE_RETURN_ON_ADVERTISING_SPEND'
+              AND skan_conversion_value <> 0 THEN skan_postbacks ELSE 0 END) AS troas_skan_values_wo_null_zero
   FROM decoded GROUP BY ALL
 )
 SELECT d.*, l.app_id AS "AppId" FROM decoder d LEFT JOIN latest l USING (campaign_id)

@@ -116,6 +116,12 @@ def network_split_report(spark: SparkSession, tables_dir: str, as_of=None, start
     return ns.network_split_report(network_split(run, aliases), run.context())
 
 
+def app_store_insights(spark: SparkSession, tables_dir: str, as_of=None, start=None, end=None) -> DataFrame:
+    """Traffic, results and their cost per app, store, currency and day."""
+    run = Run.open(spark, tables_dir, as_of, start, end)
+    return ns.app_store_insights(network_split(run), run.hierarchy(), run.current_campaigns())
+
+
 def compat_network_split(spark: SparkSession, tables_dir: str, as_of=None, start=None, end=None) -> DataFrame:
     """The network split with campaign context, labels and the older column names."""
     from adpulse.plans import compat

@@ -138,7 +138,7 @@ def _reports(run: Run) -> dict[str, Callable[[], DataFrame]]:
     return {
         "change_history": lambda: campaigns.extended_history(run),
         "asset_performance": lambda: assets._asset_report(run),
-        "asset_conversion_split": lambda: assets._conversion_split(run)[1],
+        "asset_conversion_split": lambda: assets._conversion_split(run),
         "performance_grouping": lambda: asset_ops.performance_grouping(
             asset_ops.flatten_ad_assets(assets._ads(run))),
         "approval_statuses": lambda: asset_ops.approval_statuses(assets._ads(run), run.landed.raw("asset_catalog")),
@@ -178,7 +178,7 @@ def daily_reporting_run(spark: SparkSession, tables_dir: str, as_of=None, histor
     today = snapshots.snapshot_bid_budgets(run.current_campaigns(), run.as_of)
     bid_series = wh.series_path("bid_budgets")
     storage.write_snapshot(today, bid_series, "day", if_exists="replace")
-    storage.write_snapshot(wh.cut(campaigns.backfill_rows(run), "bid_budget_backfill"), bid_series, "day",
+    storage.write_snapshot(campaigns.restored_bids(run), bid_series, "day",
                            if_exists="skip")
     written["bid_budgets"] = (storage.read_snapshots(spark, bid_series, schema=today.schema), "day")
 

@@ -37,6 +37,7 @@ class Run:
         self._warehouse = warehouse
         self.stored_curve: DataFrame | None = None
         self.stored_split: DataFrame | None = None
+        self.stored_backfill: DataFrame | None = None
         # A run that builds many reports stages its shared dimensions once
         # (written under the warehouse) instead of recomputing them per report.
         self.stage_dimensions = False
@@ -109,4 +110,4 @@ class Run:
 
     def context(self) -> DataFrame:
         return self._dimension("context", lambda: dims.campaign_context(
-            self.hierarchy(), self.settings(), self.geo_language()))
+            dims.with_account_links(self.hierarchy(), self.landed.raw("account_links")), self.settings(), self.geo_language()))

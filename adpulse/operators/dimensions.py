@@ -44,10 +44,19 @@ def entity_hierarchy(mapping: DataFrame) -> DataFrame:
 
 
 def campaign_hierarchy(mapping: DataFrame) -> DataFrame:
-    """One row per campaign with its account (from the ad-group hierarchy)."""
-    cols = ["campaign_id", "campaign_name", "campaign_status", "campaign_start_date",
-            "account_id", "account_name", "currency"]
-    return one_row_per_key(mapping.select(*cols).filter(F.col("campaign_id").isNotNull()), ["campaign_id"])
+    """One row per campaign with its account (from the ad-group hierarchy).
+
+    Where ad groups of a campaign state different values, the smallest one counts;
+    a value that only some of them state is kept.
+    """
+    cols = ["campaign_name", "campaign_status", "campaign_start_date", "account_id", "account_name", "currency"]
+    return (mapping.filter(F.col("campaign_id").isNotNull()).groupBy("campaign_id")
+            .agg(*[F.min(c).alias(c) for c in cols]))
+
+
+def with_account_links(hierarchy: DataFrame, links: DataFrame) -> DataFrame:
+    """The hierarchy with `ocid`, the id by which URLs name the account; NULL for accounts without one."""
+    return hierarchy.join(one_row_per_key(links, ["account_id"]), "account_id", "left")
 
 
 def latest_campaign_state(snapshots: DataFrame, as_of: _dt.date | None = None) -> DataFrame:
@@ -155,8 +164,8 @@ CONTEXT_COLUMNS = [
     "ad_group_name", "ad_group_status", "app_id", "app_store", "bidding_strategy", "target_conversions",
     "geos", "languages", "firebase_bidding_status",
 ]
-# Context of the published reports: the above plus the campaign's sub type.
-REPORT_CONTEXT_COLUMNS = CONTEXT_COLUMNS[:6] + ["campaign_sub_type"] + CONTEXT_COLUMNS[6:]
+# Context of the published reports: the above plus the account's link id and the campaign's sub type.
+REPORT_CONTEXT_COLUMNS = [*CONTEXT_COLUMNS[:2], "ocid", *CONTEXT_COLUMNS[2:6], "campaign_sub_type", *CONTEXT_COLUMNS[6:]]
 
 
 def enrich_campaign_context(fact: DataFrame, context: DataFrame) -> DataFrame:
@@ -167,7 +176,7 @@ def enrich_campaign_context(fact: DataFrame, context: DataFrame) -> DataFrame:
     totals are unchanged.
     """
     ctx = context.select(
-        "ad_group_id", "account_id", "account_name", "currency", "campaign_id", "campaign_name",
+        "ad_group_id", "account_id", "account_name", "ocid", "currency", "campaign_id", "campaign_name",
         "campaign_status", "campaign_sub_type", "ad_group_name", "ad_group_status", "app_id", "app_store",
         "bidding_strategy", "target_conversions", "geos", "languages",
     )

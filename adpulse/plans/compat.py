@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adpulse.functions import labels, scalars
+from adpulse.operators.assets import describe_assets
 from adpulse.operators.dimensions import enrich_campaign_context
 
 # Columns that the older views expose as empty strings or constants.
@@ -32,7 +33,7 @@ def english(languages: Column) -> Column:
 
 def _campaign_columns(df: DataFrame) -> list[Column]:
     return [
-        F.col("account_name").alias("AccountName"), "account_id",
+        F.col("account_name").alias("AccountName"), F.col("ocid").alias("CID"), "account_id",
         F.col("currency").alias("Currency"),
         F.col("campaign_sub_type").alias("CampaignSubType") if "campaign_sub_type" in df.columns
         else F.lit(None).cast("string").alias("CampaignSubType"),
@@ -146,33 +147,27 @@ def fold_category(c: Column) -> Column:
     return F.coalesce(labels.lookup(c, FOLDED_CATEGORIES), F.lit("Other"))
 
 
-def compat_asset_conversions(asset_costs: DataFrame, split: DataFrame, context: DataFrame) -> DataFrame:
-    """Conversions per asset and folded category beside the asset's cost, with campaign context.
+def compat_asset_conversions(rows: DataFrame, catalog: DataFrame, context: DataFrame) -> DataFrame:
+    """Conversions per asset, action and folded category beside the asset's cost, with campaign context.
 
-    Inner join of the asset's daily cost with its conversion rows; ``MIN``
-    collapses repeated rows per key.
+    ``rows`` are those of ``plans.assets.conversions_beside_costs``. An action
+    without a category counts as Other; an asset without conversions has none.
     """
-    keys = ["day", "ad_group_id", "asset_id", "field_type", "network"]
-    cost = asset_costs.groupBy(*keys).agg(F.sum("cost").alias("cost"))
-    rows = split.withColumn("conversion_category", fold_category(F.col("conversion_category")))
-    joined = cost.join(rows, keys)
-    summed = joined.groupBy(*keys, "asset", "asset_type", "conversion_category").agg(
-        F.min("cost").alias("cost"), F.sum("all_conversions").alias("all_conversions"),
-        F.sum("conversions_value").alias("conversions_value"),
-        F.sum("view_through_conversions").alias("view_through_conversions"))
-    named = enrich_campaign_context(summed, context)
+    named = enrich_campaign_context(describe_assets(rows, catalog), context)
+    category = F.when(F.col("conversion_id").isNotNull(), fold_category(F.col("conversion_category")))
     return named.select(
-        F.col("day").alias("Day"), *_campaign_columns(named), F.col("ad_group_name").alias("AdGroupName"),
+        F.col("date").alias("Day"), *_campaign_columns(named), F.col("ad_group_name").alias("AdGroupName"),
         F.col("ad_group_id").cast("string").alias("AdGroupId"),
         F.col("asset_id").alias("FeedDataOriginal"), F.col("asset").alias("FeedData"),
-        labels.field_type_label("field_type").alias("AssetType"), "network", "conversion_category",
-        "cost", "all_conversions", "conversions_value", "view_through_conversions")
+        labels.field_type_label("field_type").alias("AssetType"), labels.network_label("network").alias("network"),
+        "conversion_name", category.alias("conversion_category"), "cost", "all_conversions", "conversions_value",
+        "all_conversions_value", "view_through_conversions")
 
 
 def compat_hygiene(report: DataFrame) -> DataFrame:
     """Creative excellence under the older names."""
     return report.select(
-        F.col("account_id"), F.col("account_name").alias("AccountName"),
+        F.col("account_id"), F.col("ocid").alias("CID"), F.col("account_name").alias("AccountName"),
         F.col("campaign_id").alias("CampaignID"), F.col("campaign_name").alias("CampaignName"),
         labels.status_label("campaign_status").alias("CampaignStatus"),
         F.col("ad_group_id").alias("AdGroupId"), F.col("ad_group_name").alias("AdGroup"),

@@ -66,6 +66,12 @@ ASSET_STATS = _schema(
     ("installs", D), ("inapps", D), ("view_through_conversions", L), ("conversions_value", D),
 )
 
+ASSET_CONVERSION_STATS = _schema(
+    ("date", DT), ("network", S), ("ad_group_id", L), ("asset_id", L), ("field_type", S), ("conversion_id", S),
+    ("conversions", D), ("all_conversions", D), ("conversions_value", D), ("all_conversions_value", D),
+    ("view_through_conversions", L),
+)
+
 ASSET_CATALOG = _schema(
     ("asset_id", L), ("asset_type", S), ("asset_name", S), ("text", S), ("width", L), ("height", L),
     ("url", S), ("orientation", S), ("mime_type", S), ("youtube_video_id", S),
@@ -106,6 +112,8 @@ CONVERSION_ACTIONS = _schema(
     ("view_through_lookback_days", L), ("event_name", S), ("provider_name", S),
 )
 
+ACCOUNT_LINKS = _schema(("account_id", L), ("ocid", L))
+
 TABLES: dict[str, StructType] = {
     "ad_group_mapping": AD_GROUP_MAPPING,
     "campaign_snapshots": CAMPAIGN_SNAPSHOTS,
@@ -113,12 +121,14 @@ TABLES: dict[str, StructType] = {
     "ad_group_stats": AD_GROUP_STATS,
     "conversion_lag_stats": CONVERSION_LAG_STATS,
     "asset_stats": ASSET_STATS,
+    "asset_conversion_stats": ASSET_CONVERSION_STATS,
     "asset_catalog": ASSET_CATALOG,
     "ad_snapshots": AD_SNAPSHOTS,
     "skan_postbacks": SKAN_POSTBACKS,
     "skan_schema": SKAN_SCHEMA,
     "geo_target_constant": GEO_TARGET_CONSTANT,
     "conversion_actions": CONVERSION_ACTIONS,
+    "account_links": ACCOUNT_LINKS,
 }
 
 # Output schema of the stored lag curve and of the cohort snapshot series.

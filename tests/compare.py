@@ -12,7 +12,7 @@ import duckdb
 TABLES = [
     "ad_group_mapping", "campaign_snapshots", "bid_changes", "ad_group_stats", "conversion_lag_stats",
     "asset_stats", "asset_catalog", "ad_snapshots", "skan_postbacks", "skan_schema",
-    "geo_target_constant", "conversion_actions",
+    "geo_target_constant", "conversion_actions", "asset_conversion_stats", "account_links",
 ]
 
 
