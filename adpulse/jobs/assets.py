@@ -12,10 +12,11 @@ from adpulse.jobs.daily import fitted_curve
 from adpulse.jobs.run import Run, days
 from adpulse.operators import assets as ops
 from adpulse.operators import bids
-from adpulse.operators import cohorts
+from adpulse.operators import cohorts, snapshots
 from adpulse.plans import assets as reports
 from adpulse.plans import compat
-from adpulse.sources import storage
+from adpulse.sources import series
+from adpulse.sources.dated import DatedTables
 from adpulse.sources.storage import Warehouse
 
 TRAILING_DAYS = 7
@@ -58,6 +59,26 @@ def asset_description(spark: SparkSession, tables_dir: str, as_of=None) -> DataF
     return ops.describe_assets(placements, run.landed.raw("asset_catalog"))
 
 
+CREATIVE_SERIES = ("asset_structure", "performance_labels", "asset_approvals", "ad_approvals")
+
+
+def snapshot_creative_state(spark: SparkSession, tables_dir: str, as_of=None, history_root: str | None = None) -> DataFrame:
+    """Store the creative state of the run day in four series, and return each ad's asset lists.
+
+    The newest snapshot day is read once. All four series are published together,
+    so a run that breaks off leaves every one of them as it was. A rerun replaces the
+    day in each; other days stay.
+    """
+    run = Run.open(spark, tables_dir, as_of, warehouse=Warehouse(spark, history_root))
+    ads = run.warehouse.cut(snapshots.newest_ads(run.landed.raw("ad_snapshots"), run.as_of), "newest_ads")
+    store = DatedTables(spark, run.warehouse.series_path("creative_state"))
+    store.publish(dict(zip(CREATIVE_SERIES, (
+        snapshots.snapshot_asset_structure(ads, run.as_of), snapshots.snapshot_performance_labels(ads, run.as_of),
+        snapshots.snapshot_asset_approvals(ads, run.as_of),
+        snapshots.snapshot_ad_approvals(ads, run.hierarchy(), run.as_of)))), "day", run.as_of, run.as_of, run.as_of)
+    return store.read("asset_structure", "day", run.as_of, run.as_of)
+
+
 def performance_grouping_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Placements per snapshot day, ad group and performance label, written as a table."""
     run = Run.open(spark, tables_dir)
@@ -107,10 +128,8 @@ def store_conversion_lags(run: Run) -> DataFrame:
     """
     rows = _snapshots(run)
     path = run.warehouse.series_path("conversion_lags")
-    recent = F.col("snapshot_day") >= F.lit(run.as_of - days(cohorts.REPAIR_DAYS))
-    storage.write_snapshot(rows.filter(~recent), path, "snapshot_day", if_exists="skip")
-    storage.write_snapshot(rows.filter(recent), path, "snapshot_day", if_exists="replace")
-    return storage.read_snapshots(spark=run.spark, path=path, day="snapshot_day", schema=rows.schema)
+    series.write_snapshot(rows, path, "snapshot_day", if_exists="skip", replace_since=run.as_of - days(cohorts.REPAIR_DAYS))
+    return series.read_snapshots(spark=run.spark, path=path, day="snapshot_day", schema=rows.schema)
 
 
 def snapshot_conversion_lags(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -122,9 +141,9 @@ def cohort_snapshot_repair(spark: SparkSession, tables_dir: str, as_of=None, loo
                            history_root: str | None = None) -> DataFrame:
     """Restored cohort snapshot days, appended to the snapshot series only where absent."""
     run = Run.open(spark, tables_dir, as_of, warehouse=Warehouse(spark, history_root))
-    series = store_conversion_lags(run)
-    restored = run.warehouse.cut(cohorts.cohort_snapshot_repair(series, run.as_of, lookback), "restored_lags")
-    storage.write_snapshot(restored, run.warehouse.series_path("conversion_lags"), "snapshot_day", if_exists="skip")
+    lags = store_conversion_lags(run)
+    restored = run.warehouse.cut(cohorts.cohort_snapshot_repair(lags, run.as_of, lookback), "restored_lags")
+    series.write_snapshot(restored, run.warehouse.series_path("conversion_lags"), "snapshot_day", if_exists="skip")
     return restored
 
 

@@ -16,7 +16,7 @@ from adpulse.operators import snapshots
 from adpulse.operators.assets import asset_changes as asset_change_counts
 from adpulse.plans import change_history as ch
 from adpulse.plans import compat
-from adpulse.sources import storage
+from adpulse.sources import series
 from adpulse.sources.storage import Warehouse
 
 # Days before the run day examined for missing bid and budget snapshots.
@@ -134,10 +134,10 @@ def restored_bids(run: Run) -> DataFrame:
 
 def restore_missing_days(run: Run) -> DataFrame:
     """Append rebuilt rows for days that neither the landed snapshots nor the stored series hold; returns them."""
-    series = run.warehouse.series_path("bid_budgets")
-    rows = storage.absent_days(restored_bids(run), series, "day")
+    path = run.warehouse.series_path("bid_budgets")
+    rows = series.absent_days(restored_bids(run), path, "day")
     rows = run.warehouse.cut(rows, "bid_budget_backfill")
-    storage.append_load(rows, series, "day")
+    series.write_snapshot(rows, path, "day")
     return rows
 
 
@@ -160,8 +160,8 @@ def snapshot_current_state(spark: SparkSession, tables_dir: str, as_of=None, his
     run = Run.open(spark, tables_dir, as_of, warehouse=Warehouse(spark, history_root))
     rows = snapshots.snapshot_bid_budgets(run.current_campaigns(), run.as_of)
     path = run.warehouse.series_path("bid_budgets")
-    storage.write_snapshot(rows, path, "day", if_exists="replace")
-    return storage.read_snapshots(spark, path, run.as_of, run.as_of, schema=rows.schema).select(*rows.columns)
+    series.write_snapshot(rows, path, "day", if_exists="replace")
+    return series.read_snapshots(spark, path, run.as_of, run.as_of, schema=rows.schema).select(*rows.columns)
 
 
 def dramatic_changes(spark: SparkSession, tables_dir: str, as_of=None, threshold: float = 0.2) -> DataFrame:

@@ -92,8 +92,8 @@ def network_split(run: Run, aliases: Mapping[str, Sequence[str]] | None = None,
 def restated(run: Run, report: DataFrame, name: str) -> DataFrame:
     """Restate the run window in the report's history under the warehouse root; returns the window as stored."""
     history = ReportHistory(run.spark, run.warehouse.series_path(f"history/{name}"), report.schema)
-    stored = history.restate(report, run.start, run.end, run.start, run.as_of)
-    return stored.filter(F.col("date").between(F.lit(run.start), F.lit(run.end))).select(*report.columns)
+    history.restate(report, run.start, run.end, run.start, run.as_of)
+    return history.read(run.start, run.end).select(*report.columns)
 
 
 def ad_group_network_split(spark: SparkSession, tables_dir: str, as_of=None, start=None, end=None,

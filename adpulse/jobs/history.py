@@ -18,6 +18,7 @@ from adpulse.jobs.daily import fitted_curve, network_split
 from adpulse.jobs.run import WINDOW_DAYS, Run, days
 from adpulse.operators import incremental
 from adpulse.operators.incremental import ReportHistory
+from adpulse.sources.dated import DatedTables
 from adpulse.sources.landed import Landed, resolve_day
 from adpulse.sources.storage import Warehouse
 
@@ -74,10 +75,7 @@ def restate_window(spark: SparkSession, tables_dir: str, history_root: str, as_o
 
 def stored_history(spark: SparkSession, history_root: str) -> DataFrame:
     """The stored network split history under ``history_root`` (each day from its latest load)."""
-    from adpulse.plans.network_split import COLUMNS
-    probe = spark.read.parquet(f"{history_root}/history/{REPORT}")
-    schema = probe.select(*COLUMNS).schema
-    return ReportHistory(spark, f"{history_root}/history/{REPORT}", schema).read()
+    return DatedTables(spark, f"{history_root}/history/{REPORT}").read("report", "date")
 
 
 def recover_missed_runs(spark: SparkSession, tables_dir: str, history_root: str, as_of=None) -> DataFrame:
@@ -169,7 +167,7 @@ def daily_reporting_run(spark: SparkSession, tables_dir: str, as_of=None, histor
     """
     from adpulse.jobs import assets, campaigns
     from adpulse.operators import cohorts, snapshots
-    from adpulse.sources import storage
+    from adpulse.sources import series
     run = Run.open(spark, tables_dir, as_of, warehouse=Warehouse(spark, history_root))
     run.stage_dimensions = True
     wh = run.warehouse
@@ -177,16 +175,16 @@ def daily_reporting_run(spark: SparkSession, tables_dir: str, as_of=None, histor
 
     today = snapshots.snapshot_bid_budgets(run.current_campaigns(), run.as_of)
     bid_series = wh.series_path("bid_budgets")
-    storage.write_snapshot(today, bid_series, "day", if_exists="replace")
-    storage.write_snapshot(campaigns.restored_bids(run), bid_series, "day",
+    series.write_snapshot(today, bid_series, "day", if_exists="replace")
+    series.write_snapshot(campaigns.restored_bids(run), bid_series, "day",
                            if_exists="skip")
-    written["bid_budgets"] = (storage.read_snapshots(spark, bid_series, schema=today.schema), "day")
+    written["bid_budgets"] = (series.read_snapshots(spark, bid_series, schema=today.schema), "day")
 
     lags = assets.store_conversion_lags(run)
     lag_series = wh.series_path("conversion_lags")
-    storage.write_snapshot(wh.cut(cohorts.cohort_snapshot_repair(lags, run.as_of), "restored_lags"), lag_series,
+    series.write_snapshot(wh.cut(cohorts.cohort_snapshot_repair(lags, run.as_of), "restored_lags"), lag_series,
                            "snapshot_day", if_exists="skip")
-    written["conversion_lags"] = (storage.read_snapshots(spark, lag_series, day="snapshot_day", schema=lags.schema),
+    written["conversion_lags"] = (series.read_snapshots(spark, lag_series, day="snapshot_day", schema=lags.schema),
                                   "snapshot_day")
 
     split = wh.write(network_split(run), REPORT, partition_by="date")

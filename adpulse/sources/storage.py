@@ -7,10 +7,7 @@ wrote.**
   folder of the run: ``<root>/runs/<run id>/<name>``. Replacing one inside the
   same run is allowed; no other run writes there.
 * *Series* that live across runs (report histories, snapshot series, streamed
-  tables) are append-only. Every write carries a ``load_id`` (ordered by write
-  time, unique per writer); readers keep, per day, the rows of the newest load.
-  A rerun therefore replaces a day for every reader without deleting older
-  files.
+  tables) only grow; ``sources.dated`` and ``sources.series`` store them.
 
 ``root`` defaults to a fresh folder inside the cluster's shared checkpoint
 directory (``spark.checkpoint.dir``), so executors on any node read what another
@@ -120,40 +117,10 @@ def append_rows(df: DataFrame, path: str, partition_by: str | None = None) -> No
     writer.parquet(path)
 
 
-def append_load(df: DataFrame, path: str, partition_by: str, load_id: str | None = None) -> str:
-    """Append ``df`` to a series as one new load; returns its load id."""
-    load = load_id or new_load_id()
-    append_rows(df.withColumn(LOAD_ID, F.lit(load)), path, partition_by)
-    return load
-
-
-def newest_per_day(df: DataFrame, day: str) -> DataFrame:
-    """Rows of the newest load of each day; the per-day side has one row per day."""
-    newest = df.groupBy(day).agg(F.max(LOAD_ID).alias(LOAD_ID))
-    return df.join(F.broadcast(newest), [day, LOAD_ID], "left_semi")
-
-
 def with_load_id(schema: StructType) -> StructType:
     return StructType(list(schema.fields) + [StructField(LOAD_ID, StringType())])
 
 
-def read_snapshots(spark: SparkSession, path: str, start=None, end=None, day: str = "day",
-                   schema: StructType | None = None) -> DataFrame:
-    """A day-partitioned series as one table, each day from its newest load.
-
-    The day filter prunes partitions before the newest load is chosen.
-    """
-    reader = spark.read.schema(with_load_id(schema)) if schema is not None else spark.read
-    df = reader.parquet(path)
-    if start is not None:
-        df = df.filter(F.col(day) >= F.lit(start))
-    if end is not None:
-        df = df.filter(F.col(day) <= F.lit(end))
-    if LOAD_ID in df.columns:
-        df = newest_per_day(df, day).drop(LOAD_ID)
-    return df.select(*schema.fieldNames()) if schema is not None else df
-
-
 def read_if_present(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame | None:
     """The Parquet table at ``path``; None when there is no such path. Any other failure is raised."""
     try:
@@ -162,29 +129,3 @@ def read_if_present(spark: SparkSession, path: str, schema: StructType | str | N
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return None
-
-
-def absent_days(df: DataFrame, path: str, day: str = "day") -> DataFrame:
-    """Rows of days that the series at ``path`` does not hold yet.
-
-    The held days are materialised, so the series can be appended to next.
-    """
-    series = read_if_present(df.sparkSession, path, f"{LOAD_ID} string, {day} date")
-    if series is None:
-        return df
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.join(F.broadcast(series.select(day).distinct().checkpoint(eager=True)), day, "left_anti").select(df.columns)
-
-
-def write_snapshot(df: DataFrame, path: str, day: str = "day", if_exists: str = "replace") -> None:
-    """Store dated rows in a day-partitioned series.
-
-    ``replace``: the rows become the newest load of their days, so a rerun
-    replaces them for every reader. ``skip``: only days the series does not
-    hold yet are written (a backfill never touches existing days).
-    """
-    if if_exists not in ("replace", "skip"):
-        raise ValueError(f"if_exists must be 'replace' or 'skip', not {if_exists!r}")
-    if if_exists == "skip":
-        df = absent_days(df, path, day)
-    append_load(df, path, day)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from adpulse import schemas
 from adpulse.operators import cohorts
-from adpulse.sources import storage
+from adpulse.sources import series, storage
 
 
 class DayTable:
@@ -37,15 +37,13 @@ class DayTable:
         self.day = day_column
 
     def read(self) -> DataFrame:
-        if storage.read_if_present(self.spark, self.path, self.schema) is None:
-            return self.spark.createDataFrame([], self.schema)
-        return storage.read_snapshots(self.spark, self.path, day=self.day, schema=self.schema)
+        return series.read_snapshots(self.spark, self.path, day=self.day, schema=self.schema)
 
     def replace_days(self, rows: DataFrame) -> None:
         """Make ``rows`` the contents of the days they cover."""
         storage.ensure_checkpoint_dir(self.spark)
         materialised = rows.select(*self.schema.fieldNames()).checkpoint(eager=True)
-        storage.append_load(materialised, self.path, self.day)
+        series.write_snapshot(materialised, self.path, self.day)
 
 
 def _touched(batch: DataFrame, table: DataFrame, day: str) -> DataFrame:

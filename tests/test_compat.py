@@ -66,7 +66,7 @@ def test_asset_views(spark, sf):
     split = assets.asset_conversion_split(spark, sf)
     assert abs(total(conv, "all_conversions") - total(split, "all_conversions")) < 1e-6
     assert conv.filter("CampaignName is not null and AccountName is not null").count() > 0
-    assert set(r[0] for r in conv.select("conversion_category").distinct().collect()) <= {
+    assert set(r[0] for r in conv.filter("all_conversions is not null").select("conversion_category").distinct().collect()) == {
         "Download", "Purchase", "Page View", "Other"}
 
 
@@ -89,12 +89,12 @@ def test_daily_run_writes_every_report(spark, sf, tmp_path):
 
 
 def test_daily_run_twice_keeps_each_day_once(spark, sf, tmp_path):
-    from adpulse.sources import storage
+    from adpulse.sources import series
     root = str(tmp_path / "root")
     history.daily_reporting_run(spark, sf, history_root=root)
     summary = {r.table: r for r in history.daily_reporting_run(spark, sf, history_root=root).collect()}
     stored = history.stored_history(spark, root)
     assert stored.groupBy("date", "ad_group_id", "network").count().filter("count > 1").count() == 0
-    bids = storage.read_snapshots(spark, root + "/bid_budgets")
+    bids = series.read_snapshots(spark, root + "/bid_budgets")
     assert bids.groupBy("campaign_id", "day").count().filter("count > 1").count() == 0
     assert bids.count() == summary["bid_budgets"].rows

@@ -55,19 +55,24 @@ def test_disapprovals_count_each_ad(spark):
     assert got == {70: (2, 1, 0.75), 80: (1, 0, 0.25)}
 
 
-def test_daily_snapshots_hold_the_run_day_only(spark):
-    rows = ads(spark, (1, 1, DAY[0], "APPROVED", [slot(100)]),
-               (1, 1, DAY[1], "DISAPPROVED", [slot(101), slot(102)]))
-    assert [len(r.assets) for r in snapshots.snapshot_asset_structure(rows, DAY[1]).collect()] == [2]
-    labels = snapshots.snapshot_performance_labels(rows, DAY[1]).collect()
-    assert sorted((r.day, r.asset_id, r.performance_label) for r in labels) == [
-        (DAY[1], 101, "GOOD"), (DAY[1], 102, "GOOD")]
-    approvals = snapshots.snapshot_asset_approvals(rows, DAY[1]).collect()
-    assert sorted((r.asset_id, r.approval_status, r.evidences) for r in approvals) == [
-        (101, "APPROVED", ""), (102, "APPROVED", "")]
-    ad = snapshots.snapshot_ad_approvals(rows, DAY[1]).collect()
-    assert [(r.ad_id, r.approval_status, r.policy_topics, r.policy_topic_type) for r in ad] == [
-        (1, "DISAPPROVED", "TOPIC", "")]
+def test_creative_state_of_the_newest_day(spark):
+    off = (103, "HEADLINE", False, "LOW", "APPROVED", "REVIEWED", None)
+    rows = ads(spark, (1, 1, DAY[0], "APPROVED", [slot(100)]), (9, 1, DAY[0], "APPROVED", [slot(100)]),
+               (1, 1, DAY[1], "DISAPPROVED", [slot(101), off, slot(7, "YOUTUBE_VIDEO"), slot(101)]),
+               (1, 1, DAY[1], "DISAPPROVED", [slot(101), off, slot(7, "YOUTUBE_VIDEO"), slot(101)]),
+               (2, 2, DAY[1], "APPROVED", None), (1, 1, DAY[4], "APPROVED", []))
+    newest, as_of = snapshots.newest_ads(rows, DAY[2]), DAY[2]
+    structure = {r.ad_id: r for r in snapshots.snapshot_asset_structure(newest, as_of).collect()}
+    assert {r.day for r in structure.values()} == {as_of} and set(structure) == {1, 2}
+    assert (structure[1].headlines, structure[1].videos, structure[1].images) == ([101, 103, 101], [7], [])
+    assert structure[2].headlines == structure[2].media_bundles == []
+    labels = snapshots.snapshot_performance_labels(newest, as_of).collect()
+    assert sorted((r.day, r.asset_id, r.performance_label) for r in labels) == [(as_of, 7, "GOOD"), (as_of, 101, "GOOD")]
+    approvals = snapshots.snapshot_asset_approvals(newest, as_of).collect()
+    assert sorted((r.asset_id, r.approval_status, r.evidences) for r in approvals) == [(7, "APPROVED", ""), (101, "APPROVED", "")]
+    hierarchy = spark.createDataFrame([(1, "ENABLED"), (2, "PAUSED")], "ad_group_id long, campaign_status string")
+    ad = snapshots.snapshot_ad_approvals(newest, hierarchy, as_of).collect()
+    assert [(r.ad_id, r.approval_status, r.policy_topics, r.policy_topic_type) for r in ad] == [(1, "DISAPPROVED", "TOPIC", "")]
 
 
 def test_extract_scopes(spark):

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from adpulse.jobs import campaigns, skan
 from adpulse.operators import assets as asset_ops
 from adpulse.plans import change_history as ch
-from adpulse.sources import storage
+from adpulse.sources import series, storage
 
 DAY = dt.date(2024, 1, 2)
 
@@ -30,7 +30,7 @@ def test_backfill_adds_nothing_twice(spark, sf001, tmp_path):
     first = campaigns.bid_budget_backfill(spark, sf001, history_root=root)
     second = campaigns.bid_budget_backfill(spark, sf001, history_root=root)
     assert first.count() > 0 and second.count() == 0
-    assert storage.read_snapshots(spark, f"{root}/bid_budgets", schema=first.schema).count() == first.count()
+    assert series.read_snapshots(spark, f"{root}/bid_budgets", schema=first.schema).count() == first.count()
 
 
 def test_unreadable_series_is_an_error(spark, tmp_path):
@@ -45,8 +45,9 @@ def test_unreadable_series_is_an_error(spark, tmp_path):
 
 def test_conversions_count_without_traffic_of_their_ad_group(spark):
     traffic = spark.createDataFrame(
-        [(DAY, 1, 10, 100, 5_000, 2.0), (DAY, 9, 1, 1, 1, None)],
-        "date date, ad_group_id long, clicks long, impressions long, cost long, conversions_value double")
+        [(DAY, 1, 10, 100, 5_000, 3, 2.0), (DAY, 9, 1, 1, 1, None, None)],
+        "date date, ad_group_id long, clicks long, impressions long, cost long, view_through_conversions long, "
+        "conversions_value double")
     measures = ("installs", "installs_adjusted", "inapps", "inapps_adjusted")
     conversions = spark.createDataFrame(
         [(DAY, 1, 3.0, 1.0, 1.0, 2.0, 2.0), (DAY, 2, 4.0, 4.0, 5.0, 0.0, 0.0), (DAY - dt.timedelta(1), 2, 9.0, 9.0, 9.0, 0.0, 0.0)],

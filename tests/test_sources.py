@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from adpulse.operators import snapshots
-from adpulse.sources import storage
+from adpulse.sources import series
 from adpulse.sources.extracts import flatten_report, id_from_resource, read_export
 from adpulse.sources.landed import Landed
 
@@ -45,16 +45,16 @@ def test_snapshot_series_replace_and_skip(spark, sf001, tmp_path):
                                     "campaign_id long, budget_amount long, target_cpa long, target_roas double")
     path = str(tmp_path / "series")
     day = dt.date(2024, 1, 2)
-    storage.write_snapshot(snapshots.snapshot_bid_budgets(current, day), path, if_exists="replace")
-    storage.write_snapshot(snapshots.snapshot_bid_budgets(current, day), path, if_exists="replace")
-    assert storage.read_snapshots(spark, path).count() == 2
+    series.write_snapshot(snapshots.snapshot_bid_budgets(current, day), path, if_exists="replace")
+    series.write_snapshot(snapshots.snapshot_bid_budgets(current, day), path, if_exists="replace")
+    assert series.read_snapshots(spark, path).count() == 2
     rebuilt = snapshots.snapshot_bid_budgets(current.withColumn("budget_amount", F.lit(99).cast("long")), day)
     backfill = rebuilt.unionByName(snapshots.snapshot_bid_budgets(current, dt.date(2024, 1, 1)))
-    storage.write_snapshot(backfill, path, if_exists="skip")
-    series = storage.read_snapshots(spark, path)
-    assert series.count() == 4
-    assert series.filter(F.col("budget_amount") == 99).count() == 0
-    assert storage.read_snapshots(spark, path, start=dt.date(2024, 1, 2)).count() == 2
+    series.write_snapshot(backfill, path, if_exists="skip")
+    stored = series.read_snapshots(spark, path)
+    assert stored.count() == 4
+    assert stored.filter(F.col("budget_amount") == 99).count() == 0
+    assert series.read_snapshots(spark, path, start=dt.date(2024, 1, 2)).count() == 2
 
 
 def test_skan_schema_falls_back_to_stored_copy_then_placeholder(spark, sf001, tmp_path):
