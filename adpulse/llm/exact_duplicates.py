@@ -32,6 +32,8 @@ _STATE_SETTINGS = {
     # All state partitions of an executor share this much memory outside its heap.
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
     "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "300",
+    # Reserving disk space ahead costs megabytes for every partition, however small its state.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
 
@@ -90,7 +92,7 @@ def retained(spark: SparkSession, folder: str) -> DataFrame:
         return stored(held.select("key.digest", F.col("value.count").alias("copies"), F.col("value.max").alias("kept")), "retained")
 
 
-def _with_groups(rows: DataFrame, groups: DataFrame, total: int, how: str = "inner") -> DataFrame:
+def _with_groups(rows: DataFrame, groups: DataFrame, total: int) -> DataFrame:
     """Rows joined to the group of their digest.
 
     Rows of a frequent digest are dealt over as many parts as it has thousandths
@@ -101,7 +103,7 @@ def _with_groups(rows: DataFrame, groups: DataFrame, total: int, how: str = "inn
     dealt = rows.join(F.broadcast(frequent), "digest", "left").withColumn(
         "part", F.coalesce(F.pmod(F.xxhash64("file", "row"), F.col("parts") + 1), F.lit(0))).drop("parts")
     repeated = groups.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), parts)))
-    return dealt.join(repeated, ["digest", "part"], how).drop("part")
+    return dealt.join(repeated, ["digest", "part"]).drop("part")
 
 
 def exact_duplicates(documents: DataFrame, folder: str | None = None,
@@ -121,10 +123,8 @@ def exact_duplicates(documents: DataFrame, folder: str | None = None,
     state = retained(spark, folder)
     total = state.agg(F.sum("copies")).first()[0] or 0
 
-    shared = state.where("copies > 1").select("digest", "copies")
-    hits = _with_groups(_texts(documents, digest), shared, total, "left_semi")
     # Copies collapse in the tasks that read them, so a large group sends one text per task.
-    different = hits.groupBy("digest", "text").count().groupBy("digest").agg(F.count("*").alias("texts"))
+    different = _texts(documents, digest).select("digest", "text").distinct().groupBy("digest").agg(F.count("*").alias("texts"))
     clashing = stored(different.where("texts > 1").select("digest"), "clashing-digests")
 
     rows = spark.read.schema(_REGISTER).parquet(f"{folder}/register")

@@ -15,6 +15,7 @@ up once each.
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Iterator
 
@@ -27,6 +28,7 @@ from adpulse.llm.tasks import worker_cache
 from adpulse.llm.text import slices
 
 MARK = "▁"
+PAIRS_HELD = 1 << 20
 
 
 class Transducer:
@@ -47,6 +49,7 @@ class Transducer:
         self.joined = {a + b for piece in self.arcs for a, b in zip(piece, piece[1:])}
         self.follows: dict[tuple[int, int], bool] = {}
         self.fallback = {i: value for value, i in self.bytes.items()}
+        self.key = hashlib.sha256(model).hexdigest()
         self.spelled = [bytes([self.fallback[i]]) if i in self.fallback else self.text[i].encode() for i in pieces]
 
     def merged(self, text: str) -> list[str]:
@@ -65,6 +68,8 @@ class Transducer:
         if known is None:
             a, b = self.text[before], self.text[after]
             known = before in self.fallback or self.merged(a + b) == [a, b]
+            if len(self.follows) > PAIRS_HELD:
+                self.follows.clear()
             self.follows[before, after] = known
         return known
 
@@ -105,18 +110,29 @@ class Transducer:
         cuts = [0, *(i for i in range(1, len(text)) if text[i - 1 : i + 1] not in self.joined), len(text)]
         return [text[a:b] for a, b in zip(cuts, cuts[1:])]
 
-    def encode(self, text: str, cache: dict[str, bytes]) -> bytes:
-        """Ids of a text as little-endian 16-bit numbers; `cache` keeps those of words."""
+    def part(self, text: str, parts: dict[str, bytes]) -> bytes:
+        """Ids of what lies between two cuts; `parts` keeps those of short ones."""
+        ids = parts.get(text)
+        if ids is None:
+            ids = np.array(self.path(text), "<u2").tobytes()
+            if len(text) < 64:
+                parts[text] = ids
+        return ids
+
+    def encode(self, text: str, words: dict[str, bytes], parts: dict[str, bytes]) -> bytes:
+        """Ids of a text as little-endian 16-bit numbers; `words` and `parts` keep those of what was seen.
+
+        Words with punctuation or digits are rarely seen again, but their parts are.
+        """
         if not text:
             return b""
         found = []
         for word in _WORD.findall(MARK + text.replace(" ", MARK)):
-            ids = cache.get(word)
+            ids = words.get(word)
             if ids is None:
-                parts = [cache.get(part) or np.array(self.path(part), "<u2").tobytes() for part in self.parts(word)]
-                ids = b"".join(parts)
+                ids = b"".join([self.part(part, parts) for part in self.parts(word)])
                 if len(word) < 64:
-                    cache[word] = ids
+                    words[word] = ids
             found.append(ids)
         return b"".join(found)
 
@@ -152,9 +168,9 @@ def encode(documents: DataFrame, model: str) -> DataFrame:
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         transducer = _transducer(content)
         for batch in slices(batches):
-            cache = worker_cache("pieces")
+            caches = [worker_cache(f"{kind} {transducer.key}") for kind in ("words", "parts")]
             texts = [text or "" for text in batch["text"].to_pylist()]
-            ids = [transducer.encode(text, cache) for text in texts]
+            ids = [transducer.encode(text, *caches) for text in texts]
             intact = [transducer.decode(np.frombuffer(i, "<u2")) == text for i, text in zip(ids, texts)]
             counts = np.array([len(i) // 2 for i in ids], np.int64)
             offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)

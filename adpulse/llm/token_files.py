@@ -10,12 +10,17 @@ true at the end of each document; `doc_ids`, the documents that end in the row.
 
 from __future__ import annotations
 
+import hashlib
+import json
+import os
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
@@ -23,7 +28,7 @@ from pyspark.sql import functions as F
 
 from adpulse.llm.folders import new_folder, stored
 from adpulse.llm.tasks import worker_cache
-from adpulse.llm.text import slices
+from adpulse.llm.text import prefix_hashes, slices, span_hashes, text_bytes, words
 
 LENGTH = 2048
 BATCH_ROWS = 256
@@ -40,17 +45,101 @@ def _open(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(path.replace("file:/", "file:///", 1) if path.startswith("file:/") and path[6:7] != "/" else path)
 
 
+_LETTER, _DIGIT, _APOSTROPHE, _SIGN, _OTHER = 1, 2, 3, 4, 0
+_KIND = np.array([_OTHER if c > 127 or chr(c).isspace() else _LETTER if chr(c).isalpha() else _DIGIT if chr(c).isdigit()
+                  else _APOSTROPHE if chr(c) == "'" else _SIGN for c in range(256)], np.uint8)
+
+
+def runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts, ends and hashes of the pieces of words between which a run of letters, a digit or signs surely ends.
+
+    That is known between two ASCII characters of different kinds or two digits. An
+    apostrophe can belong to the signs before it and to the letters after it.
+    """
+    found = words(data, offsets)
+    kind = _KIND[data]
+    before, after = kind[:-1], kind[1:]
+    cut = (before != _OTHER) & (after != _OTHER) & (before != _APOSTROPHE) & ((before != after) | (before == _DIGIT))
+    cut &= ~((before == _SIGN) & (after == _APOSTROPHE))
+    edge = np.zeros(len(data) + 1, bool)
+    edge[1:-1] = cut
+    edge[found.ends] = False
+    inner = edge.copy()
+    edge[found.starts] = True
+    starts = np.flatnonzero(edge)
+    inner[found.ends] = True
+    ends = np.flatnonzero(inner)
+    return starts, ends, span_hashes(prefix_hashes(data), starts, ends)
+
+
+class Encoder:
+    """Ids of whole columns of texts by a tokenizers file.
+
+    The tokenizer may split texts by the pattern below, into runs of letters, single
+    digits and runs of signs. It then never joins what stands on both sides of an
+    ASCII letter's end, so texts are cut there and each different piece is encoded
+    once. Texts that hold one of its special tokens, and all texts under any other
+    tokenizer, are encoded whole.
+    """
+
+    RUNS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+
+    def __init__(self, definition: str):
+        # A task has one core; threads of the library's own would only wait for it.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.key = hashlib.sha256(definition.encode()).hexdigest()
+        model = json.loads(definition)
+        self.special = [token["content"] for token in model["added_tokens"]]
+        splitter = model["pre_tokenizer"] or {}
+        first = (splitter.get("pretokenizers") or [splitter])[0]
+        self.by_run = first.get("pattern") == {"Regex": self.RUNS} and first.get("behavior") == "Removed" and first.get("invert")
+
+    def _ids(self, texts: list[str]) -> list[bytes]:
+        return [array("H", found.ids).tobytes() for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def encode(self, column: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, each with the end id, end to end, and the place behind each text."""
+        column = pc.fill_null(column, "")
+        whole = np.full(len(column), not self.by_run)
+        for token in self.special:
+            whole |= pc.match_substring(column, token, ignore_case=True).to_numpy(zero_copy_only=False)
+        data, offsets = text_bytes(pc.if_else(pa.array(whole), "", column))
+        starts, ends, hashes = runs(data, offsets)
+        _, first, numbers = np.unique(hashes, return_index=True, return_inverse=True)
+        content, cache = data.tobytes(), worker_cache(f"tokens {self.key}")
+        distinct = [content[a:b] for a, b in zip(starts[first].tolist(), ends[first].tolist())]
+        fresh = [piece for piece in distinct if piece not in cache]
+        cache.update(zip(fresh, self._ids([piece.decode() for piece in fresh])))
+        # What a text consists of, by number: its pieces or the whole of it, and the end id.
+        known = [cache[piece] for piece in distinct]
+        rows = np.flatnonzero(whole)
+        known += [*self._ids(column.take(pa.array(rows)).to_pylist()), array("H", [end_id]).tobytes()]
+        order = np.concatenate([numbers, len(distinct) + np.arange(len(rows)), np.full(len(column), len(known) - 1)])
+        of_row = np.concatenate([np.searchsorted(offsets, starts, side="right") - 1, rows, np.arange(len(column))])
+        order = order[np.argsort(of_row, kind="stable")]
+        lengths = np.fromiter(map(len, known), np.int64, len(known)) // 2
+        places = np.cumsum(lengths) - lengths
+        sizes = lengths[order]
+        ends = np.cumsum(sizes)
+        ids = np.frombuffer(b"".join(known), np.uint16)[np.arange(ends[-1]) - np.repeat(ends - sizes - places[order], sizes)]
+        return ids, ends[order == len(known) - 1]
+
+
 class _Rows:
     """Cuts a growing run of ids into batches of full rows."""
 
     def __init__(self, length: int):
         self.length, self.ids, self.ends, self.docs, self.held = length, [], [], [], 0
 
-    def add(self, doc_id: int | None, ids: bytes) -> None:
-        self.ids.append(ids)
-        self.held += len(ids) // 2
-        self.ends.append(self.held)
-        self.docs.append(doc_id)
+    def add(self, doc_ids: list[int | None], ids: np.ndarray, ends: np.ndarray) -> None:
+        """Take in the ids of documents that end at `ends`."""
+        self.ids.append(ids.tobytes())
+        self.ends += (ends + self.held).tolist()
+        self.docs += doc_ids
+        self.held += len(ids)
 
     def take(self, everything: bool = False) -> Iterator[pa.RecordBatch]:
         """Batches of BATCH_ROWS rows; with `everything` the rest too, padded to whole rows."""
@@ -81,9 +170,7 @@ def write_tokens(documents: DataFrame, tokenizer: str, end_id: int, folder: str
                  length: int = LENGTH) -> DataFrame:
     """Write the ids of every row of (doc_id, text); returns the files: `number`, `path`, `tokens`.
 
-    `tokenizer` is the path of a tokenizers file with up to 65,536 ids that drops
-    white space, so that words can be encoded one by one; each task keeps those it
-    has seen. Null texts have only the end id. Files are in order of `number`, and
+    `tokenizer` is the path of a tokenizers file with up to 65,536 ids. Null texts have only the end id. Files are in order of `number`, and
     their documents in order of doc_id (then of a hash of the text). `folder` must
     be one that all executors reach, by default a new one in the shared folder. A
     task that runs again writes a file of another name; only the files returned
@@ -97,26 +184,15 @@ def write_tokens(documents: DataFrame, tokenizer: str, end_id: int, folder: str
     ranges = rows.repartitionByRange(int(count), "doc_id").sortWithinPartitions("doc_id", F.xxhash64("text"))
 
     def written(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
-        held = worker_cache("tokenizers")
+        held = worker_cache("encoders")
         if definition not in held:
-            held[definition] = Tokenizer.from_str(definition)
-        encoder = held[definition]
+            held[definition] = Encoder(definition)
         out, total, path, system = None, 0, f"{folder}/{uuid.uuid4().hex}.arrow", None
-        waiting, end = _Rows(length), np.array([end_id], "<u2").tobytes()
+        waiting = _Rows(length)
         for batch in slices(batches):
-            cache = worker_cache("tokens")
-            # The tokenizer ignores case, except that of its special tokens, which begin with <|.
-            texts = [(text if "<|" in text else text.lower() if text.isascii() else text).encode().split()
-                     for text in batch["text"].to_pylist()]
-            fresh = list({word for words in texts for word in words if word not in cache})
-            for word, found in zip(fresh, encoder.encode_batch_fast([w.decode() for w in fresh], add_special_tokens=False)):
-                cache[word] = np.array(found.ids, "<u2").tobytes()
-            for doc_id, words in zip(batch["doc_id"].to_pylist(), texts):
-                ids = b"".join([cache[word] for word in words]) + end
-                total += len(ids) // 2
-                waiting.add(doc_id, ids)
+            ids, ends = held[definition].encode(batch["text"], end_id)
+            total += len(ids)
+            waiting.add(batch["doc_id"].to_pylist(), ids, ends)
             if out is None:
                 system, local = _open(folder)
                 system.create_dir(local, recursive=True)

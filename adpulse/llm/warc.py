@@ -10,6 +10,8 @@ shuffled. Records whose payload holds a mark are put together in a second read.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +21,9 @@ from adpulse.llm.folders import new_folder, stored
 
 MARK = "WARC/1.0\r\n"
 GAP = "\r\n\r\n"
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.0/revisit/identical-payload-digest"
+# Bytes that no record reaches; a size above it is not that of a record.
+LONGEST = 1 << 40
 LEAST_REVISIT = 1000
 _FIELDS = "page_id long, type string, refers_to long, digest string, payload_bytes long"
 
@@ -26,11 +31,11 @@ _FIELDS = "page_id long, type string, refers_to long, digest string, payload_byt
 def write_archive(pages: DataFrame, folder: str | None = None, compression: str = "gzip") -> str:
     """Write a record for each row of (page_id, url, html); returns the folder.
 
-    Of rows with equal payloads of at least LEAST_REVISIT bytes, the one with the
+    All records are dated with the time of writing. Of rows with equal payloads of at least LEAST_REVISIT bytes, the one with the
     largest page_id keeps the payload and the others refer to it; rows that share
     that page_id all keep it. A null html is an empty payload.
     """
-    folder = folder or new_folder(pages.sparkSession, "archive")
+    folder, written = folder or new_folder(pages.sparkSession, "archive"), datetime.now(timezone.utc)
     payload = F.coalesce("html", F.lit(""))
     rows = pages.select("page_id", "url", payload.alias("html")).withColumns(
         {"digest": F.sha1("html"), "bytes": F.octet_length("html")})
@@ -50,8 +55,9 @@ def write_archive(pages: DataFrame, folder: str | None = None, compression: str
     address = F.regexp_replace(F.coalesce("url", F.lit("")), r"[\r\n]+", " ")
     record = F.concat(
         F.lit(MARK), line("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
-        line("WARC-Record-ID", page(F.col("page_id"))), line("WARC-Target-URI", address),
-        F.when(revisit, line("WARC-Refers-To", page(F.col("holder")))).otherwise(""),
+        line("WARC-Record-ID", page(F.col("page_id"))), line("WARC-Date", F.lit(f"{written:%Y-%m-%dT%H:%M:%SZ}")),
+        line("WARC-Target-URI", address), F.when(revisit, F.concat(
+            line("WARC-Refers-To", page(F.col("holder"))), line("WARC-Profile", F.lit(SAME_PAYLOAD)))).otherwise(""),
         line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "digest")), line("WARC-Payload-Length", F.col("bytes")),
         line("Content-Type", F.lit("text/html; charset=utf-8")),
         line("Content-Length", F.when(revisit, 0).otherwise(F.col("bytes"))), F.lit("\r\n"),
@@ -102,10 +108,11 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     """
     head = F.substring_index(F.col("value").cast("string"), GAP, 1)
     size = F.regexp_extract("head", r"(?i)(?:^|\r\n)Content-Length: *([0-9]+)", 1)
-    body = F.expr("substring(value, head_length + 1, size)")
+    # A mark in a payload can be followed by any size, also one beyond all files.
+    body = F.expr("substring(value, head_length + 1, int(least(size, octet_length(value))))")
     fragments = (_fragments(spark, folder).withColumn("head", head)
                  .withColumn("head_length", F.octet_length("head") + len(GAP))
-                 .withColumn("size", F.when(size != "", size.cast("int"))))
+                 .withColumn("size", size.try_cast("long")))
 
     def field(name: str, pattern: str) -> Column:
         found = F.regexp_extract("head", rf"(?i)(?:^|\r\n){name}: *{pattern}", 1)
@@ -113,7 +120,7 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
 
     notes = stored(fragments.select(
         "file", "block", "number", F.octet_length("value").cast("long").alias("length"),
-        (F.col("head_length") + F.col("size")).cast("long").alias("record"),
+        F.when(F.col("size") < LONGEST, F.col("head_length") + F.col("size")).alias("record"),
         field("WARC-Record-ID", "<urn:page:(-?[0-9]+)>").try_cast("long").alias("page_id"),
         field("WARC-Type", "([a-z]+)").alias("type"),
         field("WARC-Refers-To", "<urn:page:(-?[0-9]+)>").try_cast("long").alias("refers_to"),
@@ -130,7 +137,7 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
                       F.slice("parts", 2, F.size("parts")), F.col("parts")[0]["value"],
                       lambda a, part: F.concat(a, F.lit(MARK).cast("binary"), part["value"])))
                   .withColumn("head", head).withColumn("head_length", F.octet_length("head") + len(GAP))
-                  .withColumn("size", size.cast("int"))
+                  .withColumn("size", size.try_cast("long"))
                   .select("file", F.col("first").alias("number"), F.sha1(body).alias("sha1")))
         whole = whole.union(broken.drop("sha1").join(joined, ["file", "number"]).select(whole.columns))
 

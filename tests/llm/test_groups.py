@@ -112,3 +112,17 @@ def test_archives_keep_headers_behind_long_addresses(spark):
     assert sorted(map(tuple, found.select("page_id", "type", "refers_to", "digest", "payload_bytes", "intact").collect())) == [
         (1, "revisit", 2, digest, len(html), True), (2, "response", None, digest, len(html), True),
         (3, "response", None, short, 5, True)]
+
+
+def test_archives_with_false_records_of_any_size(spark):
+    sizes = ["99999999999", "2147483647", "9" * 40, "1099511627776", "9223372036854775807", "0"]
+    pages = [(i, "http://site", f"{prose(i, 300)}{warc.GAP}{warc.MARK}WARC-Type: response\r\nContent-Length: {size}\r\n\r\nabc")
+             for i, size in enumerate(sizes)] + [(50, "http://site", prose(0, 300)), (51, "http://site", prose(0, 300))]
+    folder = warc.write_archive(spark.createDataFrame(pages, "page_id long, url string, html string"))
+    found = warc.read_archive(spark, folder).collect()
+    assert sorted((r.page_id, r.digest, r.intact) for r in found) == [
+        (i, hashlib.sha1(html.encode()).hexdigest(), True) for i, _, html in pages]
+    heads = [r.value.split(warc.GAP)[0] for r in spark.read.text(folder, wholetext=True).selectExpr(
+        f"explode(split(value, '{warc.MARK}')) as value").collect() if "WARC-Record-ID" in r.value]
+    assert len(heads) == len(pages) and all("\r\nWARC-Date: 20" in head and "\r\nContent-Length: " in head for head in heads)
+    assert sum("\r\nWARC-Profile: http" in head for head in heads) == 1

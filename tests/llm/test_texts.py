@@ -134,6 +134,29 @@ def test_token_files_hold_what_the_library_gives(spark, length):
     assert np.concatenate(stored).tolist() == every
 
 
+def test_tokenizers_do_not_share_what_they_remember(spark, tmp_path):
+    import json
+
+    from tokenizers import Tokenizer
+
+    own = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    with open(own, encoding="utf-8") as file:
+        definition = json.load(file)
+    # Made up for the test: the same tokenizer with the ids of two letters exchanged, and one that splits only at spaces.
+    vocabulary = definition["model"]["vocab"]
+    vocabulary["a"], vocabulary["e"] = vocabulary["e"], vocabulary["a"]
+    (tmp_path / "swapped.json").write_text(json.dumps(definition))
+    definition["pre_tokenizer"] = {"type": "WhitespaceSplit"}
+    (tmp_path / "spaces.json").write_text(json.dumps(definition))
+    texts = ["a e aa, e'e", "it's 'sample ('s a.'s 5's 12a,b", "é.—a e\u0301=\u0338x", "a<|endoftext|>e", prose(1, 90)]
+    for path in (own, str(tmp_path / "swapped.json"), own, str(tmp_path / "spaces.json"), own):
+        library = Tokenizer.from_file(path)
+        files = token_files.write_tokens(documents(spark, _with_id(texts)), path, 2)
+        stored = [ids[real] for r in files.orderBy("number").collect() for ids, real in token_files.sequences(r.path)]
+        assert np.concatenate(stored).tolist() == [
+            i for text in texts for i in [*library.encode(text, add_special_tokens=False).ids, 2]]
+
+
 def test_tables_without_rows(spark):
     empty = documents(spark, [(1, "x")]).where("false")
     assert personal_data.personal_data(empty).count() == 0
