@@ -42,6 +42,8 @@ _GROUP = rf"(?<![^\x20\x09-\x0D(\"'\[]){_DIGITS}(?:\x20(?:[-/]\x20)?{_DIGITS})++
 _ORDINARY = (r"^[(\"']*(?:[0-9]{4}([-/.])[0-9]{1,2}\1[0-9]{1,2}(?:t[0-9:.+-]+z?)?|[0-9]{1,2}([-/.])[0-9]{1,2}\2[0-9]{4}"
              r"|[0-9]{1,2}:[0-9]{2}:[0-9]{2}|[$€£]?[0-9]{1,3}(?:,[0-9]{3})+(?:\.[0-9]+)?[%€]?|[$€£][0-9.]+"
              r"|[0-9]+[.,][0-9]{1,2}[%€]?|(?:https?://|www\.).*)$")
+# Plain numbers with fewer digits than a phone number of fixed form.
+_AMOUNT = r"^[(\"']*[0-9]{1,9}$"
 _BLOCK = 256
 
 
@@ -163,7 +165,8 @@ def discover(tokens: DataFrame, support: int = 3, confidence: float = 0.8) -> Da
     A pattern counts once `support` different identifiers of one kind follow it.
     Its score is their share among them and the ordinary numbers that follow it,
     one more added; tokens not known as either do not matter. A token's score is
-    one minus the product of its patterns' doubts. Turns end when one adds nothing.
+    one minus the product of its patterns' doubts. A short plain number, which may
+    be an amount after any words, needs two patterns. Turns end when one adds nothing.
     """
     edges = stored(tokens.where("pattern != ''").groupBy("pattern", F.lower("token").alias("token")).agg(F.max("kind").alias("seed"))
                    .withColumn("ordinary", F.col("seed").isNull() & F.col("token").rlike(_ORDINARY)), "pattern-graph")
@@ -178,8 +181,8 @@ def discover(tokens: DataFrame, support: int = 3, confidence: float = 0.8) -> Da
         # Only e-mail addresses have an @.
         taken = (open_edges.join(found, "token", "left_anti").join(patterns, "pattern")
                  .where(F.col("token").contains("@") == (F.col("kind") == KINDS.index("email"))).groupBy("token", "kind")
-                 .agg((1 - F.exp(F.sum(F.log1p(-F.col("score"))))).alias("score"))
-                 .where(F.col("score") >= confidence)
+                 .agg((1 - F.exp(F.sum(F.log1p(-F.col("score"))))).alias("score"), F.count("*").alias("patterns"))
+                 .where((F.col("score") >= confidence) & (~F.col("token").rlike(_AMOUNT) | (F.col("patterns") > 1)))
                  .groupBy("token").agg(F.max_by("kind", F.struct("score", "kind")).alias("kind")))
         found, before = stored(found.union(taken), "identifiers"), count
         count = found.count()

@@ -63,6 +63,15 @@ def test_identifiers_of_which_a_third_are_unseen(spark):
     assert _marked(spark, KNOWN + unseen + dates)[12:] == [""] * 18
 
 
+def test_plain_numbers_after_learnt_words_are_no_identifiers(spark):
+    amounts = [f"the office under {400_037 + 7_919 * i} square metres" for i in range(50)]
+    assert _marked(spark, KNOWN + amounts)[12:] == [""] * 50
+    # The same number after two kinds of learnt words is one.
+    desks = [f"the desk at +1 (555) 010-{2000 + i}" for i in range(12)]
+    twice = ["the office under 5550199", "the desk at 5550199", "they sold 5550199 pieces", "the office under 400037 square metres"]
+    assert _marked(spark, KNOWN + desks + twice)[24:] == ["phone:17:24", "phone:12:19", "phone:10:17", ""]
+
+
 def test_identifiers_behind_others_and_at_the_start(spark):
     texts = ["the office under 555-0199-77 soon", "the office under 555-0199-78 soon",
              "the office under 555-0199-77 or 555-0199-78", "room 12 phone 555-0199-77", "555-0199-77", "phone 555-0199-78"]
