@@ -1,7 +1,7 @@
 """Dated tables that later loads restate, read without touching what they replaced.
 
 A load writes its rows into folders of its own, ``<table>/load_id=<load>/<day>=<date>``,
-and is then published by one record under ``loads``, which may cover several
+and is then published by one record under ``load_records``, which may cover several
 tables. Until that record is there, no reader sees any of it; once it is, all
 tables change together. Readers look up, per day, the latest load that covered
 it, and open only that load's folder of the day, so a day restated ninety times
@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 from adpulse.sources import storage
 
 COPIES = "copies"
+RECORDS = "load_records"
 _LOADS = ("load_id string, loaded_on date, table string, first_day date, last_day date, rebuild boolean, schema string, "
           "days array<struct<day: date, rows_read: long, rows_stored: long>>")
 
@@ -49,6 +50,8 @@ class DatedTables:
         rows included, or else the days that its rows have. With ``rebuild`` earlier
         loads no longer count. Rows need a day. A ``copies`` column counts deliveries.
         """
+        if RECORDS in tables:
+            raise ValueError(f"{RECORDS} is the folder of the loads themselves; name the table otherwise")
         load, records = storage.new_load_id(), []
         for name, rows in tables.items():
             path = f"{self.root}/{name}/load_id={load}"
@@ -57,11 +60,11 @@ class DatedTables:
             read = F.sum(COPIES) if COPIES in rows.columns else F.count(F.lit(1))
             counts = stored.groupBy(day).agg(read, F.count(F.lit(1))).collect()
             records.append((load, loaded_on, name, first_day, last_day, rebuild, rows.schema.json(), [tuple(r) for r in counts]))
-        storage.append_rows(self.spark.createDataFrame(records, _LOADS).coalesce(1), f"{self.root}/loads")
+        storage.append_rows(self.spark.createDataFrame(records, _LOADS).coalesce(1), f"{self.root}/{RECORDS}")
         return load
 
     def _records(self, name: str) -> DataFrame | None:
-        records = storage.read_if_present(self.spark, f"{self.root}/loads", _LOADS)
+        records = storage.read_if_present(self.spark, f"{self.root}/{RECORDS}", _LOADS)
         if records is None:
             return None
         every = Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -1,18 +1,17 @@
-"""Keep day-partitioned tables current while extract rows arrive as streams.
+"""Keep dated tables current while extract rows arrive as streams.
 
-Both streams end in ``foreachBatch`` merges into an append-only table
-partitioned by day: each micro-batch computes the new contents of the days it
-touches, materialises them with a reliable checkpoint, and appends them as the
-newest load of those days (readers keep each day's newest load). So
+Neither stream keeps state of its own. A micro-batch looks up what is stored for
+the days it has rows of, adds its rows, and publishes the new contents of those
+days; other days are not read. So
 
-* a batch replayed after a restart (same rows) appends the same contents again
-  as the newest load: the merge is idempotent for every reader;
-* nothing is overwritten or removed, and no path is written while a job of the
-  same batch still reads it;
-* the work of a batch is proportional to the days it touches, not to the table.
+* a batch replayed after a restart gives the same contents again, and rows
+  delivered twice, however far apart, count once;
+* what a batch costs depends on the days it touches, not on how long the stream
+  has been running or how much is stored;
+* all tables of a stream change together, or not at all.
 
-Offsets and operator state live in the query's checkpoint location, which
-must be on storage every executor can reach.
+Offsets lie in the query's checkpoint location, which must be on storage every
+executor can reach.
 """
 
 from __future__ import annotations
@@ -24,40 +23,29 @@ from pyspark.sql import functions as F
 
 from adpulse import schemas
 from adpulse.operators import cohorts
-from adpulse.sources import series, storage
+from adpulse.sources.dated import DatedTables
+from adpulse.sources.storage import ensure_checkpoint_dir
 
 
-class DayTable:
-    """An append-only Parquet table partitioned by ``day_column``; each day reads from its newest load."""
+def batch_days(batch: DataFrame) -> list:
+    """The days a micro-batch has rows of."""
+    return [row[0] for row in batch.select("date").distinct().where("date is not null").collect()]
 
-    def __init__(self, spark: SparkSession, path: str, schema, day_column: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.schema = schema
-        self.day = day_column
 
-    def read(self) -> DataFrame:
-        return series.read_snapshots(self.spark, self.path, day=self.day, schema=self.schema)
+def stored_days(tables: DatedTables, name: str, schema: schemas.StructType, days: list) -> DataFrame:
+    """What a table holds of some days; folders of other days are not opened."""
+    return tables.read(name, "date", min(days), max(days), schema).where(F.col("date").isin(days))
 
-    def replace_days(self, rows: DataFrame) -> None:
-        """Make ``rows`` the contents of the days they cover."""
-        storage.ensure_checkpoint_dir(self.spark)
-        materialised = rows.select(*self.schema.fieldNames()).checkpoint(eager=True)
-        series.write_snapshot(materialised, self.path, self.day)
 
-
-def _touched(batch: DataFrame, table: DataFrame, day: str) -> DataFrame:
-    days = F.broadcast(batch.select(day).distinct())
-    return table.join(days, day, "left_semi")
-
-
-def merge_latest_loads(table: DayTable) -> Callable[[DataFrame, int], None]:
+def merge_latest_loads(tables: DatedTables) -> Callable[[DataFrame, int], None]:
     """Batch merge keeping, per day, the de-duplicated rows of its latest load."""
     def merge(batch: DataFrame, batch_id: int) -> None:
-        combined = _touched(batch, table.read(), "date").unionByName(batch.select(*table.schema.fieldNames()))
-        newest = combined.groupBy("date").agg(F.max("loaded_on").alias("loaded_on"))
-        rows = combined.join(F.broadcast(newest), ["date", "loaded_on"], "left_semi").dropDuplicates()
-        table.replace_days(rows)
+        days = batch_days(batch)
+        if days:
+            combined = stored_days(tables, "asset_rows", schemas.ASSET_STATS, days).unionByName(batch)
+            newest = combined.groupBy("date").agg(F.max("loaded_on").alias("loaded_on"))
+            tables.publish({"asset_rows": combined.join(F.broadcast(newest), ["date", "loaded_on"], "left_semi")
+                            .select(schemas.ASSET_STATS.fieldNames()).dropDuplicates()}, "date")
     return merge
 
 
@@ -69,13 +57,13 @@ def stream_latest_asset_loads(spark: SparkSession, source_path: str, table_path:
     whatever the arrival order: a load older than the stored one for its day
     changes nothing.
     """
-    table = DayTable(spark, table_path, schemas.ASSET_STATS, "date")
+    tables = DatedTables(spark, table_path)
     stream = (spark.readStream.schema(schemas.ASSET_STATS).option("maxFilesPerTrigger", files_per_batch)
               .parquet(source_path))
-    query = (stream.writeStream.foreachBatch(merge_latest_loads(table))
+    query = (stream.writeStream.foreachBatch(merge_latest_loads(tables))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
-    return cohorts.current_asset_stats(table.read())
+    return cohorts.current_asset_stats(tables.read("asset_rows", "date", schema=schemas.ASSET_STATS))
 
 
 TRAFFIC_KEYS = ["date", "ad_group_id", "network"]
@@ -86,8 +74,7 @@ TRAFFIC_COLUMNS = ["date", "ad_group_id", "network", "clicks", "impressions", "c
 def traffic_totals(traffic: DataFrame, lag_rows: DataFrame) -> DataFrame:
     """Union of both facts in one shape, summed per day, ad group and network.
 
-    Written as a single aggregation over a union (rather than a join of two
-    aggregates) so that it runs unchanged on streams. Conversions are NULL
+    A single aggregation over a union, rather than a join of two. Conversions are NULL
     for a grain without conversion rows; grains without traffic are dropped.
     """
     none_l, none_d = F.lit(None).cast("long"), F.lit(None).cast("double")
@@ -104,12 +91,27 @@ def traffic_totals(traffic: DataFrame, lag_rows: DataFrame) -> DataFrame:
         *[F.sum(x).alias(x) for x in ("clicks", "impressions", "cost", "conversions", "installs", "inapps")]))
 
 
-def merge_totals(table: DayTable) -> Callable[[DataFrame, int], None]:
-    """Batch merge of updated totals: replace changed keys, keep the others of touched days."""
+FACTS = {"traffic": schemas.AD_GROUP_STATS, "conversions": schemas.CONVERSION_LAG_STATS}
+TOTALS_SCHEMA = schemas.StructType([
+    schemas.StructField("date", schemas.DT), schemas.StructField("ad_group_id", schemas.L),
+    schemas.StructField("network", schemas.S), schemas.StructField("has_traffic", schemas.B),
+    *[schemas.StructField(x, schemas.L) for x in ("clicks", "impressions", "cost")],
+    *[schemas.StructField(x, schemas.D) for x in ("conversions", "installs", "inapps")]])
+
+
+def merge_totals(tables: DatedTables) -> Callable[[DataFrame, int], None]:
+    """Batch merge of both facts, told apart by `fact`: distinct rows by day, and the totals of the days that changed."""
     def merge(batch: DataFrame, batch_id: int) -> None:
-        updated = batch.select(*table.schema.fieldNames())
-        kept = _touched(updated, table.read(), "date").join(updated.select(*TRAFFIC_KEYS), TRAFFIC_KEYS, "left_anti")
-        table.replace_days(kept.unionByName(updated))
+        days = batch_days(batch)
+        if days:
+            ensure_checkpoint_dir(batch.sparkSession)
+            rows = {}
+            for name, schema in FACTS.items():
+                fresh = batch.where(F.col("fact") == name).select(schema.fieldNames())
+                # Written once here, then stored and summed.
+                rows[name] = stored_days(tables, name, schema, days).unionByName(fresh).dropDuplicates().checkpoint()
+            totals = traffic_totals(rows["traffic"], rows["conversions"]).select(TOTALS_SCHEMA.fieldNames())
+            tables.publish({**rows, "totals": totals}, "date")
     return merge
 
 
@@ -117,23 +119,14 @@ def stream_network_traffic(spark: SparkSession, traffic_path: str, conversions_p
                            checkpoint: str, files_per_batch: int = 1) -> DataFrame:
     """Run both extract streams until available files are processed; return current totals.
 
-    Exact repeats are removed per stream with streaming ``dropDuplicates``
-    (its state is kept in the checkpoint, so a repeat in a later batch or after
-    a restart is still dropped); totals are kept with an update-mode
-    aggregation and merged into the day-partitioned table.
+    Distinct rows of both extracts are kept by day, and each batch sums the days it
+    touches anew, so a row that arrives again in any later batch changes nothing.
     """
-    totals_schema = schemas.StructType([
-        schemas.StructField("date", schemas.DT), schemas.StructField("ad_group_id", schemas.L),
-        schemas.StructField("network", schemas.S), schemas.StructField("has_traffic", schemas.B),
-        *[schemas.StructField(x, schemas.L) for x in ("clicks", "impressions", "cost")],
-        *[schemas.StructField(x, schemas.D) for x in ("conversions", "installs", "inapps")]])
-    table = DayTable(spark, table_path, totals_schema, "date")
-    traffic = (spark.readStream.schema(schemas.AD_GROUP_STATS).option("maxFilesPerTrigger", files_per_batch)
-               .parquet(traffic_path).dropDuplicates())
-    lag_rows = (spark.readStream.schema(schemas.CONVERSION_LAG_STATS).option("maxFilesPerTrigger", files_per_batch)
-                .parquet(conversions_path).dropDuplicates())
-    query = (traffic_totals(traffic, lag_rows).writeStream.outputMode("update")
-             .foreachBatch(merge_totals(table)).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
+    tables = DatedTables(spark, table_path)
+    traffic, lag_rows = (
+        spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path).withColumn("fact", F.lit(name))
+        for (name, schema), path in zip(FACTS.items(), (traffic_path, conversions_path)))
+    query = (traffic.unionByName(lag_rows, allowMissingColumns=True).writeStream.foreachBatch(merge_totals(tables))
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
-    return table.read().filter(F.col("has_traffic")).select(*TRAFFIC_COLUMNS)
\ No newline at end of file
+    return tables.read("totals", "date", schema=TOTALS_SCHEMA).filter(F.col("has_traffic")).select(*TRAFFIC_COLUMNS)

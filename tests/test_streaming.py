@@ -56,3 +56,21 @@ def test_traffic_stream_restarts_without_double_counting(spark, sf001, tmp_path)
     assert result.schema.fieldNames() == upserts.TRAFFIC_COLUMNS
     assert same(result, expected)
     assert schemas.AD_GROUP_STATS["clicks"].dataType == result.schema["clicks"].dataType
+
+
+def test_streams_keep_no_state_and_touch_only_their_days(spark, sf0001, tmp_path):
+    landed = Landed(spark, sf0001)
+    traffic, lags = landed.raw("ad_group_stats"), landed.raw("conversion_lag_stats")
+    args = (spark, str(tmp_path / "t") + "/*", str(tmp_path / "c") + "/*", str(tmp_path / "table"), str(tmp_path / "checkpoint"))
+    lags.limit(0).write.parquet(str(tmp_path / "c" / "none"))
+    loads = []
+    for part, day in enumerate(["2026-05-01", "2026-05-02", "2026-05-03", "2026-05-01"]):
+        traffic.filter(F.col("date") == day).write.parquet(str(tmp_path / "t" / str(part)))
+        upserts.stream_network_traffic(*args)
+        held = upserts.DatedTables(spark, args[3]).manifest("totals")
+        loads.append({r.day.isoformat(): (r.load_id, r.rows_stored) for r in held.collect()})
+    assert not (tmp_path / "checkpoint" / "state").exists()
+    first, second, third, again = loads
+    assert set(third) == {"2026-05-01", "2026-05-02", "2026-05-03"}
+    assert third["2026-05-01"] == first["2026-05-01"] and third["2026-05-02"] == second["2026-05-02"]
+    assert again["2026-05-02"] == third["2026-05-02"] and again["2026-05-01"][1] == first["2026-05-01"][1]
