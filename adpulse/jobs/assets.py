@@ -3,6 +3,7 @@ asset reports."""
 
 from __future__ import annotations
 
+import datetime as _dt
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from adpulse.plans import assets as reports
 from adpulse.plans import compat
 from adpulse.sources import series
 from adpulse.sources.dated import DatedTables
+from adpulse.sources.landed import resolve_day
 from adpulse.sources.storage import Warehouse
 
 TRAILING_DAYS = 7
@@ -40,6 +42,49 @@ def asset_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.asset_changes(run.landed.raw("ad_snapshots"), run.hierarchy())
 
 
+def updated_asset_changes(run: Run, since: _dt.date | None = None) -> DataFrame:
+    """Bring the stored asset changes up to the end of the run window; returns those of the window by ad group.
+
+    Every update stores, beside the changes, what each ad group held last. The next
+    one reads only later snapshot days and compares the first of them with that.
+    Where snapshots of earlier days came late, ``since`` is the first such day: it
+    and all later days are computed anew. Without a stored state before it, all
+    snapshots are read.
+    """
+    store = DatedTables(run.spark, run.warehouse.series_path("asset_changes"))
+    first = run.end if since is None else min(since, run.end)
+    last = store.manifest("last_holdings", end=first - days(1)).agg(F.max("day")).first()[0]
+    ads = run.landed.raw("ad_snapshots").filter(F.col("day") <= F.lit(run.end))
+    if last is not None:
+        ads = ads.filter(F.col("day") > F.lit(last))
+    holdings = run.warehouse.cut(ops.asset_holdings(ads), "asset_holdings")
+    dates = run.warehouse.cut(ops.snapshot_days(ads), "ad_group_days")
+    if last is not None:
+        carried = store.read("last_holdings", start=last, end=last).drop("day").withColumnRenamed("snapshot_day", "day")
+        holdings = holdings.unionByName(carried.filter(F.col("asset_group").isNotNull()))
+        dates = dates.unionByName(ops.snapshot_days(carried))
+    first_new = None if last is None else last + days(1)
+    changes = (ops.holding_changes(holdings, dates, first_new)
+               .groupBy("ad_group_id", "day", "asset_group").agg(F.sum("changes").alias("changes")))
+    state = (ops.last_holdings(holdings, dates).withColumnRenamed("day", "snapshot_day")
+             .withColumn("day", F.lit(run.end)))
+    store.publish({"changes": changes, "last_holdings": state}, first_day=first_new,
+                  last_day=None if last is None else run.end, rebuild=last is None)
+    return store.read("changes", start=run.start, end=run.end)
+
+
+def asset_change_history(spark: SparkSession, tables_dir: str, as_of=None, start=None, end=None, since=None,
+                         history_root: str | None = None) -> DataFrame:
+    """Asset changes per campaign and day of the run window, from a stored history that each run extends.
+
+    Equal to `asset_changes` on those days, but a run reads only the snapshot days
+    since the run before (or from ``since`` on, if late ones came in).
+    """
+    run = Run.open(spark, tables_dir, as_of, start, end, warehouse=Warehouse(spark, history_root))
+    changes = updated_asset_changes(run, None if since is None else resolve_day(since))
+    return ops.changes_by_campaign(changes, run.hierarchy())
+
+
 def _placed(run: Run) -> DataFrame:
     return ops.placed_assets(run.landed.raw("ad_snapshots"), run.landed.raw("asset_catalog"))
 

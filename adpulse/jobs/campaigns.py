@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adpulse.functions import labels
+from adpulse.jobs.assets import updated_asset_changes
 from adpulse.jobs.daily import fitted_curve, network_split
 from adpulse.jobs.run import Run, days
+from adpulse.operators import assets as creatives
 from adpulse.operators import bids
 from adpulse.operators import conversions as conv
 from adpulse.operators import dimensions as dims
 from adpulse.operators import snapshots
-from adpulse.operators.assets import asset_changes as asset_change_counts
 from adpulse.plans import change_history as ch
 from adpulse.plans import compat
 from adpulse.sources import series
@@ -203,7 +204,10 @@ def change_history(spark: SparkSession, tables_dir: str, as_of=None, start=None,
 
 
 def _asset_changes(run: Run) -> DataFrame:
-    return asset_change_counts(run.landed.raw("ad_snapshots"), run.hierarchy(), run.start, run.end)
+    """Extended from the run before where the warehouse outlives the run, else counted from all snapshots."""
+    if run.warehouse.lasting:
+        return creatives.changes_by_campaign(updated_asset_changes(run), run.hierarchy())
+    return creatives.asset_changes(run.landed.raw("ad_snapshots"), run.hierarchy(), run.start, run.end)
 
 
 def extended_history(run: Run) -> DataFrame:
@@ -211,9 +215,10 @@ def extended_history(run: Run) -> DataFrame:
     return ch.with_postbacks(ch.with_asset_changes(history_frame(run), _asset_changes(run)), run.facts("skan_postbacks"))
 
 
-def change_history_with_assets(spark: SparkSession, tables_dir: str, as_of=None, start=None, end=None) -> DataFrame:
+def change_history_with_assets(spark: SparkSession, tables_dir: str, as_of=None, start=None, end=None,
+                               history_root: str | None = None) -> DataFrame:
     """Change history with each day's asset changes; the change history table is rewritten."""
-    run = Run.open(spark, tables_dir, as_of, start, end)
+    run = Run.open(spark, tables_dir, as_of, start, end, warehouse=Warehouse(spark, history_root))
     full = ch.with_asset_changes(history_frame(run), _asset_changes(run))
     stored = run.warehouse.write(full, "change_history", partition_by="date")
     return stored.select(*ch.COLUMNS, "text_changes", "image_changes", "html5_changes", "video_changes")

@@ -20,10 +20,33 @@ from adpulse.operators import conversions as conv
 from adpulse.operators import dimensions as dims
 from adpulse.operators.incremental import ReportHistory
 from adpulse.plans import network_split as ns
+from adpulse.sources.dated import DatedTables
 from adpulse.sources.landed import Landed
 from adpulse.sources.storage import Warehouse
 
 
+def _training_histogram(run: Run) -> DataFrame:
+    """Conversions by lag over the training days.
+
+    Under a lasting warehouse root the histograms of days that get no further
+    conversions are kept by day. A run then reads the newly settled day and
+    those still open, and leaves out the day that dropped from the range.
+    """
+    first, last = run.as_of - days(conv.TRAINING_FIRST_DAYS_AGO), run.as_of - days(conv.TRAINING_LAST_DAYS_AGO)
+    if not run.warehouse.lasting:
+        return conv.lag_histogram(run.facts("conversion_lag_stats", first, last))
+    kept = DatedTables(run.spark, run.warehouse.series_path("lag_histograms"))
+    first_open = run.as_of - days(conv.OPEN_DAYS)
+    held = {r["day"] for r in kept.manifest("settled_days", first, first_open - days(1)).collect()}
+    absent = [day for n in range((first_open - first).days) if (day := first + days(n)) not in held]
+    if absent:
+        settled = run.facts("conversion_lag_stats", absent[0], absent[-1]).filter(F.col("date").isin(absent))
+        kept.publish({"settled_days": conv.lag_histogram(settled, "date")}, "date")
+    settled = kept.read("settled_days", "date", first, first_open - days(1)).drop("date")
+    return conv.merged_histogram(settled.unionByName(
+        conv.lag_histogram(run.facts("conversion_lag_stats", first_open, last))))
+
+
 def fitted_curve(run: Run, store: bool = True) -> DataFrame:
     """Fit the lag curve for ``run`` and (by default) store it as ``conversion_lag_adjustments``.
 
@@ -33,9 +56,7 @@ def fitted_curve(run: Run, store: bool = True) -> DataFrame:
     """
     if store and run.stored_curve is not None:
         return run.stored_curve
-    training = run.facts("conversion_lag_stats", run.as_of - days(conv.TRAINING_FIRST_DAYS_AGO),
-                         run.as_of - days(conv.TRAINING_LAST_DAYS_AGO))
-    curve = conv.conversion_lag_curve(conv.lag_histogram(training))
+    curve = conv.conversion_lag_curve(_training_histogram(run))
     if not store:
         return curve
     run.stored_curve = run.warehouse.write(curve, "conversion_lag_adjustments")
@@ -43,14 +64,11 @@ def fitted_curve(run: Run, store: bool = True) -> DataFrame:
 
 
 def lag_histogram(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
-    run = Run.open(spark, tables_dir, as_of)
-    training = run.facts("conversion_lag_stats", run.as_of - days(conv.TRAINING_FIRST_DAYS_AGO),
-                         run.as_of - days(conv.TRAINING_LAST_DAYS_AGO))
-    return conv.lag_histogram(training)
+    return _training_histogram(Run.open(spark, tables_dir, as_of))
 
 
-def conversion_lag_curve(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
-    return fitted_curve(Run.open(spark, tables_dir, as_of))
+def conversion_lag_curve(spark: SparkSession, tables_dir: str, as_of=None, history_root: str | None = None) -> DataFrame:
+    return fitted_curve(Run.open(spark, tables_dir, as_of, warehouse=Warehouse(spark, history_root)))
 
 
 def lag_adjustment_calendar(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:

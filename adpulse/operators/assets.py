@@ -71,51 +71,78 @@ def _of_field_type(field_type: str):
     return lambda entry: entry["field_type"] == field_type
 
 
-def asset_changes(ads: DataFrame, hierarchy: DataFrame, start: _dt.date | None = None,
-                  end: _dt.date | None = None) -> DataFrame:
-    """Assets added plus removed since each ad group's previous snapshot day.
+def snapshot_days(ads: DataFrame) -> DataFrame:
+    """The snapshot days of each ad group."""
+    return ads.select("ad_group_id", "day").distinct()
 
-    An asset counts as often as the ad group's ads hold it on the one day and
-    none of them does on the other. Each day's holdings are carried to the ad
-    group's next snapshot day, so days are compared by sums per asset and no
-    list of an ad group's assets is built. With a window, only its days and each
-    ad group's last day before it are compared. ``ads`` may hold exact copies.
+
+def asset_holdings(ads: DataFrame) -> DataFrame:
+    """How many of an ad group's ads hold each compared asset, per snapshot day. ``ads`` may hold exact copies."""
+    field_type, groups = F.col("field_type"), F.lit(None).cast("string")
+    for group, field_types in CHANGE_GROUPS.items():
+        groups = F.when(field_type.isin(field_types), group).otherwise(groups)
+    return (ad_snapshot_rows(ads).select("ad_group_id", "day", F.inline("assets"))
+            .select("ad_group_id", "day", groups.alias("asset_group"), "asset_id")
+            .filter(F.col("asset_group").isNotNull() & F.col("asset_id").isNotNull())
+            .groupBy("ad_group_id", "day", "asset_group", "asset_id").agg(F.count(F.lit(1)).alias("holders")))
+
+
+def holding_changes(holdings: DataFrame, days: DataFrame, start: _dt.date | None = None) -> DataFrame:
+    """Changes of each asset since the ad group's previous snapshot day, from ``start`` on.
+
+    Each day's holdings are carried to the ad group's next snapshot day, so days
+    are compared by sums per asset and no list of an ad group's assets is built.
+    Days without any change still give a row, without an asset group.
     """
-    if end is not None:
-        ads = ads.filter(F.col("day") <= F.lit(end))
     every_day = Window.partitionBy("ad_group_id").orderBy("day")
-    days = ads.select("ad_group_id", "day").distinct().select(
-        "ad_group_id", "day", F.lead("day").over(every_day).alias("_next"),
-        F.lag("day").over(every_day).isNotNull().alias("_compared"))
+    days = days.select("ad_group_id", "day", F.lead("day").over(every_day).alias("_next"),
+                       F.lag("day").over(every_day).isNotNull().alias("_compared"))
     inside = F.lit(True) if start is None else F.col("day") >= F.lit(start)
     needed = days if start is None else days.filter(inside | (F.col("_next") >= F.lit(start)))
-    field_type, groups = F.col("field_type"), F.lit(None).cast("string")
-    for group, field_types in CHANGE_GROUPS.items():
-        groups = F.when(field_type.isin(field_types), group).otherwise(groups)
-    held = (ad_snapshot_rows(ads).select("ad_group_id", "day", F.inline("assets"))
-            .select("ad_group_id", "day", groups.alias("_group"), "asset_id")
-            .filter(F.col("_group").isNotNull() & F.col("asset_id").isNotNull())
-            .groupBy("ad_group_id", "day", "_group", "asset_id").agg(F.count(F.lit(1)).alias("_n"))
-            .join(needed, ["ad_group_id", "day"]))
     none = F.lit(0).cast("long")
     sides = F.array(
-        F.struct(F.when(F.col("_compared"), F.col("day")).alias("day"), F.col("_n").alias("_now"), none.alias("_before")),
-        F.struct(F.col("_next").alias("day"), none.alias("_now"), F.col("_n").alias("_before")))
-    per_asset = (held.select("ad_group_id", "_group", "asset_id", F.inline(sides)).filter(F.col("day").isNotNull())
-                 .groupBy("ad_group_id", "day", "_group", "asset_id")
+        F.struct(F.when(F.col("_compared"), F.col("day")).alias("day"), F.col("holders").alias("_now"), none.alias("_before")),
+        F.struct(F.col("_next").alias("day"), none.alias("_now"), F.col("holders").alias("_before")))
+    per_asset = (holdings.join(needed, ["ad_group_id", "day"])
+                 .select("ad_group_id", "asset_group", "asset_id", F.inline(sides)).filter(F.col("day").isNotNull())
+                 .groupBy("ad_group_id", "day", "asset_group", "asset_id")
                  .agg(F.sum("_now").alias("_now"), F.sum("_before").alias("_before"))
                  .filter((F.col("_now") == 0) | (F.col("_before") == 0))
-                 .select("ad_group_id", "day", "_group", (F.col("_now") + F.col("_before")).alias("_changes")))
-    # Days without any change still give a row.
-    quiet = days.select("ad_group_id", "day", F.lit(None).cast("string").alias("_group"), none.alias("_changes"))
-    changes = per_asset.unionByName(quiet).filter(inside)
+                 .select("ad_group_id", "day", "asset_group", (F.col("_now") + F.col("_before")).alias("changes")))
+    quiet = days.select("ad_group_id", "day", F.lit(None).cast("string").alias("asset_group"), none.alias("changes"))
+    return per_asset.unionByName(quiet).filter(inside)
+
+
+def changes_by_campaign(changes: DataFrame, hierarchy: DataFrame) -> DataFrame:
+    """Rows (ad_group_id, day, asset_group, changes) summed per campaign and day, one column per asset group."""
+    none = F.lit(0).cast("long")
     return (changes.join(hierarchy.select("ad_group_id", "campaign_id"), "ad_group_id")
             .filter(F.col("campaign_id").isNotNull())
             .groupBy("campaign_id", "day")
-            .agg(*[F.sum(F.when(F.col("_group") == g, F.col("_changes")).otherwise(none)).alias(f"{g}_changes")
+            .agg(*[F.sum(F.when(F.col("asset_group") == g, F.col("changes")).otherwise(none)).alias(f"{g}_changes")
                    for g in CHANGE_GROUPS]))
 
 
+def asset_changes(ads: DataFrame, hierarchy: DataFrame, start: _dt.date | None = None,
+                  end: _dt.date | None = None) -> DataFrame:
+    """Assets added plus removed since each ad group's previous snapshot day.
+
+    An asset counts as often as the ad group's ads hold it on the one day and
+    none of them does on the other. With a window, only its days and each ad
+    group's last day before it are compared. ``ads`` may hold exact copies.
+    """
+    if end is not None:
+        ads = ads.filter(F.col("day") <= F.lit(end))
+    return changes_by_campaign(holding_changes(asset_holdings(ads), snapshot_days(ads), start), hierarchy)
+
+
+def last_holdings(holdings: DataFrame, days: DataFrame) -> DataFrame:
+    """Each ad group's holdings on its last snapshot day; one that held nothing then has a row without an asset."""
+    last = days.groupBy("ad_group_id").agg(F.max("day").alias("day"))
+    return last.join(holdings, ["ad_group_id", "day"], "left").select(
+        "ad_group_id", "day", "asset_group", "asset_id", "holders")
+
+
 def catalog_rows(catalog: DataFrame) -> DataFrame:
     """One row per asset (copies share the id)."""
     return catalog.dropDuplicates(["asset_id"])

@@ -25,6 +25,8 @@ from adpulse.functions import labels
 # Bounds of the default training range, in days before the run day.
 TRAINING_FIRST_DAYS_AGO = 180
 TRAINING_LAST_DAYS_AGO = 30
+# The longest lag bucket: a day older than this gets no further conversions.
+OPEN_DAYS = 90
 
 DAY_GRAIN = ["date", "ad_group_id", "network"]
 
@@ -97,18 +99,21 @@ def custom_conversion_columns(lag_rows: DataFrame, aliases: Mapping[str, Sequenc
     return lag_rows.groupBy(*keys).agg(*aggs)
 
 
-def lag_histogram(training: DataFrame) -> DataFrame:
-    """All-conversions per lag-bucket upper bound, per network and action.
+def lag_histogram(training: DataFrame, *by: str) -> DataFrame:
+    """All-conversions per lag-bucket upper bound, per network and action (and ``by``).
 
     Unknown buckets are dropped. The grouped sum aggregates map-side first, so a
     hot action costs one small partial row per task, not a hot partition.
     """
-    return (training
-            .select("network", "conversion_id", labels.lag_bucket_bound("conversion_lag").alias("lag_number"),
-                    "all_conversions")
-            .filter(F.col("lag_number").isNotNull())
-            .groupBy("network", "conversion_id", "lag_number")
-            .agg(F.sum("all_conversions").alias("all_conversions")))
+    return merged_histogram(
+        training.select(*by, "network", "conversion_id", labels.lag_bucket_bound("conversion_lag").alias("lag_number"),
+                        "all_conversions").filter(F.col("lag_number").isNotNull()), *by)
+
+
+def merged_histogram(histograms: DataFrame, *by: str) -> DataFrame:
+    """Histograms of several days, or other parts of the rows, added up into one."""
+    return histograms.groupBy(*by, "network", "conversion_id", "lag_number").agg(
+        F.sum("all_conversions").alias("all_conversions"))
 
 
 def conversion_lag_curve(histogram: DataFrame) -> DataFrame:

@@ -56,6 +56,8 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
+        # Later runs find what this one leaves only under a root that the caller names.
+        self.lasting = root is not None
         if root is None:
             root = f"{shared_dir(spark)}/adpulse-warehouse/{uuid.uuid4().hex}"
         self.root = root.rstrip("/")
