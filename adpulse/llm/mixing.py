@@ -83,11 +83,15 @@ def mix(documents: DataFrame, weights: tuple[int, ...] = (1, 2, 3), passes: int
 def mixed(documents: DataFrame, **settings) -> DataFrame:
     """The documents of the mix, each as often as it is taken; one taken by half or more at the cut counts as whole.
 
-    No text is shortened. Documents without words are not in the mix.
+    No text is shortened. Documents without words are not in the mix. Rows that
+    repeat both doc_id and text share what is taken of them all: each comes
+    equally often, and one of them also makes up the rest.
     """
-    copies = (mix(documents, **settings).where("taken > 0")
-              .groupBy("row_key").agg(F.max(F.floor(F.col("taken") / F.col("size") + 0.5)).cast("int").alias("copies"))
-              .where("copies > 0"))
-    columns = [F.col(f"d.`{name}`") for name in documents.columns]
-    return (documents.alias("d").join(copies.alias("c"), F.xxhash64("d.doc_id", "d.text") == F.col("c.row_key"))
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("c.copies")))).select(columns))
+    shares = (mix(documents, **settings).where("size > 0").groupBy("row_key")
+              .agg(F.count("*").alias("rows"), F.floor(F.sum("taken") / F.max("size") + 0.5).alias("copies"))
+              .where("copies > 0")
+              .selectExpr("row_key", "int(copies div rows) as each", "int(copies % rows) as rest"))
+    rows = documents.select(F.struct("*").alias("document"), F.xxhash64("doc_id", "text").alias("row_key")).join(shares, "row_key")
+    each = rows.where("each > 0").select("document", F.explode(F.sequence(F.lit(1), F.col("each"))))
+    rest = rows.where("rest > 0").dropDuplicates(["row_key"]).select("document", F.explode(F.sequence(F.lit(1), F.col("rest"))))
+    return each.union(rest).select("document.*")

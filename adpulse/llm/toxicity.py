@@ -1,6 +1,6 @@
 """Toxicity of texts: a linear classifier of character n-grams scaled by naive Bayes log-count ratios.
 
-A feature is whether an n-gram (of bytes in lower case, with a space before
+A feature is whether an n-gram (of characters in lower case, with a space before
 and after the text) occurs in a text; its value is the log of how much more
 often toxic texts have it than others. Logistic regression weighs the scaled
 features. N-grams that hardly tell the classes apart have values near zero and
@@ -31,11 +31,12 @@ def _grams(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     lowered = pc.utf8_lower(pc.fill_null(column.cast(pa.large_string()), ""))
     padded = pc.binary_join_element_wise(edge, lowered, edge, none)
     data, offsets = text_bytes(padded)
-    at = np.arange(max(0, len(data) - SIZE + 1))
-    hashes = span_hashes(prefix_hashes(data), at, at + SIZE)
+    # Characters start at every byte that doesn't continue one in UTF-8.
+    starts = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))
+    first, end = starts[:-SIZE], starts[SIZE:]
     rows = np.repeat(np.arange(len(column)), np.diff(offsets))
-    inside = rows[: len(at)] == rows[SIZE - 1 :] if len(at) else np.zeros(0, bool)
-    return hashes[inside], rows[: len(at)][inside]
+    inside = rows[first] == rows[end - 1]
+    return span_hashes(prefix_hashes(data), first[inside], end[inside]), rows[first[inside]]
 
 
 def _fit(table: pa.Table) -> pa.Table:

@@ -73,6 +73,16 @@ def test_mix_meets_its_targets(spark):
     assert mixing.mix(table.where("false")).count() == 0
 
 
+def test_repeated_rows_share_what_the_mix_takes(spark):
+    rows = [(1, "a", prose(1, 10), 0)] * 300 + [(2, "b", prose(2, 10), 0)] * 7 + [(i, "c", prose(i, 10), 0) for i in range(10, 90)]
+    table = spark.createDataFrame(rows, "doc_id long, source string, text string, row_key int")
+    words = defaultdict(int)
+    for r in mixing.mixed(table).collect():
+        words[r.source] += len(plain.WORD.findall(r.text))
+    expected = plain.targets({"a": 3000, "b": 70, "c": 800})
+    assert all(abs(words[source] - expected[source]) <= 10 for source in "abc")
+
+
 def test_fingerprints_follow_passages(spark):
     passage = prose(1, 400)
     texts = [passage, f"{prose(2, 37)} {passage}", prose(3, 400), passage, *ODD_TEXTS]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -36,6 +37,19 @@ def test_toxicity_on_held_out_rows(spark):
     assert scores[1000] == scores[1001] < 0.5
 
 
+def test_features_are_runs_of_characters():
+    texts = [*ODD_TEXTS, "ein Wort", "好的好的好的好的", "déjà déjà", "👍👍👍👍👍"]
+    hashes, rows = toxicity._grams(pa.array(texts))
+    seen = {}
+    for row, text in enumerate(texts):
+        padded = f" {(text or '').lower()} "
+        grams = [padded[i : i + toxicity.SIZE] for i in range(len(padded) - toxicity.SIZE + 1)]
+        found = hashes[rows == row].tolist()
+        assert len(found) == len(grams)
+        assert all(seen.setdefault(gram, value) == value for gram, value in zip(grams, found))
+    assert len(set(seen.values())) == len(seen)
+
+
 def test_toxicity_without_labels_or_rows(spark):
     texts = documents(spark, [(1, "x"), (2, None)])
     model = toxicity.train(texts, spark.createDataFrame([], "doc_id long, label int"))
