@@ -6,6 +6,7 @@ import pytest
 
 from adpulse.jobs import assets, campaigns, daily
 from adpulse.jobs.run import Run
+from adpulse.operators import assets as ads
 from adpulse.plans import network_split as ns
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
@@ -41,3 +42,13 @@ def test_network_split_sums_before_it_shuffles(spark, sf001):
     assert len(fact_exchanges) == 5
     assert plan.count("partial_sum(conversions#") == 2 and "partial_sum(coalesce(clicks" in plan
     assert plan.count("PushedFilters: [IsNotNull(date), GreaterThanOrEqual(date") == 2
+
+
+def test_rows_by_id_and_day_are_not_broadcast(spark, sf001):
+    """However small their files are, tables that grow with ids and days stay off the driver."""
+    run = Run.open(spark, sf001)
+    snapshots = run.landed.raw("ad_snapshots")
+    plan = executed(ads.holding_changes(ads.asset_holdings(snapshots), ads.snapshot_days(snapshots)))
+    assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
+    joins = [line for line in executed(campaigns.history_frame(run)).split("\n") if "HashJoin [campaign_id#" in line]
+    assert joins and not [line for line in joins if "date#" in line]
