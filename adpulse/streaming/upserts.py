@@ -7,7 +7,8 @@ days; other days are not read. So
 * a batch replayed after a restart gives the same contents again, and rows
   delivered twice, however far apart, count once;
 * what a batch costs depends on the days it touches, not on how long the stream
-  has been running or how much is stored;
+  has been running or how much is stored. A batch takes all files that wait, as
+  each further one would write the days they share again;
 * all tables of a stream change together, or not at all.
 
 Offsets lie in the query's checkpoint location, which must be on storage every
@@ -24,7 +25,6 @@ from pyspark.sql import functions as F
 from adpulse import schemas
 from adpulse.operators import cohorts
 from adpulse.sources.dated import DatedTables
-from adpulse.sources.storage import ensure_checkpoint_dir
 
 
 def batch_days(batch: DataFrame) -> list:
@@ -37,6 +37,12 @@ def stored_days(tables: DatedTables, name: str, schema: schemas.StructType, days
     return tables.read(name, "date", min(days), max(days), schema).where(F.col("date").isin(days))
 
 
+def files(spark: SparkSession, schema: schemas.StructType, path: str, per_batch: int | None) -> DataFrame:
+    """The files of a folder as a stream; a batch takes all that wait, or at most ``per_batch``."""
+    reader = spark.readStream.schema(schema)
+    return (reader if per_batch is None else reader.option("maxFilesPerTrigger", per_batch)).parquet(path)
+
+
 def merge_latest_loads(tables: DatedTables) -> Callable[[DataFrame, int], None]:
     """Batch merge keeping, per day, the de-duplicated rows of its latest load."""
     def merge(batch: DataFrame, batch_id: int) -> None:
@@ -50,7 +56,7 @@ def merge_latest_loads(tables: DatedTables) -> Callable[[DataFrame, int], None]:
 
 
 def stream_latest_asset_loads(spark: SparkSession, source_path: str, table_path: str, checkpoint: str,
-                              files_per_batch: int = 1) -> DataFrame:
+                              files_per_batch: int | None = None) -> DataFrame:
     """Run the asset-load stream until the available files are processed; return the current table.
 
     The result equals the batch ``current_asset_stats`` over every row seen,
@@ -58,8 +64,7 @@ def stream_latest_asset_loads(spark: SparkSession, source_path: str, table_path:
     changes nothing.
     """
     tables = DatedTables(spark, table_path)
-    stream = (spark.readStream.schema(schemas.ASSET_STATS).option("maxFilesPerTrigger", files_per_batch)
-              .parquet(source_path))
+    stream = files(spark, schemas.ASSET_STATS, source_path, files_per_batch)
     query = (stream.writeStream.foreachBatch(merge_latest_loads(tables))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
@@ -104,19 +109,17 @@ def merge_totals(tables: DatedTables) -> Callable[[DataFrame, int], None]:
     def merge(batch: DataFrame, batch_id: int) -> None:
         days = batch_days(batch)
         if days:
-            ensure_checkpoint_dir(batch.sparkSession)
             rows = {}
             for name, schema in FACTS.items():
                 fresh = batch.where(F.col("fact") == name).select(schema.fieldNames())
-                # Written once here, then stored and summed.
-                rows[name] = stored_days(tables, name, schema, days).unionByName(fresh).dropDuplicates().checkpoint()
-            totals = traffic_totals(rows["traffic"], rows["conversions"]).select(TOTALS_SCHEMA.fieldNames())
-            tables.publish({**rows, "totals": totals}, "date")
+                rows[name] = stored_days(tables, name, schema, days).unionByName(fresh).dropDuplicates()
+            tables.publish({**rows, "totals": lambda stored: traffic_totals(stored["traffic"], stored["conversions"])
+                            .select(TOTALS_SCHEMA.fieldNames())}, "date")
     return merge
 
 
 def stream_network_traffic(spark: SparkSession, traffic_path: str, conversions_path: str, table_path: str,
-                           checkpoint: str, files_per_batch: int = 1) -> DataFrame:
+                           checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
     """Run both extract streams until available files are processed; return current totals.
 
     Distinct rows of both extracts are kept by day, and each batch sums the days it
@@ -124,7 +127,7 @@ def stream_network_traffic(spark: SparkSession, traffic_path: str, conversions_p
     """
     tables = DatedTables(spark, table_path)
     traffic, lag_rows = (
-        spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path).withColumn("fact", F.lit(name))
+        files(spark, schema, path, files_per_batch).withColumn("fact", F.lit(name))
         for (name, schema), path in zip(FACTS.items(), (traffic_path, conversions_path)))
     query = (traffic.unionByName(lag_rows, allowMissingColumns=True).writeStream.foreachBatch(merge_totals(tables))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())

@@ -74,3 +74,13 @@ def test_streams_keep_no_state_and_touch_only_their_days(spark, sf0001, tmp_path
     assert set(third) == {"2026-05-01", "2026-05-02", "2026-05-03"}
     assert third["2026-05-01"] == first["2026-05-01"] and third["2026-05-02"] == second["2026-05-02"]
     assert again["2026-05-02"] == third["2026-05-02"] and again["2026-05-01"][1] == first["2026-05-01"][1]
+
+
+def test_waiting_files_are_taken_together(spark, sf0001, tmp_path):
+    landed = Landed(spark, sf0001)
+    for name, folder in (("ad_group_stats", "t"), ("conversion_lag_stats", "c"), ("asset_stats", "a")):
+        landed.raw(name).repartition(3).write.parquet(str(tmp_path / folder))
+    upserts.stream_network_traffic(spark, str(tmp_path / "t"), str(tmp_path / "c"), str(tmp_path / "totals"), str(tmp_path / "k1"))
+    upserts.stream_latest_asset_loads(spark, str(tmp_path / "a"), str(tmp_path / "assets"), str(tmp_path / "k2"))
+    for table in ("totals", "assets"):
+        assert spark.read.parquet(str(tmp_path / table / "load_records")).select("load_id").distinct().count() == 1
