@@ -44,6 +44,21 @@ def test_network_split_sums_before_it_shuffles(spark, sf001):
     assert plan.count("PushedFilters: [IsNotNull(date), GreaterThanOrEqual(date") == 2
 
 
+def test_rows_are_dealt_out_before_repeats_are_dropped(spark, sf001):
+    """No task gathers the distinct rows of a whole file split, which unpack to many times its size."""
+    run = Run.open(spark, sf001)
+    for rows in (run.table("conversion_lag_stats"), ads.ad_snapshot_rows(run.landed.raw("ad_snapshots"))):
+        plan = executed(rows)
+        assert plan.count("Exchange") == 1 and "Aggregate" not in plan[plan.index("Exchange"):]
+
+
+def test_policy_states_are_dealt_out_before_repeats_are_dropped(spark, sf001):
+    run = Run.open(spark, sf001)
+    plan = executed(ads.approval_statuses(run.landed.raw("ad_snapshots"), run.landed.raw("asset_catalog")))
+    flat = plan[:plan.index("Generate inline")]
+    assert "Aggregate" not in flat[flat.rindex("Exchange"):]
+
+
 def test_rows_by_id_and_day_are_not_broadcast(spark, sf001):
     """However small their files are, tables that grow with ids and days stay off the driver."""
     run = Run.open(spark, sf001)
