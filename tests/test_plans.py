@@ -7,6 +7,7 @@ import pytest
 from adpulse.jobs import assets, campaigns, daily
 from adpulse.jobs.run import Run
 from adpulse.operators import assets as ads
+from adpulse.operators import cohorts
 from adpulse.plans import network_split as ns
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
@@ -67,3 +68,9 @@ def test_rows_by_id_and_day_are_not_broadcast(spark, sf001):
     assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
     joins = [line for line in executed(campaigns.history_frame(run)).split("\n") if "HashJoin [campaign_id#" in line]
     assert joins and not [line for line in joins if "date#" in line]
+
+
+def test_asset_loads_are_dealt_out_before_repeats_are_dropped(spark, sf001):
+    loads = Run.open(spark, sf001).landed.raw("asset_stats")
+    plan = executed(cohorts.snapshot_conversion_lags(loads))
+    assert plan.count("Exchange") == 1 and "Aggregate" not in plan[plan.index("Exchange"):]
