@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from adpulse.jobs import assets, campaigns, daily
-from adpulse.jobs.run import Run
+from adpulse.jobs.run import Run, days
 from adpulse.operators import assets as ads
 from adpulse.operators import cohorts
 from adpulse.plans import network_split as ns
@@ -74,3 +74,15 @@ def test_asset_loads_are_dealt_out_before_repeats_are_dropped(spark, sf001):
     loads = Run.open(spark, sf001).landed.raw("asset_stats")
     plan = executed(cohorts.snapshot_conversion_lags(loads))
     assert plan.count("Exchange") == 1 and "Aggregate" not in plan[plan.index("Exchange"):]
+
+
+def test_a_run_of_many_reports_shuffles_what_they_share_once(spark, sf001):
+    run = Run.open(spark, sf001)
+    plain = run.facts("conversion_lag_stats")
+    run.stage_dimensions = True
+    run.stage_facts(run.start, run.end)
+    staged = run.facts("conversion_lag_stats")
+    assert "Exchange" not in executed(staged) and "Exchange" not in executed(assets._ads(run))
+    assert staged.exceptAll(plain).isEmpty() and plain.exceptAll(staged).isEmpty()
+    earlier = run.facts("conversion_lag_stats", run.start - days(1), run.end)
+    assert earlier.count() > staged.count()
