@@ -148,7 +148,9 @@ def _compare(rows: DataFrame, percent: int, read: Callable[[pa.Array], list[np.n
         if left:
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(left)), pa.array(np.concatenate(right))], ["a", "b"])
 
-    return (rows.select("part", "key", "payload", "asks").repartition("part").sortWithinPartitions("part")
+    # Rows joined by part would keep the join's partitions, and adaptive execution may split those of a
+    # large part over several tasks. Dealt by a hash of the part they are shuffled anew and stay together.
+    return (rows.select("part", "key", "payload", "asks").repartition(F.xxhash64("part")).sortWithinPartitions("part")
             .mapInArrow(compared, "a long, b long"))
 
 

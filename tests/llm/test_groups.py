@@ -38,6 +38,23 @@ def test_near_duplicates_equal_all_pairs(spark, copies, size, percent, limit):
     assert found.where("kept").count() == len({component for _, component in expected.values()})
 
 
+def test_groups_stay_whole_whatever_becomes_of_the_join(spark):
+    """Members are shuffled after the join by group: adaptive execution may split that join's partitions."""
+    texts = ["a b c d", *(f"a b c d own{k}" for k in range(80))]
+    members = spark.createDataFrame([(group, 100 * group + k, 5, text) for group in range(20) for k, text in enumerate(texts)],
+                                    "group long, key long, weight long, payload string").repartition(8)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        links = near_duplicates.link_groups(members, 80, lambda column: near_duplicates.shingles(column, 1))
+        plan = links._jdf.queryExecution().executedPlan().toString()
+        found = links.collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "Exchange" in plan[plan.index("MapInArrow"):plan.index("SortMergeJoin")]
+    assert len(found) == 20 * 80 and len({key for link in found for key in link}) == 20 * 81
+
+
 def test_near_duplicates_of_repeated_rows_and_none(spark):
     twice = [(1, "a b c d e f"), (1, "a b c d e f"), (2, "A b c d e f"), (None, "a b c d e f"), (3, None)]
     found = near_duplicates.near_duplicates(documents(spark, twice)).where("doc_id is not null")
