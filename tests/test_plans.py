@@ -9,6 +9,7 @@ from adpulse.jobs.run import Run, days
 from adpulse.operators import assets as ads
 from adpulse.operators import cohorts
 from adpulse.plans import network_split as ns
+from adpulse.sources import landed
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
 
@@ -86,3 +87,29 @@ def test_a_run_of_many_reports_shuffles_what_they_share_once(spark, sf001):
     assert staged.exceptAll(plain).isEmpty() and plain.exceptAll(staged).isEmpty()
     earlier = run.facts("conversion_lag_stats", run.start - days(1), run.end)
     assert earlier.count() > staged.count()
+
+
+@pytest.fixture
+def many_rows(monkeypatch):
+    """The test tables count as many rows: a partition takes few."""
+    monkeypatch.setattr(landed, "ROWS_PER_PARTITION", 100)
+
+
+def same_rows(a, b) -> bool:
+    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+
+
+def test_partitions_grow_with_the_rows(spark):
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert landed.needed_partitions(spark, usual * landed.ROWS_PER_PARTITION) is None
+    counts = [landed.needed_partitions(spark, n * landed.ROWS_PER_PARTITION) for n in (usual + 1, 200, 800, 4000)]
+    assert counts == [usual + 1, 200, 200, 1000]
+
+
+def test_policy_states_of_many_ads_take_more_partitions(spark, sf0001, request):
+    run = Run.open(spark, sf0001)
+    few = ads.approval_statuses(assets._ads(run), run.landed.raw("asset_catalog")).localCheckpoint()
+    request.getfixturevalue("many_rows")
+    many = ads.approval_statuses(assets._ads(run), run.landed.raw("asset_catalog"))
+    plan = executed(many)
+    assert plan.count("REPARTITION_BY_NUM") == 2 and same_rows(few, many)
