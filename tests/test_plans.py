@@ -113,3 +113,11 @@ def test_policy_states_of_many_ads_take_more_partitions(spark, sf0001, request):
     many = ads.approval_statuses(assets._ads(run), run.landed.raw("asset_catalog"))
     plan = executed(many)
     assert plan.count("REPARTITION_BY_NUM") == 2 and same_rows(few, many)
+
+
+def test_many_facts_are_grouped_where_repeats_are_dropped(spark, sf0001, many_rows):
+    """One shuffle, into as many partitions as the rows need, serves both."""
+    rows = Run.open(spark, sf0001).facts("conversion_lag_stats")
+    split = daily.conv.ad_group_conversion_split(rows)
+    assert executed(split).count("Exchange hashpartitioning") == 1
+    assert rows.rdd.getNumPartitions() > int(spark.conf.get("spark.sql.shuffle.partitions"))
