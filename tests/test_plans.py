@@ -9,7 +9,7 @@ from adpulse.jobs.run import Run, days
 from adpulse.operators import assets as ads
 from adpulse.operators import cohorts
 from adpulse.plans import network_split as ns
-from adpulse.sources import landed
+from adpulse.sources import dated, landed
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
 
@@ -121,3 +121,11 @@ def test_many_facts_are_grouped_where_repeats_are_dropped(spark, sf0001, many_ro
     split = daily.conv.ad_group_conversion_split(rows)
     assert executed(split).count("Exchange hashpartitioning") == 1
     assert rows.rdd.getNumPartitions() > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_many_extract_rows_are_shuffled_before_copies_are_counted(spark, sf0001, many_rows):
+    rows = landed.Landed(spark, sf0001).raw("conversion_lag_stats")
+    plan = executed(dated.with_copies(rows))
+    assert "REPARTITION_BY_NUM" in plan and "Aggregate" not in plan[plan.index("Exchange"):]
+    assert same_rows(dated.with_copies(rows), rows.groupBy(*rows.columns).agg(daily.F.count("*").alias("copies")))
+
