@@ -129,3 +129,10 @@ def test_many_extract_rows_are_shuffled_before_copies_are_counted(spark, sf0001,
     assert "REPARTITION_BY_NUM" in plan and "Aggregate" not in plan[plan.index("Exchange"):]
     assert same_rows(dated.with_copies(rows), rows.groupBy(*rows.columns).agg(daily.F.count("*").alias("copies")))
 
+
+def test_changes_of_many_assets_keep_to_their_ad_group(spark, sf0001, request):
+    few = assets.asset_change_history(spark, sf0001).localCheckpoint()
+    request.getfixturevalue("many_rows")
+    assert same_rows(few, assets.asset_change_history(spark, sf0001))
+    snapshots = landed.Landed(spark, sf0001).raw("ad_snapshots")
+    assert executed(ads.asset_holdings(snapshots)).count("Exchange") == 1
