@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from adpulse import schemas
 from adpulse.operators import cohorts
 from adpulse.sources.dated import DatedTables
+from adpulse.sources.landed import partitions_of
 
 
 def batch_days(batch: DataFrame) -> list:
@@ -104,17 +105,31 @@ TOTALS_SCHEMA = schemas.StructType([
     *[schemas.StructField(x, schemas.D) for x in ("conversions", "installs", "inapps")]])
 
 
+def distinct_by_day(rows: DataFrame, number: int) -> DataFrame:
+    """Drop repeats among ``number`` rows and leave those of a day in few partitions.
+
+    Rows are dealt out by ranges of days and ad groups first, as many as there are rows for.
+    A task drops the repeats of one range, so it never holds all that its part of the files
+    unpacks to, and can write it to the few days it spans without another shuffle. As it
+    also sorts them by day for that, it takes half as many rows as a usual partition.
+    """
+    return rows.repartitionByRange(partitions_of(2 * number), *TRAFFIC_KEYS).dropDuplicates()
+
+
 def merge_totals(tables: DatedTables) -> Callable[[DataFrame, int], None]:
     """Batch merge of both facts, told apart by `fact`: distinct rows by day, and the totals of the days that changed."""
     def merge(batch: DataFrame, batch_id: int) -> None:
-        days = batch_days(batch)
+        arrived = batch.groupBy("fact", "date").count().collect()
+        days = list({row["date"] for row in arrived} - {None})
         if days:
             rows = {}
             for name, schema in FACTS.items():
                 fresh = batch.where(F.col("fact") == name).select(schema.fieldNames())
-                rows[name] = stored_days(tables, name, schema, days).unionByName(fresh).dropDuplicates()
+                stored = stored_days(tables, name, schema, days)
+                number = stored.count() + sum(row["count"] for row in arrived if row["fact"] == name)
+                rows[name] = distinct_by_day(stored.unionByName(fresh), number)
             tables.publish({**rows, "totals": lambda stored: traffic_totals(stored["traffic"], stored["conversions"])
-                            .select(TOTALS_SCHEMA.fieldNames())}, "date")
+                            .select(TOTALS_SCHEMA.fieldNames())}, "date", by_day=FACTS)
     return merge
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from adpulse import schemas
 from adpulse.operators import cohorts
+from adpulse.sources import landed as landed_tables
 from adpulse.sources.landed import Landed
 from adpulse.streaming import upserts
 
@@ -84,3 +85,35 @@ def test_waiting_files_are_taken_together(spark, sf0001, tmp_path):
     upserts.stream_latest_asset_loads(spark, str(tmp_path / "a"), str(tmp_path / "assets"), str(tmp_path / "k2"))
     for table in ("totals", "assets"):
         assert spark.read.parquet(str(tmp_path / table / "load_records")).select("load_id").distinct().count() == 1
+
+
+def test_extract_rows_are_dealt_out_once_before_repeats_are_dropped(spark, sf0001, monkeypatch):
+    """However many rows a file unpacks to, a task drops the repeats of a bounded range of them."""
+    rows = Landed(spark, sf0001).raw("conversion_lag_stats")
+    twice, number = rows.unionByName(rows), 2 * rows.count()
+    monkeypatch.setattr(landed_tables, "ROWS_PER_PARTITION", number // 20)
+    distinct = upserts.distinct_by_day(twice, number)
+    plan = distinct._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Aggregate" not in plan[plan.index("Exchange"):]
+    assert same(distinct, rows.dropDuplicates())
+    held = distinct.groupBy(F.spark_partition_id().alias("part")).agg(
+        F.count("*").alias("rows"), F.count_distinct("date").alias("days")).collect()
+    assert len(held) > 15 and max(r["rows"] for r in held) < number // 10
+    assert sum(r["days"] for r in held) < rows.select("date").distinct().count() + 2 * len(held)
+
+
+def test_traffic_stream_counts_odd_rows_as_a_batch_would(spark, tmp_path):
+    """Rows without a network or ad group, repeats within a batch and across batches. The rows are made up for the test."""
+    def traffic(*rows):
+        return spark.createDataFrame(rows, "date string, ad_group_id long, network string, clicks long").select(
+            *[F.col(f.name).cast(f.dataType) if f.name in ("date", "ad_group_id", "network", "clicks")
+              else F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.AD_GROUP_STATS])
+    first = traffic(("2026-05-01", 1, "SEARCH", 5), ("2026-05-01", 1, "SEARCH", 5), ("2026-05-01", 1, None, 2), ("2026-05-02", None, "SEARCH", 3))
+    later = traffic(("2026-05-01", 1, None, 2), ("2026-05-01", 1, "SEARCH", 7), (None, 1, "SEARCH", 9))
+    spark.createDataFrame([], schemas.CONVERSION_LAG_STATS).write.parquet(str(tmp_path / "c" / "none"))
+    args = (spark, str(tmp_path / "t") + "/*", str(tmp_path / "c") + "/*", str(tmp_path / "table"), str(tmp_path / "checkpoint"))
+    for part, rows in enumerate((first, later)):
+        rows.write.parquet(str(tmp_path / "t" / str(part)))
+        result = upserts.stream_network_traffic(*args)
+    found = {(str(r.date), r.ad_group_id, r.network, r.clicks, r.conversions) for r in result.collect()}
+    assert found == {("2026-05-01", 1, "SEARCH", 12, None), ("2026-05-01", 1, None, 2, None), ("2026-05-02", None, "SEARCH", 3, None)}
