Drop repeated conversions of a long history load once, not twice

Symptom: rebuild_history shuffled far more than it read.
Evidence: the lag curve is fitted to days that the report covers too, and both shuffled the same conversion rows in full width to drop repeats: 219 and 252 of 790 MB for 0.06 GB of facts.
Fix: a load that reaches back to the training days stores its distinct conversion rows once, as the daily run does; the curve and the report read them from there.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1080 -> 987 s, shuffle 9.84 -> 5.48 GB, spill 0.00 -> 0.00 GB, read 1.25 -> 1.64 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 772 -> 738 MB; at 6 GB of input CPU 5588 -> 4243 s, shuffle 60.74 -> 33.68 GB, spill 0.00 -> 0.00 GB, read 7.51 -> 10.20 GB, longest task 22 -> 16 s, peak JVM execution memory of a task 1074 -> 872 MB; with hot keys, at 1 GB of input CPU 1135 -> 879 s, shuffle 9.49 -> 5.22 GB, spill 0.00 -> 0.00 GB, read 1.26 -> 1.62 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 772 -> 738 MB.

@@ -50,9 +50,12 @@ def initial_history_load(spark: SparkSession, tables_dir: str, first_day=None, s
     first = resolve_day(first_day) if first_day is not None else (
         landed.raw("ad_group_stats").agg(F.min("date").alias("d")).first()["d"])
     start = resolve_day(start) if start is not None else day - days(WINDOW_DAYS)
-    warehouse = Warehouse(spark, history_root)
-    report = report_rows(spark, tables_dir, day, first, day - days(1), warehouse)
-    return _history(spark, warehouse.root, report).rebuild(report, first, start, day)
+    run = Run.open(spark, tables_dir, day, first, day - days(1), warehouse=Warehouse(spark, history_root))
+    if run.start <= day - days(conv.TRAINING_LAST_DAYS_AGO):
+        # The lag curve is fitted to days that the report covers too.
+        run.stage_facts(min(run.start, day - days(conv.TRAINING_FIRST_DAYS_AGO)), run.end, ["conversion_lag_stats"])
+    report = network_split(run)
+    return _history(spark, run.warehouse.root, report).rebuild(report, first, start, day)
 
 
 def rebuild_history(spark: SparkSession, tables_dir: str, first_day=None, start=None, as_of=None,

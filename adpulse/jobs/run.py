@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -102,7 +102,7 @@ class Run:
         rows = self.landed.raw(name).filter(inside)
         return distinct_rows(rows, [c for c in FACT_KEYS if c in rows.columns])
 
-    def stage_facts(self, first: _dt.date, last: _dt.date) -> None:
+    def stage_facts(self, first: _dt.date, last: _dt.date, names: Sequence[str] = SHARED_FACTS) -> None:
         """Store the distinct rows of facts from ``first`` to ``last`` once, for all that reads them later.
 
         Rows of a day, ad group and network are stored together, so what sums them
@@ -111,7 +111,7 @@ class Run:
         inside = F.col("date").between(F.lit(first), F.lit(last))
         self._facts = StagedFacts(first, last, {name: self.warehouse.cut(
             dealt_out(self.landed.raw(name).filter(inside), ["date", "ad_group_id", "network"]).dropDuplicates(),
-            f"facts/{name}") for name in SHARED_FACTS})
+            f"facts/{name}") for name in names})
 
     def table(self, name: str) -> DataFrame:
         return self.landed.table(name)
