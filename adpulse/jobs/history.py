Leave settled days of a long history load out of the lag curve join

Symptom: recover_missed_runs shuffled far more than it read, nearly all of it in the long load that stores the history it looks at.
Evidence: the load shuffled all conversions by action and again to join them with the lag curve, which does not reach days older than 90 days.
Fix: conversions of those days are summed per day, ad group and network in one step; only later days are joined with the curve.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1266 -> 1058 s, shuffle 10.00 -> 5.64 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 1.57 GB, longest task 10 -> 22 s, peak JVM execution memory of a task 772 -> 738 MB; at 6 GB of input CPU 5273 -> 4451 s, shuffle 61.87 -> 34.01 GB, spill 0.00 -> 0.00 GB, read 5.92 -> 9.73 GB, longest task 29 -> 14 s, peak JVM execution memory of a task 1074 -> 872 MB; with hot keys, at 1 GB of input CPU 1234 -> 1106 s, shuffle 9.64 -> 5.37 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 1.59 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 772 -> 738 MB.

@@ -19,6 +19,7 @@ from adpulse.jobs.run import WINDOW_DAYS, Run, days
 from adpulse.operators import conversions as conv
 from adpulse.operators import incremental
 from adpulse.operators.incremental import ReportHistory
+from adpulse.plans import network_split as ns
 from adpulse.sources.dated import DatedTables
 from adpulse.sources.landed import Landed, resolve_day
 from adpulse.sources.storage import Warehouse
@@ -33,6 +34,22 @@ def report_rows(spark: SparkSession, tables_dir: str, as_of: _dt.date, start: _d
     return network_split(run)
 
 
+def long_report(run: Run) -> DataFrame:
+    """The network split of a run over many days.
+
+    Days that get no further conversions are not joined with the lag curve, which does
+    not reach them.
+    """
+    settled = run.as_of - days(conv.OPEN_DAYS + 1)
+    if not run.start <= settled < run.end:
+        return network_split(run)
+    curve = fitted_curve(run)
+    parts = [ns.ad_group_network_split(run.facts("ad_group_stats", first, last), run.facts("conversion_lag_stats", first, last),
+                                       shares, run.hierarchy(), run.as_of)
+             for first, last, shares in ((run.start, settled, None), (settled + days(1), run.end, curve))]
+    return parts[0].unionByName(parts[1])
+
+
 def _history(spark: SparkSession, root: str, report: DataFrame) -> ReportHistory:
     """The network split history shared by all runs under ``root``."""
     return ReportHistory(spark, f"{root}/history/{REPORT}", report.schema)
@@ -54,7 +71,7 @@ def initial_history_load(spark: SparkSession, tables_dir: str, first_day=None, s
     if run.start <= day - days(conv.TRAINING_LAST_DAYS_AGO):
         # The lag curve is fitted to days that the report covers too.
         run.stage_facts(min(run.start, day - days(conv.TRAINING_FIRST_DAYS_AGO)), run.end, ["conversion_lag_stats"])
-    report = network_split(run)
+    report = long_report(run)
     return _history(spark, run.warehouse.root, report).rebuild(report, first, start, day)
 
 

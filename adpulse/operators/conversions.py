@@ -174,9 +174,17 @@ def lag_adjusted_rows(lag_rows: DataFrame, curve: DataFrame, as_of: _dt.date,
     return joined.withColumn("conversions_adjusted", adjust(F.col("conversions"), F.col("lag_adjustment")))
 
 
-def lag_adjusted_conversions(lag_rows: DataFrame, curve: DataFrame, as_of: _dt.date,
+def lag_adjusted_conversions(lag_rows: DataFrame, curve: DataFrame | None, as_of: _dt.date,
                              keys: Sequence[str] = DAY_GRAIN) -> DataFrame:
-    """Raw and lag-adjusted installs and in-apps per ``keys``."""
+    """Raw and lag-adjusted installs and in-apps per ``keys``.
+
+    Without a curve all rows are of days older than ``OPEN_DAYS``. No curve reaches
+    them, so they are summed as they are, in one step.
+    """
+    if curve is None:
+        sums = split_conversions(lag_rows, keys)
+        return sums.select(*keys, "conversions", "installs", F.col("installs").alias("installs_adjusted"),
+                           "inapps", F.col("inapps").alias("inapps_adjusted"))
     rows = lag_adjusted_rows(lag_rows, curve, as_of, keys)
     zero = F.lit(0.0)
     return rows.groupBy(*keys).agg(
